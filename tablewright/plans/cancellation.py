@@ -43,7 +43,8 @@ def features(df: DataFrame) -> DataFrame:
 
 
 def pipeline() -> Pipeline:
-    """Index and one-hot encode labels, scale numbers, fit a regularised logistic regression."""
+    """Index and one-hot encode labels, scale numbers, fit an elastic-net logistic regression (sparse weights keep
+    the many one-hot labels from overfitting)."""
     labels = [f"{c}_label" for c in CATEGORICAL]
     indexer = StringIndexer(inputCols=labels, outputCols=[f"{c}_ix" for c in labels], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in labels], outputCols=[f"{c}_oh" for c in labels], handleInvalid="keep")
@@ -51,7 +52,9 @@ def pipeline() -> Pipeline:
     dense = VectorAssembler(inputCols=numbers, outputCol="numeric_vec", handleInvalid="keep")
     scaler = StandardScaler(inputCol="numeric_vec", outputCol="numeric_scaled", withMean=True, withStd=True)
     assembled = VectorAssembler(inputCols=["numeric_scaled"] + [f"{c}_oh" for c in labels], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
+    lr = LogisticRegression(
+        featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, elasticNetParam=0.5
+    )
     return Pipeline(stages=[indexer, encoder, dense, scaler, assembled, lr])
 
 
