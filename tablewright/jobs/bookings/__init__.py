@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.quality import write_routed
 from tablewright.plans import bookings as bk
-from tablewright.sources import VersionedTable, new_location, read_table
+from tablewright.sources import KeyedTable, new_location, read_table
 from tablewright.sources.schemas import BOOKINGS
 from tablewright.streaming import bookings as bk_stream
 
@@ -111,17 +111,15 @@ def adr_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bk.adr_quantiles(_bookings(spark, tables_dir))
 
 
-def merge_current(feed: DataFrame, table: VersionedTable) -> DataFrame:
-    """Merge a batch of the change feed into the stored current table; return the new state."""
-    current = table.read()
-    merged = feed if current is None else current.unionByName(feed)
-    return table.write(bk.current_bookings(merged), (table.latest() or 0) + 1)
+def current_table(spark: SparkSession, root: str, width: int = bk.BOOKING_ID_BUCKET_WIDTH) -> KeyedTable:
+    """The stored current bookings: one row per booking, bucketed by booking-id range."""
+    return KeyedTable(spark, root, BOOKINGS, ["booking_id"], ["updated_at"], lambda: bk.booking_bucket(width))
 
 
 def status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the feed with its declared schema and merge it into a stored current table."""
-    table = VersionedTable(spark, new_location(spark, "bookings_current"), BOOKINGS)
-    return merge_current(_bookings(spark, tables_dir, declared=True), table)
+    table = current_table(spark, new_location(spark, "bookings_current"))
+    return table.merge(_bookings(spark, tables_dir, declared=True), tag=0)
 
 
 def feed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.quality import write_routed
 from tablewright.plans import epidemic as epi
-from tablewright.sources import VersionedTable, create_view, new_location, read_table
+from tablewright.sources import KeyedTable, create_view, new_location, read_table
 from tablewright.sources.schemas import EPI_DEATHS
 from tablewright.streaming import epidemic as epi_stream
 
@@ -113,18 +113,15 @@ def global_cumulative_vaccinations(spark: SparkSession, tables_dir: str) -> Data
     return epi.global_cumulative_vaccinations(_vacc(spark, tables_dir))
 
 
-def merge_current_series(feed: DataFrame, table: VersionedTable) -> DataFrame:
-    """Merge a batch of the feed into the stored current series and return the new state."""
-    current = table.read()
-    merged = feed if current is None else current.unionByName(feed)
-    version = (table.latest() or 0) + 1
-    return table.write(epi.current_series(merged), version)
+def current_series_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The stored current daily series: one row per (location, date), bucketed by month."""
+    return KeyedTable(spark, root, EPI_DEATHS, epi.FEED_KEY, epi.FEED_ORDER, epi.series_bucket)
 
 
 def deaths_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the daily feed with its declared schema and merge it into a stored current series."""
-    table = VersionedTable(spark, new_location(spark, "epi_current_series"), EPI_DEATHS)
-    return merge_current_series(_deaths(spark, tables_dir, declared=True), table)
+    table = current_series_table(spark, new_location(spark, "epi_current_series"))
+    return table.merge(_deaths(spark, tables_dir, declared=True), tag=0)
 
 
 def feed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

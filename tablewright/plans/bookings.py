@@ -246,6 +246,16 @@ def adr_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+# Booking ids per storage bucket of the current table; ids grow with booking
+# time, so amendments of recent bookings touch few buckets.
+BOOKING_ID_BUCKET_WIDTH = 2_000_000
+
+
+def booking_bucket(width: int = BOOKING_ID_BUCKET_WIDTH):
+    """Storage bucket of a booking id: its range of ``width`` ids."""
+    return F.floor(F.col("booking_id") / F.lit(width)).cast("bigint")
+
+
 def current_bookings(feed: DataFrame) -> DataFrame:
     """One row per booking: the version with the greatest ``updated_at``."""
     return latest_per_key(feed, ["booking_id"], ["updated_at"])

@@ -256,6 +256,11 @@ def global_cumulative_vaccinations(vacc: DataFrame) -> DataFrame:
     ).orderBy("date")
 
 
+def series_bucket():
+    """Storage bucket of a (location, date) key: its month, so late rows touch few buckets."""
+    return F.date_format(F.col("date"), "yyyy-MM")
+
+
 def current_series(feed: DataFrame) -> DataFrame:
     """One row per (location, date): the latest arrival, ties to larger counts."""
     return latest_per_key(feed, FEED_KEY, FEED_ORDER)

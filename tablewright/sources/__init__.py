@@ -7,11 +7,13 @@ from tablewright.sources.catalog import (
     insert_select,
     temp_table,
 )
+from tablewright.sources.keyed import KeyedTable
 from tablewright.sources.snapshots import VersionedTable
 from tablewright.sources.tables import read_table, stream_table, table_path
 from tablewright.sources.workspace import new_location, workspace
 
 __all__ = [
+    "KeyedTable",
     "VersionedTable",
     "create_table",
     "create_view",

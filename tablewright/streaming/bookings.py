@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import latest_per_key
-from tablewright.plans.bookings import arrival_date
+from tablewright.plans.bookings import BOOKING_ID_BUCKET_WIDTH, arrival_date, booking_bucket
 from tablewright.sources.schemas import BOOKINGS
+from tablewright.sources.keyed import BUCKET, KeyedTable
 from tablewright.sources.snapshots import VersionedTable
 from tablewright.sources.tables import stream_table
 from tablewright.streaming.runner import run_to_end, state_before
@@ -25,34 +26,46 @@ def _contribution(df: DataFrame, sign: int) -> DataFrame:
 
 
 def daily_cancellations(
-    spark: SparkSession, feed_path: str, root: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    feed_path: str,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    bucket_width: int = BOOKING_ID_BUCKET_WIDTH,
 ) -> DataFrame:
     """Current bookings and cancellations per arrival date, following amendments as they stream in.
 
     The stored ``current`` table holds, per booking, the version with the
-    greatest ``updated_at`` seen so far (only the columns the counts need).
-    For each batch, a booking whose current version changes withdraws its old
-    version's contribution and adds the new one; the per-date deltas are
-    added to the stored counts. A version that arrives late and is older than
-    the stored one changes nothing.
+    greatest ``updated_at`` seen so far (only the columns the counts need),
+    bucketed by booking-id range. For each batch, a booking whose current
+    version changes withdraws its old version's contribution and adds the new
+    one; the per-date deltas are added to the stored counts, and only the
+    touched buckets of ``current`` are rewritten. A version that arrives late
+    and is older than the stored one changes nothing.
+
+    Order of writes per batch: counts (version b + 1), then the staged
+    buckets, then their publication. A retried batch whose stage is complete
+    only republishes it; otherwise ``current`` is still as before the batch
+    and everything is recomputed.
     """
-    current = VersionedTable(spark, f"{root}/current", CURRENT_SCHEMA)
+    current = KeyedTable(
+        spark, f"{root}/current", CURRENT_SCHEMA, ["booking_id"], ["updated_at"],
+        lambda: booking_bucket(bucket_width),
+    )
     counts = VersionedTable(spark, f"{root}/counts", COUNTS_SCHEMA)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
+        if current.is_staged(batch_id):
+            current.publish(batch_id)
+            return
         slim = batch.select("booking_id", "updated_at", arrival_date().alias("arrival_date"), "is_canceled")
         newest = latest_per_key(slim, ["booking_id"], ["updated_at"])
-        _, before = state_before(current, batch_id)
-        _, stored_counts = state_before(counts, batch_id)
-        if before is None:
+        stored = current.stored_for(current.with_bucket(newest))
+        if stored is None:
             old = spark.createDataFrame([], CURRENT_SCHEMA)
-            untouched = old
         else:
-            keys = newest.select("booking_id")
-            old = before.join(keys, "booking_id", "left_semi")
-            untouched = before.join(keys, "booking_id", "left_anti")
+            old = stored.drop(BUCKET).join(newest.select("booking_id"), "booking_id", "left_semi")
         winners = latest_per_key(old.unionByName(newest), ["booking_id"], ["updated_at"])
         o = old.alias("o")
         w = winners.alias("w")
@@ -64,6 +77,7 @@ def daily_cancellations(
             "booking_id", "o.arrival_date", "o.is_canceled"
         )
         delta = _contribution(added, 1).unionByName(_contribution(withdrawn, -1))
+        _, stored_counts = state_before(counts, batch_id)
         if stored_counts is not None:
             delta = stored_counts.unionByName(delta)
         new_counts = (
@@ -71,8 +85,9 @@ def daily_cancellations(
             .agg(F.sum("total_bookings").alias("total_bookings"), F.sum("total_cancellations").alias("total_cancellations"))
             .filter(F.col("total_bookings") > 0)
         )
-        current.write(untouched.unionByName(winners), batch_id + 1)
         counts.write(new_counts, batch_id + 1)
+        current.stage(newest, batch_id)
+        current.publish(batch_id)
 
     feed = stream_table(spark, feed_path, BOOKINGS, max_files_per_trigger)
     run_to_end(feed, add_batch, f"{root}/checkpoint")

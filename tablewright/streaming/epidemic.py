@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions import monday_on_or_before, utc_midnight
 from tablewright.plans import epidemic as epi
 from tablewright.sources.schemas import EPI_DEATHS, EPI_VACCINATIONS
+from tablewright.sources.keyed import KeyedTable
 from tablewright.sources.snapshots import VersionedTable
 from tablewright.sources.tables import stream_table
 from tablewright.streaming.runner import run_to_end, state_before
@@ -25,20 +26,18 @@ def current_series(
 
     The merge keeps, per (location, date), the greatest row by arrival time,
     then larger counts; it is associative, so any split of the feed into
-    batches gives the table the batch job gives.
+    batches gives the table the batch job gives. Each batch rewrites only the
+    months it touches.
     """
-    table = VersionedTable(spark, f"{root}/current", EPI_DEATHS)
+    table = KeyedTable(spark, f"{root}/table", EPI_DEATHS, epi.FEED_KEY, epi.FEED_ORDER, epi.series_bucket)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        _, current = state_before(table, batch_id)
-        merged = batch if current is None else current.unionByName(batch)
-        table.write(epi.current_series(merged), batch_id + 1)
+        if not batch.isEmpty():
+            table.merge(batch, batch_id)
 
     feed = stream_table(spark, feed_path, EPI_DEATHS, max_files_per_trigger)
     run_to_end(feed, upsert, f"{root}/checkpoint")
-    return table.read() if table.latest() is not None else spark.createDataFrame([], EPI_DEATHS)
+    return table.read()
 
 
 WEEKLY_SCHEMA = (

@@ -78,18 +78,33 @@ def test_rolling_vaccinations_any_split(spark, tables, tmp_path):
 def test_daily_cancellations_any_split(spark, request, which, tmp_path):
     tables_dir = request.getfixturevalue(which)
     feed = split_feed(spark, read_table(spark, tables_dir, "bookings"), str(tmp_path / "feed"), 4)
-    got = bk_stream.daily_cancellations(spark, feed, str(tmp_path / "job"), max_files_per_trigger=1)
+    got = bk_stream.daily_cancellations(spark, feed, str(tmp_path / "job"), max_files_per_trigger=1, bucket_width=1000)
     assert_same(got, duck(tables_dir), load_sql("tablewright.jobs.bookings", "stream_daily_cancellations"))
 
 
 def test_upsert_batches_merge_like_one(spark, tables, tmp_path):
-    from tablewright.jobs.bookings import merge_current
-    from tablewright.sources import VersionedTable
+    from tablewright.jobs.bookings import current_table
 
     feed = read_table(spark, tables, "bookings")
     a, b, c = feed.randomSplit([0.3, 0.3, 0.4], seed=5)
-    table = VersionedTable(spark, str(tmp_path / "current"))
-    for part in (a, b, c, c):
-        got = merge_current(part, table)
+    table = current_table(spark, str(tmp_path / "current"), width=1000)
+    for tag, part in enumerate((a, b, c, c)):
+        got = table.merge(part, tag)
     assert_same(got, duck(tables), load_sql("tablewright.jobs.bookings", "status_upsert"))
     assert got.count() == bk.current_bookings(feed).count()
+    # Republishing a completed stage changes nothing.
+    again = table.merge(c, 3)
+    assert_same(again, duck(tables), load_sql("tablewright.jobs.bookings", "status_upsert"))
+
+
+def test_series_merge_rewrites_only_touched_months(spark, tables, tmp_path):
+    from tablewright.jobs.epidemic import current_series_table
+
+    deaths = read_table(spark, tables, "epi_deaths")
+    table = current_series_table(spark, str(tmp_path / "series"))
+    table.merge(deaths.filter("date < '2022-01-01'"), 0)
+    late = deaths.filter("date >= '2022-01-01'")
+    staged = spark.read.parquet(table.stage(late, 1))
+    assert {r.bucket for r in staged.select("bucket").distinct().collect()} <= {f"2022-{m:02d}" for m in range(1, 13)}
+    table.publish(1)
+    assert_same(table.read(), duck(tables), load_sql("tablewright.jobs.epidemic", "deaths_upsert"))
