@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import count_if, count_text, count_text_readable, date_from_parts, percent
-from tablewright.operators import latest_per_key
+from tablewright.operators import alter_column_type, drop_columns, latest_per_key, update_all
 from tablewright.operators.quality import split_by_reason
 
 ARRIVAL_PARTS = ["arrival_date_year", "arrival_date_month", "arrival_date_day_of_month"]
@@ -46,14 +46,9 @@ def clean(df: DataFrame) -> DataFrame:
     No row is dropped. The status date must be ISO text or NULL; other text
     fails the job.
     """
-    typed = df.withColumns(
-        {
-            "reservation_status_date": F.col("reservation_status_date").cast("date"),
-            "hotel": F.upper("hotel"),
-            "meal": F.upper("meal"),
-        }
-    )
-    return with_arrival_date(typed).drop(*ARRIVAL_PARTS)
+    typed = alter_column_type(df, "reservation_status_date", "date")
+    upper = update_all(typed, {"hotel": F.upper("hotel"), "meal": F.upper("meal")})
+    return drop_columns(with_arrival_date(upper), ARRIVAL_PARTS)
 
 
 def date_preview(df: DataFrame, n: int = 10) -> DataFrame:

@@ -53,28 +53,35 @@ def pipeline() -> Pipeline:
     scaler = StandardScaler(inputCol="numeric_vec", outputCol="numeric_scaled", withMean=True, withStd=True)
     assembled = VectorAssembler(inputCols=["numeric_scaled"] + [f"{c}_oh" for c in labels], outputCol="features")
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, elasticNetParam=0.5
+        featuresCol="features", labelCol="label", maxIter=30, regParam=0.01, elasticNetParam=0.5
     )
     return Pipeline(stages=[indexer, encoder, dense, scaler, assembled, lr])
 
 
-def split(current: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(training bookings, held-out bookings with ``booking_id % 5 = 0``)."""
     held = F.pmod(F.col("booking_id"), F.lit(HOLDOUT_MODULUS)) == 0
-    return current.filter(~held), current.filter(held)
+    return df.filter(~held), df.filter(held)
 
 
-def score(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """``booking_id`` and ``cancel_probability`` in [0, 1] for each booking."""
-    scored = model.transform(features(df))
+def score(model: PipelineModel, feats: DataFrame) -> DataFrame:
+    """``booking_id`` and ``cancel_probability`` in [0, 1] for each row of a feature table."""
+    scored = model.transform(feats)
     return scored.select("booking_id", vector_to_array("probability")[1].alias("cancel_probability"))
 
 
 def train_and_score(current: DataFrame, root: str) -> DataFrame:
-    """Fit on the training bookings, store the model, store and return the held-out scores."""
-    train, held = split(current)
-    model = pipeline().fit(features(train))
+    """Fit on the training bookings, store the model, store and return the held-out scores.
+
+    The feature table is written once to ``root`` and read back, so the
+    fitting passes (label indexing, scaling, the regression's iterations)
+    read it instead of recomputing the reduction of the feed each time.
+    """
+    spark = current.sparkSession
+    features(current).write.mode("overwrite").parquet(f"{root}/features")
+    train, held = split(spark.read.parquet(f"{root}/features"))
+    model = pipeline().fit(train)
     model.write().overwrite().save(f"{root}/model")
     stored = PipelineModel.load(f"{root}/model")
     score(stored, held).write.mode("overwrite").parquet(f"{root}/scores")
-    return current.sparkSession.read.parquet(f"{root}/scores")
+    return spark.read.parquet(f"{root}/scores")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import part_from_right, split_at_first
-from tablewright.operators import fill_from_group, first_per_key, repeated_groups
+from tablewright.operators import drop_columns, fill_from_group, first_per_key, repeated_groups
 
 # Columns that identify one sale; rows equal in all of them were keyed in twice.
 SALE_KEY = ["parcel_id", "property_address", "sale_price", "sale_date", "legal_reference"]
@@ -101,5 +101,5 @@ def clean(df: DataFrame) -> DataFrame:
         .transform(split_owner_address)
         .transform(recode_vacant)
         .transform(deduplicate)
-        .drop(*UNUSED)
+        .transform(lambda d: drop_columns(d, UNUSED))
     )

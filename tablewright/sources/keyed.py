@@ -52,7 +52,7 @@ class KeyedTable:
         return f"{self.root}/stage/batch={tag}"
 
     def _stored(self) -> DataFrame | None:
-        if not self._exists(self.current_path):
+        if not self._exists(f"{self.current_path}/_SUCCESS"):
             return None
         with_bucket = StructType([*self.schema.fields, StructField(BUCKET, self._bucket_type())])
         return self.spark.read.schema(with_bucket).parquet(self.current_path)
@@ -95,19 +95,27 @@ class KeyedTable:
     def publish(self, tag: int) -> None:
         """Replace the touched buckets of the current table with the staged ones."""
         staged = self.spark.read.parquet(self._stage_path(tag))
-        (
-            staged.select(*[f.name for f in self.schema.fields], BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.current_path)
-        )
+        writer = staged.select(*[f.name for f in self.schema.fields], BUCKET).write.mode("overwrite")
+        if self._stored() is not None:
+            # Only the buckets present in the stage are replaced; the table's
+            # _SUCCESS marker from its first write stays in place.
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(BUCKET).parquet(self.current_path)
 
     def is_staged(self, tag: int) -> bool:
         return self._exists(f"{self._stage_path(tag)}/_SUCCESS")
 
     def merge(self, batch: DataFrame, tag: int) -> DataFrame:
-        """Merge one batch (idempotent for a given ``tag``) and return the current table."""
+        """Merge one batch (idempotent for a given ``tag``) and return the current table.
+
+        Into a table that has never been written, the batch's winners are
+        written directly: a failed first write leaves no ``_SUCCESS`` marker
+        and is simply redone.
+        """
+        if self._stored() is None and not self.is_staged(tag):
+            merged = latest_per_key(self.with_bucket(batch), self.keys, self.order)
+            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(self.current_path)
+            return self.read()
         if not self.is_staged(tag):
             self.stage(batch, tag)
         self.publish(tag)
