@@ -142,3 +142,8 @@ def cancellation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_location(spark, "bookings_cancellation_model")
     current = bk.current_bookings(_bookings(spark, tables_dir))
     return cancellation.train_and_score(current, root)
+
+
+def monthly_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings, mean rate and room nights per hotel and arrival month of current bookings."""
+    return bk.monthly_rates(_bookings(spark, tables_dir))

@@ -150,3 +150,13 @@ def stream_rolling_vaccinations(spark: SparkSession, tables_dir: str) -> DataFra
     return epi_stream.rolling_vaccinations(
         spark, f"{base}/epi_deaths.parquet", f"{base}/epi_vaccinations.parquet", root
     )
+
+
+def continent_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily new cases and deaths per continent from the current series."""
+    return epi.continent_daily_totals(_deaths(spark, tables_dir))
+
+
+def reporting_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late each location's daily reports arrive."""
+    return epi.reporting_lag(_deaths(spark, tables_dir))

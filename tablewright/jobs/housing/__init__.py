@@ -64,3 +64,8 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_location(spark, "housing_clean")
     hs.clean(_housing(spark, tables_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def price_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale price figures per city and year after filling, splitting and deduplicating."""
+    return hs.price_by_city(_housing(spark, tables_dir))

@@ -272,3 +272,26 @@ def feed_checks():
 def validate_feed(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows fit for analysis unchanged, other rows with the first failing reason)."""
     return split_by_reason(df, feed_checks())
+
+
+def monthly_rates(df: DataFrame) -> DataFrame:
+    """Per hotel and arrival month, over current uncancelled bookings: bookings, mean rate, room nights.
+
+    The feed is reduced to current versions first; hotel names are compared
+    upper-cased without surrounding blanks; bookings without a real arrival
+    date are left out.
+    """
+    current = current_bookings(df).filter(F.col("is_canceled") == 0)
+    d = arrival_date()
+    nights = F.col("stays_in_week_nights") + F.col("stays_in_weekend_nights")
+    return (
+        current.withColumn("_d", d)
+        .filter(F.col("_d").isNotNull())
+        .groupBy(F.upper(F.trim("hotel")).alias("hotel"), F.year("_d").alias("year"), F.month("_d").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("bookings"),
+            F.avg("adr").alias("average_adr"),
+            F.sum(nights.cast("bigint")).alias("room_nights"),
+        )
+        .orderBy("hotel", "year", "month")
+    )

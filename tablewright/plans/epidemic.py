@@ -283,3 +283,43 @@ def feed_checks():
 def validate_feed(deaths: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(passing rows unchanged, failing rows with the first failing reason)."""
     return split_by_reason(deaths, feed_checks())
+
+
+def continent_daily_totals(deaths: DataFrame) -> DataFrame:
+    """Per continent and date, from the current series: summed new cases and deaths, reporting countries.
+
+    Repeated and restated reports are reduced to the current one first, so a
+    re-sent day is not counted twice.
+    """
+    current = countries(current_series(deaths))
+    return (
+        current.groupBy("continent", "date")
+        .agg(
+            F.sum("new_cases").alias("new_cases"),
+            F.sum("new_deaths").alias("new_deaths"),
+            F.countDistinct("location").alias("reporting_countries"),
+        )
+        .orderBy("continent", "date")
+    )
+
+
+# A report is late when it arrives this many whole days or more after its day began (UTC).
+LATE_AFTER_DAYS = 3
+
+
+def reporting_lag(deaths: DataFrame) -> DataFrame:
+    """Per location: report rows, rows arriving late, their percentage, and the longest delay in days."""
+    delay = F.floor(
+        (F.unix_seconds(F.col("loaded_at")) - F.unix_date(F.col("date")).cast("bigint") * 86400) / 86400
+    ).cast("int")
+    return (
+        deaths.withColumn("_delay", delay)
+        .groupBy("location")
+        .agg(
+            F.count(F.lit(1)).alias("report_rows"),
+            F.count_if(F.col("_delay") >= LATE_AFTER_DAYS).alias("late_rows"),
+            F.max("_delay").alias("max_delay_days"),
+        )
+        .withColumn("late_percentage", percent("late_rows", "report_rows"))
+        .select("location", "report_rows", "late_rows", "late_percentage", "max_delay_days")
+    )

@@ -103,3 +103,18 @@ def clean(df: DataFrame) -> DataFrame:
         .transform(deduplicate)
         .transform(lambda d: drop_columns(d, UNUSED))
     )
+
+
+def price_by_city(df: DataFrame) -> DataFrame:
+    """Per city (from the filled, split address) and sale year, over deduplicated sales: price figures."""
+    cleaned = df.transform(fill_address).transform(split_property_address).transform(deduplicate)
+    return (
+        cleaned.groupBy(F.trim("property_split_city").alias("city"), F.year("sale_date").alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("sales"),
+            F.avg("sale_price").alias("average_price"),
+            F.min("sale_price").alias("min_price"),
+            F.max("sale_price").alias("max_price"),
+        )
+        .orderBy("city", "year")
+    )
