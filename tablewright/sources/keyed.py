@@ -36,11 +36,14 @@ class KeyedTable:
         keys: Sequence[str],
         order: Sequence[str],
         bucket: Callable[[], Column],
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ):
+        """``combine`` reduces stored and new rows to one row per key (default: the latest by ``order``)."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys, self.order, self.bucket = list(keys), list(order), bucket
+        self.combine = combine or (lambda rows: latest_per_key(rows, self.keys, self.order))
         self.current_path = f"{self.root}/current"
 
     def _exists(self, path: str) -> bool:
@@ -72,6 +75,10 @@ class KeyedTable:
         """The batch in the table's column order with its ``bucket`` column."""
         return batch.select(*[F.col(f.name) for f in self.schema.fields]).withColumn(BUCKET, self.bucket())
 
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        out = self.combine(rows.drop(BUCKET))
+        return out.select(*[f.name for f in self.schema.fields]).withColumn(BUCKET, self.bucket())
+
     def stored_for(self, rows: DataFrame) -> DataFrame | None:
         """Stored rows of the buckets that ``rows`` (with a bucket column) touch; None if empty."""
         stored = self._stored()
@@ -87,7 +94,7 @@ class KeyedTable:
         before = self.stored_for(rows)
         if before is not None:
             rows = before.unionByName(rows)
-        merged = latest_per_key(rows, self.keys, self.order)
+        merged = self._combined(rows)
         path = self._stage_path(tag)
         merged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         return path
@@ -113,7 +120,7 @@ class KeyedTable:
         and is simply redone.
         """
         if self._stored() is None and not self.is_staged(tag):
-            merged = latest_per_key(self.with_bucket(batch), self.keys, self.order)
+            merged = self._combined(self.with_bucket(batch))
             merged.write.mode("overwrite").partitionBy(BUCKET).parquet(self.current_path)
             return self.read()
         if not self.is_staged(tag):

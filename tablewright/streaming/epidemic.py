@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions import monday_on_or_before, utc_midnight
+from tablewright.functions import monday_on_or_before, percent, utc_midnight
 from tablewright.plans import epidemic as epi
 from tablewright.sources.schemas import EPI_DEATHS, EPI_VACCINATIONS
 from tablewright.sources.keyed import KeyedTable
@@ -121,10 +121,19 @@ FEED_ROWS = (
     "kind string, iso_code string, continent string, location string, date date, population double, "
     "new_vaccinations string, loaded_at timestamp"
 )
-RESULT_COLUMNS = [
-    "continent", "location", "date", "population", "new_vaccinations",
-    "rolling_people_vaccinated", "vaccination_coverage_percentage",
-]
+DAYS_SCHEMA = "location string, date date, death_rows bigint, vaccinations bigint"
+PAIR_COLUMNS = ["continent", "location", "date", "population", "new_vaccinations"]
+RESULT_COLUMNS = PAIR_COLUMNS + ["rolling_people_vaccinated", "vaccination_coverage_percentage"]
+
+
+def _month():
+    return F.date_format(F.col("date"), "yyyy-MM")
+
+
+def _sum_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("location", "date").agg(
+        F.sum("death_rows").alias("death_rows"), F.sum("vaccinations").alias("vaccinations")
+    )
 
 
 def rolling_vaccinations(
@@ -136,31 +145,72 @@ def rolling_vaccinations(
 ) -> DataFrame:
     """Running vaccination totals kept current while both daily feeds stream in.
 
-    Each batch's rows are stored (one folder per batch, rewritten on retry);
-    then the result rows of the locations the batch touched are rebuilt from
-    all stored rows of those locations, since a late row changes the totals
-    of its date and every later date of its location. Other locations' rows
-    are carried over unchanged.
+    The result is kept as three stored parts, each updated only where a
+    batch reaches:
+
+    - ``inputs``: every arrived row, by batch and month;
+    - ``pairs``: the joined (country report, vaccination report) rows; a batch
+      adds the pairs its rows form with each other and with stored rows of the
+      same (location, date), reading only the months it touches;
+    - ``days``: per (location, date), the number of country report rows and
+      the sum of vaccinations read leniently; additive, so a batch adds its
+      partial sums to the months it touches.
+
+    Per (location, date) the pairs' vaccinations add up to report rows times
+    the vaccination sum, so the running total of a day is a window over the
+    small ``days`` table (``running``, rewritten each batch). A late row
+    changes its day and hence the totals of every later day of its location;
+    the stored pairs never need rewriting. The result rows are the pairs
+    joined to the running totals.
     """
-    inputs_root = f"{root}/inputs"
-    result = VersionedTable(spark, f"{root}/result")
+    inputs_root, pairs_root = f"{root}/inputs", f"{root}/pairs"
+    days = KeyedTable(spark, f"{root}/days", DAYS_SCHEMA, ["location", "date"], [], _month, combine=_sum_days)
+    running = VersionedTable(spark, f"{root}/running")
+    input_schema = FEED_ROWS + ", batch int, month string"
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.write.mode("overwrite").parquet(f"{inputs_root}/batch={batch_id}")
-        seen = spark.read.schema(FEED_ROWS + ", batch int").parquet(inputs_root).filter(
-            F.col("batch") <= batch_id
+        batch.withColumn("month", _month()).write.mode("overwrite").partitionBy("month").parquet(
+            f"{inputs_root}/batch={batch_id}"
+        )
+        # Months this batch touches: at most one value per month of the series.
+        months = [r[0] for r in batch.select(_month()).distinct().collect()]
+        earlier = spark.read.schema(input_schema).parquet(inputs_root).filter(
+            (F.col("batch") < batch_id) & F.col("month").isin(months)
+        ).drop("batch", "month")
+        new_d = epi.countries(batch.filter(F.col("kind") == "deaths"))
+        new_v = batch.filter(F.col("kind") == "vaccinations")
+        old_d = epi.countries(earlier.filter(F.col("kind") == "deaths"))
+        old_v = earlier.filter(F.col("kind") == "vaccinations")
+
+        def pairs(d: DataFrame, v: DataFrame) -> DataFrame:
+            left = d.select("continent", "location", "date", "population")
+            right = v.select("location", "date", "new_vaccinations")
+            return left.join(right, ["location", "date"]).select(*PAIR_COLUMNS)
+
+        added = pairs(new_d, old_v.unionByName(new_v)).unionByName(pairs(old_d, new_v))
+        added.withColumn("month", _month()).write.mode("overwrite").partitionBy("month").parquet(
+            f"{pairs_root}/batch={batch_id}"
         )
-        touched = batch.select("location").distinct()
-        rows = seen.join(touched, "location", "left_semi")
-        deaths = rows.filter(F.col("kind") == "deaths")
-        vacc = rows.filter(F.col("kind") == "vaccinations")
-        rebuilt = epi.rolling_vaccinations(deaths, vacc).select(*RESULT_COLUMNS)
-        _, stored = state_before(result, batch_id)
-        if stored is not None:
-            rebuilt = stored.join(touched, "location", "left_anti").select(*RESULT_COLUMNS).unionByName(rebuilt)
-        result.write(rebuilt, batch_id + 1)
+
+        partial = (
+            new_d.select("location", "date", F.lit(1).cast("bigint").alias("death_rows"), F.lit(0).cast("bigint").alias("vaccinations"))
+            .unionByName(
+                new_v.select("location", "date", F.lit(0).cast("bigint").alias("death_rows"),
+                             epi.vaccination_value(lenient=True).alias("vaccinations"))
+            )
+        )
+        if not days.is_staged(batch_id):
+            days.stage(_sum_days(partial), batch_id)
+        days.publish(batch_id)
+
+        w = Window.partitionBy("location").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        totals = days.read().select(
+            "location", "date",
+            F.sum(F.col("death_rows") * F.col("vaccinations")).over(w).alias("rolling_people_vaccinated"),
+        )
+        running.write(totals, batch_id + 1)
 
     deaths = stream_table(spark, deaths_path, EPI_DEATHS, max_files_per_trigger).select(
         F.lit("deaths").alias("kind"), "iso_code", "continent", "location", "date", "population",
@@ -171,9 +221,17 @@ def rolling_vaccinations(
         F.lit(None).cast("double").alias("population"), "new_vaccinations", "loaded_at",
     )
     run_to_end(deaths.unionByName(vacc), add_batch, f"{root}/checkpoint")
-    if result.latest() is None:
+    if running.latest() is None:
         empty = epi.rolling_vaccinations(
             spark.createDataFrame([], EPI_DEATHS), spark.createDataFrame([], EPI_VACCINATIONS)
         )
         return empty.select(*RESULT_COLUMNS)
-    return result.read().select(*RESULT_COLUMNS)
+    stored_pairs = spark.read.schema(
+        "continent string, location string, date date, population double, new_vaccinations string, "
+        "batch int, month string"
+    ).parquet(pairs_root)
+    return (
+        stored_pairs.join(running.read(), ["location", "date"])
+        .withColumn("vaccination_coverage_percentage", percent("rolling_people_vaccinated", "population"))
+        .select(*RESULT_COLUMNS)
+    )

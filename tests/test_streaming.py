@@ -108,3 +108,21 @@ def test_series_merge_rewrites_only_touched_months(spark, tables, tmp_path):
     assert {r.bucket for r in staged.select("bucket").distinct().collect()} <= {f"2022-{m:02d}" for m in range(1, 13)}
     table.publish(1)
     assert_same(table.read(), duck(tables), load_sql("tablewright.jobs.epidemic", "deaths_upsert"))
+
+
+def test_rolling_vaccinations_resumes(spark, tables, tmp_path):
+    d_all = split_feed(spark, read_table(spark, tables, "epi_deaths"), str(tmp_path / "d_all"), 2)
+    v_all = split_feed(spark, read_table(spark, tables, "epi_vaccinations"), str(tmp_path / "v_all"), 2)
+    d, v = str(tmp_path / "d"), str(tmp_path / "v")
+    os.makedirs(d)
+    os.makedirs(v)
+    d_files = sorted(f for f in os.listdir(d_all) if f.startswith("part-"))
+    v_files = sorted(f for f in os.listdir(v_all) if f.startswith("part-"))
+    shutil.copy2(os.path.join(d_all, d_files[0]), d)
+    shutil.copy2(os.path.join(v_all, v_files[0]), v)
+    root = str(tmp_path / "job")
+    epi_stream.rolling_vaccinations(spark, d, v, root, max_files_per_trigger=1)
+    shutil.copy2(os.path.join(d_all, d_files[1]), d)
+    shutil.copy2(os.path.join(v_all, v_files[1]), v)
+    got = epi_stream.rolling_vaccinations(spark, d, v, root, max_files_per_trigger=1)
+    assert_same(got, duck(tables), load_sql("tablewright.jobs.epidemic", "rolling_vaccinations"))
