@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from tablewright.sources.snapshots import VersionedTable
@@ -18,9 +19,19 @@ def run_to_end(
     """Process all available input in micro-batches with ``handle_batch``, then stop.
 
     The checkpoint records committed batches; running again with the same
-    checkpoint processes only input that arrived since.
+    checkpoint processes only input that arrived since. Each micro-batch is
+    persisted while ``handle_batch`` runs, since the handlers read it several
+    times; a lost executor recomputes its part from the feed.
     """
-    writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint)
+
+    def persisted(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            handle_batch(kept, batch_id)
+        finally:
+            kept.unpersist()
+
+    writer = stream.writeStream.foreachBatch(persisted).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     query = writer.trigger(availableNow=True).start()
