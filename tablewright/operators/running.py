@@ -17,20 +17,33 @@ from pyspark.sql import functions as F
 from tablewright.functions._col import col
 
 
-def _join_back(df: DataFrame, totals: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def _join_back(
+    df: DataFrame, totals: DataFrame, keys: Sequence[str], name: str, null_safe: bool = True
+) -> DataFrame:
     renamed = totals.select(*[F.col(k).alias(f"_rk{i}") for i, k in enumerate(keys)], name)
-    cond = [df[k].eqNullSafe(renamed[f"_rk{i}"]) for i, k in enumerate(keys)]
+    if null_safe:
+        cond = [df[k].eqNullSafe(renamed[f"_rk{i}"]) for i, k in enumerate(keys)]
+    else:
+        # Plain equality keeps the join on the raw keys, so a side already
+        # partitioned by them (say, by an earlier join) is not shuffled again.
+        cond = [df[k] == renamed[f"_rk{i}"] for i, k in enumerate(keys)]
     return df.join(renamed, cond, "left").drop(*[f"_rk{i}" for i in range(len(keys))])
 
 
 def running_total(
-    df: DataFrame, value: Column | str, partition_by: Sequence[str], order_by: str, name: str
+    df: DataFrame,
+    value: Column | str,
+    partition_by: Sequence[str],
+    order_by: str,
+    name: str,
+    keys_never_null: bool = False,
 ) -> DataFrame:
     """Add ``name`` = sum of ``value`` over rows of the same partition with order key <= this row's.
 
     NULL values are skipped; the total is NULL until the first non-NULL value.
     Rows that tie on the order key share one total. The sum is a bigint for
-    integral input.
+    integral input. NULL keys are matched null-safely unless the caller states
+    with ``keys_never_null`` that the partition and order keys hold no NULL.
     """
     keys = [*partition_by, order_by]
     per_key = df.groupBy(*keys).agg(F.sum(col(value)).alias("_step"))
@@ -38,7 +51,7 @@ def running_total(
         Window.unboundedPreceding, Window.currentRow
     )
     totals = per_key.select(*keys, F.sum("_step").over(w).alias(name))
-    return _join_back(df, totals, keys, name)
+    return _join_back(df, totals, keys, name, null_safe=not keys_never_null)
 
 
 def running_total_global(

@@ -9,7 +9,7 @@ and dates. Rows with a NULL ``continent`` are roll-ups of several countries;
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import percent, signed_integer, week_of_year
@@ -213,10 +213,24 @@ def vaccination_coverage(vacc: DataFrame, deaths: DataFrame, location) -> DataFr
 
 
 def _vaccination_pairs(deaths: DataFrame, vacc: DataFrame, lenient: bool) -> DataFrame:
+    """Every (country report, vaccination report) pair of a location and date, with a running total.
+
+    Within one (location, date) the pairs' vaccinations add up to the number
+    of country rows times the sum of the vaccination rows. Both factors are
+    map-side combined aggregates of one table each, so the running total is
+    a window over one small row per (location, date); the full rows are
+    shuffled once, for the pairs themselves.
+    """
     c = countries(deaths).select("continent", "location", "date", "population")
     v = vacc.select("location", "date", "new_vaccinations", vaccination_value(lenient).alias("_v"))
-    pairs = c.join(v, ["location", "date"], "inner")
-    return running_total(pairs, "_v", ["location"], "date", "rolling_people_vaccinated")
+    pairs = c.join(v, ["location", "date"], "inner").drop("_v")
+    rows = c.groupBy("location", "date").agg(F.count(F.lit(1)).alias("_rows"))
+    sums = v.groupBy("location", "date").agg(F.sum("_v").alias("_sum"))
+    w = Window.partitionBy("location").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = rows.join(sums, ["location", "date"]).select(
+        "location", "date", F.sum(F.col("_rows") * F.col("_sum")).over(w).alias("rolling_people_vaccinated")
+    )
+    return pairs.join(totals, ["location", "date"], "inner")
 
 
 def rolling_vaccinations(deaths: DataFrame, vacc: DataFrame) -> DataFrame:
