@@ -1,8 +1,8 @@
 """Staff jobs over the ``employees`` register and the ``salaries`` pay table.
 
-Parameters default to the values of the original worked example (employee
-1001 retitled Senior Salesman, employee 1009 removed and added back, age 30,
-ages 30 to 40, title Salesman, top 5).
+Parameters default to: employee 1001 retitled Senior Salesman, employee 1009
+removed and added back, age 30, ages 30 to 40, title Salesman, top 5, and
+lookups of employee 1001.
 """
 
 from __future__ import annotations

@@ -19,7 +19,7 @@ from tablewright.operators import append_named, delete_where, dense_top_values,
 
 PEOPLE_COLUMNS = ["employee_id", "first_name", "last_name", "age", "gender"]
 PAY_COLUMNS = ["employee_id", "job_title", "salary"]
-# The reference person row that the roster changes add back.
+# The person the roster changes add back by default: the one they remove.
 RESTORED_PERSON = {"employee_id": 1009, "first_name": "Kevin", "last_name": "Malone", "age": 31, "gender": "Male"}
 
 

@@ -45,7 +45,7 @@ def test_adr_quantiles_ranks(spark, request, which):
 
 
 def test_cancellation_model_scores_held_out(spark):
-    # The smallest scale holds too few bookings to judge ranking quality.
+    # The smallest scale holds too few bookings to measure ranking quality.
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scores = jobs.cancellation_model(spark, tables_dir)
     current = bk.current_bookings(read_table(spark, tables_dir, "bookings"))
