@@ -64,10 +64,13 @@ def weekly_cases(
     ``late`` table. Exact copies are dropped with a watermark on arrival time.
     Per batch, the counted rows' partial sums are added to the stored weekly
     totals. A week is marked ``final`` once an arrival at or after its closing
-    instant has been seen: from then on no row can count towards it.
+    instant has been seen: from then on no row can count towards it, and the
+    week is written once to the ``emitted`` table. The returned table holds
+    every week, final or still open when the input ends.
     """
     weekly = VersionedTable(spark, f"{root}/weekly", WEEKLY_SCHEMA)
     late_root = f"{root}/late"
+    emitted_root = f"{root}/emitted"
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -102,10 +105,17 @@ def weekly_cases(
         )
         if stored is not None:
             was_final = stored.select("location", "week_start", F.col("final").alias("_was"))
-            totals = totals.join(was_final, ["location", "week_start"], "left").withColumn(
-                "final", F.col("final") | F.coalesce(F.col("_was"), F.lit(False))
-            ).drop("_was")
-        weekly.write(totals, batch_id + 1)
+            totals = totals.join(was_final, ["location", "week_start"], "left")
+        else:
+            totals = totals.withColumn("_was", F.lit(False))
+        was = F.coalesce(F.col("_was"), F.lit(False))
+        totals = totals.withColumn("_new_final", F.col("final") & ~was).withColumn("final", F.col("final") | was)
+        written = weekly.write(totals.drop("_was", "_new_final"), batch_id + 1)
+        # Weeks that closed in this batch, emitted exactly once.
+        closed = written.join(
+            totals.filter("_new_final").select("location", "week_start"), ["location", "week_start"], "left_semi"
+        )
+        closed.drop("final").write.mode("overwrite").parquet(f"{emitted_root}/batch={batch_id}")
 
     feed = (
         stream_table(spark, feed_path, EPI_DEATHS, max_files_per_trigger)

@@ -1,4 +1,4 @@
-"""Edge cases of the shared value rules, on rows the tests build."""
+"""Edge cases of the shared value rules. All rows are made up for the tests."""
 
 import datetime as dt
 

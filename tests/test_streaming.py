@@ -65,6 +65,14 @@ def test_weekly_cases_any_split(spark, tables, tmp_path):
     assert_same(got, duck(tables), load_sql("tablewright.jobs.epidemic", "stream_weekly_cases"))
     late = spark.read.parquet(str(tmp_path / "job" / "late"))
     assert late.count() > 0
+    emitted = spark.read.parquet(str(tmp_path / "job" / "emitted"))
+    keys = emitted.select("location", "week_start")
+    assert keys.count() == keys.distinct().count() > 0
+    # An emitted week never changes afterwards.
+    final = got.join(keys, ["location", "week_start"], "left_semi")
+    assert sorted(map(tuple, final.collect()), key=repr) == sorted(
+        map(tuple, emitted.select(*got.columns).collect()), key=repr
+    )
 
 
 def test_rolling_vaccinations_any_split(spark, tables, tmp_path):
