@@ -107,3 +107,11 @@ def test_total_pay_does_not_overflow(spark):
 
     pay = spark.createDataFrame([(1, "a", 2147483647), (2, "b", 1)], "employee_id bigint, job_title string, salary int")
     assert staff.total_pay(pay).first()[0] == 2147483648
+
+
+def test_command_line_lists_every_job():
+    from tablewright.__main__ import job_names
+
+    names = job_names()
+    assert len(names) == 81
+    assert "bookings.cancel_by_segment" in names and "staff.load" in names
