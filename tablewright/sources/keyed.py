@@ -44,6 +44,8 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys, self.order, self.bucket = list(keys), list(order), bucket
         self.combine = combine or (lambda rows: latest_per_key(rows, self.keys, self.order))
+        # Latest-wins merges can be redone on their own output; additive ones cannot.
+        self.replaces = combine is None
         self.current_path = f"{self.root}/current"
 
     def _exists(self, path: str) -> bool:
@@ -64,6 +66,10 @@ class KeyedTable:
         probe = self.spark.createDataFrame([], self.schema).select(self.bucket().alias(BUCKET))
         return probe.schema[BUCKET].dataType
 
+    def has_rows(self) -> bool:
+        """True once anything has been merged."""
+        return self._stored() is not None
+
     def read(self) -> DataFrame:
         """The current rows (empty when nothing has been merged)."""
         stored = self._stored()
@@ -119,7 +125,7 @@ class KeyedTable:
         written directly: a failed first write leaves no ``_SUCCESS`` marker
         and is simply redone.
         """
-        if self._stored() is None and not self.is_staged(tag):
+        if self.replaces and self._stored() is None and not self.is_staged(tag):
             merged = self._combined(self.with_bucket(batch))
             merged.write.mode("overwrite").partitionBy(BUCKET).parquet(self.current_path)
             return self.read()

@@ -132,12 +132,14 @@ FEED_ROWS = (
     "new_vaccinations string, loaded_at timestamp"
 )
 DAYS_SCHEMA = "location string, date date, death_rows bigint, vaccinations bigint"
+MONTHS_SCHEMA = "location string, month string, month_total bigint, version int"
+RUNNING_SCHEMA = "location string, date date, rolling_people_vaccinated bigint, version int"
 PAIR_COLUMNS = ["continent", "location", "date", "population", "new_vaccinations"]
 RESULT_COLUMNS = PAIR_COLUMNS + ["rolling_people_vaccinated", "vaccination_coverage_percentage"]
 
 
-def _month():
-    return F.date_format(F.col("date"), "yyyy-MM")
+def _month(c: str = "date"):
+    return F.date_format(F.col(c), "yyyy-MM")
 
 
 def _sum_days(rows: DataFrame) -> DataFrame:
@@ -155,27 +157,30 @@ def rolling_vaccinations(
 ) -> DataFrame:
     """Running vaccination totals kept current while both daily feeds stream in.
 
-    The result is kept as three stored parts, each updated only where a
-    batch reaches:
+    Stored parts, each updated only where a batch reaches:
 
     - ``inputs``: every arrived row, by batch and month;
     - ``pairs``: the joined (country report, vaccination report) rows; a batch
       adds the pairs its rows form with each other and with stored rows of the
       same (location, date), reading only the months it touches;
     - ``days``: per (location, date), the number of country report rows and
-      the sum of vaccinations read leniently; additive, so a batch adds its
-      partial sums to the months it touches.
-
-    Per (location, date) the pairs' vaccinations add up to report rows times
-    the vaccination sum, so the running total of a day is a window over the
-    small ``days`` table (``running``, rewritten each batch). A late row
-    changes its day and hence the totals of every later day of its location;
-    the stored pairs never need rewriting. The result rows are the pairs
-    joined to the running totals.
+      the sum of vaccinations read leniently (additive);
+    - ``months``: per (location, month), the sum over its days of report rows
+      times vaccinations, which is what the month adds to the running total;
+    - ``running``: per (location, date), the running total.
+
+    Within one (location, date) the pairs' vaccinations add up to report rows
+    times the vaccination sum. A late row changes its day and every later day
+    of its location, so a batch rewrites ``running`` from the earliest month
+    it touches onward, starting from the sum of the earlier ``months`` rows:
+    the cost of a batch follows the months it reaches back to, not the
+    length of the history. The result rows are the pairs joined to the
+    running totals.
     """
     inputs_root, pairs_root = f"{root}/inputs", f"{root}/pairs"
     days = KeyedTable(spark, f"{root}/days", DAYS_SCHEMA, ["location", "date"], [], _month, combine=_sum_days)
-    running = VersionedTable(spark, f"{root}/running")
+    months_t = KeyedTable(spark, f"{root}/months", MONTHS_SCHEMA, ["location", "month"], ["version"], lambda: F.col("month"))
+    running = KeyedTable(spark, f"{root}/running", RUNNING_SCHEMA, ["location", "date"], ["version"], _month)
     input_schema = FEED_ROWS + ", batch int, month string"
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
@@ -185,7 +190,7 @@ def rolling_vaccinations(
             f"{inputs_root}/batch={batch_id}"
         )
         # Months this batch touches: at most one value per month of the series.
-        months = [r[0] for r in batch.select(_month()).distinct().collect()]
+        months = sorted(r[0] for r in batch.select(_month()).distinct().collect())
         earlier = spark.read.schema(input_schema).parquet(inputs_root).filter(
             (F.col("batch") < batch_id) & F.col("month").isin(months)
         ).drop("batch", "month")
@@ -204,23 +209,41 @@ def rolling_vaccinations(
             f"{pairs_root}/batch={batch_id}"
         )
 
-        partial = (
-            new_d.select("location", "date", F.lit(1).cast("bigint").alias("death_rows"), F.lit(0).cast("bigint").alias("vaccinations"))
-            .unionByName(
-                new_v.select("location", "date", F.lit(0).cast("bigint").alias("death_rows"),
-                             epi.vaccination_value(lenient=True).alias("vaccinations"))
-            )
+        zero = F.lit(0).cast("bigint")
+        partial = new_d.select("location", "date", F.lit(1).cast("bigint").alias("death_rows"), zero.alias("vaccinations")).unionByName(
+            new_v.select("location", "date", zero.alias("death_rows"), epi.vaccination_value(lenient=True).alias("vaccinations"))
         )
         if not days.is_staged(batch_id):
             days.stage(_sum_days(partial), batch_id)
         days.publish(batch_id)
 
-        w = Window.partitionBy("location").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        totals = days.read().select(
-            "location", "date",
-            F.sum(F.col("death_rows") * F.col("vaccinations")).over(w).alias("rolling_people_vaccinated"),
-        )
-        running.write(totals, batch_id + 1)
+        first = months[0]
+        recent = days.read().filter(_month() >= first)
+        day_total = F.col("death_rows") * F.col("vaccinations")
+        if not months_t.is_staged(batch_id):
+            touched = recent.filter(_month().isin(months)).groupBy("location", _month().alias("month")).agg(
+                F.sum(day_total).alias("month_total")
+            )
+            months_t.stage(touched.withColumn("version", F.lit(batch_id)), batch_id)
+        months_t.publish(batch_id)
+
+        if not running.is_staged(batch_id):
+            offsets = months_t.read().filter(F.col("month") < first).groupBy("location").agg(
+                F.sum("month_total").alias("_offset")
+            )
+            w = Window.partitionBy("location").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            within = recent.select("location", "date", F.sum(day_total).over(w).alias("_within"))
+            rebuilt = within.join(offsets, "location", "left").select(
+                "location",
+                "date",
+                F.when(F.col("_offset").isNull(), F.col("_within"))
+                .when(F.col("_within").isNull(), F.col("_offset"))
+                .otherwise(F.col("_within") + F.col("_offset"))
+                .alias("rolling_people_vaccinated"),
+                F.lit(batch_id).alias("version"),
+            )
+            running.stage(rebuilt, batch_id)
+        running.publish(batch_id)
 
     deaths = stream_table(spark, deaths_path, EPI_DEATHS, max_files_per_trigger).select(
         F.lit("deaths").alias("kind"), "iso_code", "continent", "location", "date", "population",
@@ -231,7 +254,7 @@ def rolling_vaccinations(
         F.lit(None).cast("double").alias("population"), "new_vaccinations", "loaded_at",
     )
     run_to_end(deaths.unionByName(vacc), add_batch, f"{root}/checkpoint")
-    if running.latest() is None:
+    if not running.has_rows():
         empty = epi.rolling_vaccinations(
             spark.createDataFrame([], EPI_DEATHS), spark.createDataFrame([], EPI_VACCINATIONS)
         )
@@ -241,7 +264,7 @@ def rolling_vaccinations(
         "batch int, month string"
     ).parquet(pairs_root)
     return (
-        stored_pairs.join(running.read(), ["location", "date"])
+        stored_pairs.join(running.read().drop("version"), ["location", "date"])
         .withColumn("vaccination_coverage_percentage", percent("rolling_people_vaccinated", "population"))
         .select(*RESULT_COLUMNS)
     )

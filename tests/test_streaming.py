@@ -76,8 +76,8 @@ def test_weekly_cases_any_split(spark, tables, tmp_path):
 
 
 def test_rolling_vaccinations_any_split(spark, tables, tmp_path):
-    d = split_feed(spark, read_table(spark, tables, "epi_deaths"), str(tmp_path / "d"), 3)
-    v = split_feed(spark, read_table(spark, tables, "epi_vaccinations"), str(tmp_path / "v"), 3)
+    d = split_feed(spark, read_table(spark, tables, "epi_deaths"), str(tmp_path / "d"), 5)
+    v = split_feed(spark, read_table(spark, tables, "epi_vaccinations"), str(tmp_path / "v"), 5)
     got = epi_stream.rolling_vaccinations(spark, d, v, str(tmp_path / "job"), max_files_per_trigger=1)
     assert_same(got, duck(tables), load_sql("tablewright.jobs.epidemic", "rolling_vaccinations"))
 
