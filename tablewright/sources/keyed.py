@@ -70,6 +70,13 @@ class KeyedTable:
         """True once anything has been merged."""
         return self._stored() is not None
 
+    def read_buckets(self, cond: Column) -> DataFrame:
+        """Current rows of the buckets where ``cond`` (over the ``bucket`` column) holds."""
+        stored = self._stored()
+        if stored is None:
+            return self.spark.createDataFrame([], self.schema)
+        return stored.filter(cond).drop(BUCKET)
+
     def read(self) -> DataFrame:
         """The current rows (empty when nothing has been merged)."""
         stored = self._stored()

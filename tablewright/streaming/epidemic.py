@@ -41,9 +41,9 @@ def current_series(
 
 
 WEEKLY_SCHEMA = (
-    "location string, week_start date, weekly_new_cases double, weekly_new_deaths double, "
-    "counted_rows bigint, final boolean"
+    "location string, week_start date, weekly_new_cases double, weekly_new_deaths double, counted_rows bigint"
 )
+WEEKLY_COLUMNS = ["location", "week_start", "weekly_new_cases", "weekly_new_deaths", "counted_rows"]
 
 
 def week_columns(df: DataFrame) -> DataFrame:
@@ -54,6 +54,14 @@ def week_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def _sum_weeks(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("location", "week_start").agg(
+        F.sum("weekly_new_cases").alias("weekly_new_cases"),
+        F.sum("weekly_new_deaths").alias("weekly_new_deaths"),
+        F.sum("counted_rows").alias("counted_rows"),
+    )
+
+
 def weekly_cases(
     spark: SparkSession, feed_path: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -63,12 +71,17 @@ def weekly_cases(
     midnight UTC 21 days after the week's Monday; later rows go to the
     ``late`` table. Exact copies are dropped with a watermark on arrival time.
     Per batch, the counted rows' partial sums are added to the stored weekly
-    totals. A week is marked ``final`` once an arrival at or after its closing
-    instant has been seen: from then on no row can count towards it, and the
-    week is written once to the ``emitted`` table. The returned table holds
-    every week, final or still open when the input ends.
+    totals (bucketed by month, so only the months a batch reaches are
+    rewritten). A week can no longer change once an arrival at or after its
+    closing instant has been seen; each batch writes the weeks that closed
+    since the previous batch, once, to the ``emitted`` table. The returned
+    table holds every week, closed or still open when the input ends.
     """
-    weekly = VersionedTable(spark, f"{root}/weekly", WEEKLY_SCHEMA)
+    weekly = KeyedTable(
+        spark, f"{root}/weekly", WEEKLY_SCHEMA, ["location", "week_start"], [],
+        lambda: F.date_format(F.col("week_start"), "yyyy-MM"), combine=_sum_weeks,
+    )
+    newest = VersionedTable(spark, f"{root}/newest", "newest timestamp")
     late_root = f"{root}/late"
     emitted_root = f"{root}/emitted"
 
@@ -89,33 +102,26 @@ def weekly_cases(
                 F.count(F.lit(1)).alias("counted_rows"),
             )
         )
-        _, stored = state_before(weekly, batch_id)
-        sums = partial if stored is None else stored.drop("final").unionByName(partial)
-        newest = batch.agg(F.max("loaded_at")).scalar()
-        totals = (
-            sums.groupBy("location", "week_start")
-            .agg(
-                F.sum("weekly_new_cases").alias("weekly_new_cases"),
-                F.sum("weekly_new_deaths").alias("weekly_new_deaths"),
-                F.sum("counted_rows").alias("counted_rows"),
-            )
-            .withColumn(
-                "final", utc_midnight(F.date_add("week_start", WEEK_CLOSES_AFTER_DAYS)) <= newest
-            )
-        )
-        if stored is not None:
-            was_final = stored.select("location", "week_start", F.col("final").alias("_was"))
-            totals = totals.join(was_final, ["location", "week_start"], "left")
-        else:
-            totals = totals.withColumn("_was", F.lit(False))
-        was = F.coalesce(F.col("_was"), F.lit(False))
-        totals = totals.withColumn("_new_final", F.col("final") & ~was).withColumn("final", F.col("final") | was)
-        written = weekly.write(totals.drop("_was", "_new_final"), batch_id + 1)
-        # Weeks that closed in this batch, emitted exactly once.
-        closed = written.join(
-            totals.filter("_new_final").select("location", "week_start"), ["location", "week_start"], "left_semi"
+        if not weekly.is_staged(batch_id):
+            weekly.stage(partial, batch_id)
+        weekly.publish(batch_id)
+
+        _, before = state_before(newest, batch_id)
+        previous = before.first()[0] if before is not None else None
+        latest = batch.agg(F.max("loaded_at")).first()[0]
+        latest = max(latest, previous) if previous is not None else latest
+        newest.write(spark.createDataFrame([(latest,)], "newest timestamp"), batch_id + 1)
+        closes = utc_midnight(F.date_add("week_start", WEEK_CLOSES_AFTER_DAYS))
+        closed_now = closes <= F.lit(latest)
+        # Months of the weeks that can close now; a day of margin covers time zones.
+        months = F.col("bucket") <= F.date_format(F.to_date(F.lit(latest)), "yyyy-MM")
+        if previous is not None:
+            closed_now = closed_now & (closes > F.lit(previous))
+            since = F.date_sub(F.to_date(F.lit(previous)), WEEK_CLOSES_AFTER_DAYS + 1)
+            months = months & (F.col("bucket") >= F.date_format(since, "yyyy-MM"))
+        weekly.read_buckets(months).filter(closed_now).write.mode("overwrite").parquet(
+            f"{emitted_root}/batch={batch_id}"
         )
-        closed.drop("final").write.mode("overwrite").parquet(f"{emitted_root}/batch={batch_id}")
 
     feed = (
         stream_table(spark, feed_path, EPI_DEATHS, max_files_per_trigger)
@@ -123,8 +129,7 @@ def weekly_cases(
         .dropDuplicates()
     )
     run_to_end(feed, add_batch, f"{root}/checkpoint")
-    result = weekly.read() if weekly.latest() is not None else spark.createDataFrame([], WEEKLY_SCHEMA)
-    return result.select("location", "week_start", "weekly_new_cases", "weekly_new_deaths", "counted_rows")
+    return weekly.read().select(*WEEKLY_COLUMNS)
 
 
 FEED_ROWS = (
