@@ -25,6 +25,17 @@ from tablewright.operators.keyed import latest_per_key
 BUCKET = "bucket"
 
 
+def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
+    """``df`` grouped by ``cols`` for a partitioned write.
+
+    The rebalance hint lets adaptive execution merge small partitions and
+    split oversized ones, so each bucket is written as a few files of a
+    sensible size instead of one file per task and bucket, and a large bucket
+    is still spread over several tasks.
+    """
+    return df.hint("rebalance", *cols)
+
+
 class KeyedTable:
     """One row per ``keys``, the greatest by ``order`` (then the other columns) winning."""
 
@@ -47,6 +58,7 @@ class KeyedTable:
         # Latest-wins merges can be redone on their own output; additive ones cannot.
         self.replaces = combine is None
         self.current_path = f"{self.root}/current"
+        self._with_bucket_schema: StructType | None = None
 
     def _exists(self, path: str) -> bool:
         jvm = self.spark._jvm
@@ -59,12 +71,15 @@ class KeyedTable:
     def _stored(self) -> DataFrame | None:
         if not self._exists(f"{self.current_path}/_SUCCESS"):
             return None
-        with_bucket = StructType([*self.schema.fields, StructField(BUCKET, self._bucket_type())])
-        return self.spark.read.schema(with_bucket).parquet(self.current_path)
+        return self.spark.read.schema(self._stored_schema()).parquet(self.current_path)
 
-    def _bucket_type(self):
-        probe = self.spark.createDataFrame([], self.schema).select(self.bucket().alias(BUCKET))
-        return probe.schema[BUCKET].dataType
+    def _stored_schema(self) -> StructType:
+        """The table's columns plus the bucket column, as stored."""
+        if self._with_bucket_schema is None:
+            probe = self.spark.createDataFrame([], self.schema).select(self.bucket().alias(BUCKET))
+            bucket_type = probe.schema[BUCKET].dataType
+            self._with_bucket_schema = StructType([*self.schema.fields, StructField(BUCKET, bucket_type)])
+        return self._with_bucket_schema
 
     def has_rows(self) -> bool:
         """True once anything has been merged."""
@@ -109,12 +124,12 @@ class KeyedTable:
             rows = before.unionByName(rows)
         merged = self._combined(rows)
         path = self._stage_path(tag)
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        rebalanced(merged, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         return path
 
     def publish(self, tag: int) -> None:
         """Replace the touched buckets of the current table with the staged ones."""
-        staged = self.spark.read.parquet(self._stage_path(tag))
+        staged = self.spark.read.schema(self._stored_schema()).parquet(self._stage_path(tag))
         writer = staged.select(*[f.name for f in self.schema.fields], BUCKET).write.mode("overwrite")
         if self._stored() is not None:
             # Only the buckets present in the stage are replaced; the table's
@@ -134,7 +149,7 @@ class KeyedTable:
         """
         if self.replaces and self._stored() is None and not self.is_staged(tag):
             merged = self._combined(self.with_bucket(batch))
-            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(self.current_path)
+            rebalanced(merged, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.current_path)
             return self.read()
         if not self.is_staged(tag):
             self.stage(batch, tag)

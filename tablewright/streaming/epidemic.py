@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions import monday_on_or_before, percent, utc_midnight
 from tablewright.plans import epidemic as epi
 from tablewright.sources.schemas import EPI_DEATHS, EPI_VACCINATIONS
-from tablewright.sources.keyed import KeyedTable
+from tablewright.sources.keyed import KeyedTable, rebalanced
 from tablewright.sources.snapshots import VersionedTable
 from tablewright.sources.tables import stream_table
 from tablewright.streaming.runner import run_to_end, state_before
@@ -191,7 +191,7 @@ def rolling_vaccinations(
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.withColumn("month", _month()).write.mode("overwrite").partitionBy("month").parquet(
+        rebalanced(batch.withColumn("month", _month()), "month").write.mode("overwrite").partitionBy("month").parquet(
             f"{inputs_root}/batch={batch_id}"
         )
         # Months this batch touches: at most one value per month of the series.
@@ -210,7 +210,7 @@ def rolling_vaccinations(
             return left.join(right, ["location", "date"]).select(*PAIR_COLUMNS)
 
         added = pairs(new_d, old_v.unionByName(new_v)).unionByName(pairs(old_d, new_v))
-        added.withColumn("month", _month()).write.mode("overwrite").partitionBy("month").parquet(
+        rebalanced(added.withColumn("month", _month()), "month").write.mode("overwrite").partitionBy("month").parquet(
             f"{pairs_root}/batch={batch_id}"
         )
 
