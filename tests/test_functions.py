@@ -115,3 +115,13 @@ def test_command_line_lists_every_job():
     names = job_names()
     assert len(names) == 81
     assert "bookings.cancel_by_segment" in names and "staff.load" in names
+
+
+def test_read_table_strips_column_names(spark, tmp_path):
+    from tablewright.sources import read_table
+
+    df = spark.createDataFrame([(1, "p")], "`unique_id ` bigint, ` parcel_id` string")
+    df.write.parquet(str(tmp_path / "housing.parquet"))
+    got = read_table(spark, str(tmp_path), "housing")
+    assert got.columns == ["unique_id", "parcel_id"]
+    assert tuple(got.first()) == (1, "p")
