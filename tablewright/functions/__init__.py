@@ -17,6 +17,7 @@ from tablewright.functions.text import (
     is_numeric,
     is_signed_integer_text,
     length_no_trailing,
+    null_default,
     part_from_right,
     signed_integer,
     split_at_first,
@@ -36,6 +37,7 @@ __all__ = [
     "length_no_trailing",
     "monday_on_or_before",
     "month_number",
+    "null_default",
     "part_from_right",
     "percent",
     "signed_integer",

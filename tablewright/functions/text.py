@@ -81,7 +81,9 @@ def is_numeric(s) -> Column:
     return F.when(F.trim(col(s)).rlike(DECIMAL_NUMBER), 1).otherwise(0)
 
 
-def text_or(value, default) -> Column:
-    """``value`` with NULL replaced by ``default`` given the value's own type."""
-    c = col(value)
-    return F.coalesce(c, lit(default))
+def null_default(value, default, type_: str) -> Column:
+    """``value`` with NULL replaced by ``default``, the default taking the value's type ``type_``.
+
+    A text column defaulted with 0 gives the text '0', not a number.
+    """
+    return F.coalesce(col(value).cast(type_), lit(default).cast(type_))

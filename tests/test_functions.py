@@ -125,3 +125,8 @@ def test_read_table_strips_column_names(spark, tmp_path):
     got = read_table(spark, str(tmp_path), "housing")
     assert got.columns == ["unique_id", "parcel_id"]
     assert tuple(got.first()) == (1, "p")
+
+
+def test_null_default_keeps_the_value_type(spark):
+    got = _one(spark, fx.null_default("s", 0, "string"), [("",), (None,)], "s string")
+    assert got == ["", "0"]

@@ -93,3 +93,21 @@ def test_temp_table_is_a_snapshot(spark, tmp_path):
     assert sorted(r.x for r in spark.table("snapshot_test_copy").collect()) == [1, 2]
     assert sorted(r.x for r in copy.collect()) == [1, 2]
     spark.catalog.dropTempView("snapshot_test_copy")
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hot_key_work_is_combined_before_the_shuffle(spark):
+    # A third of the rows share one key.
+    rows = [(0 if i % 3 == 0 else i, i % 7, float(i)) for i in range(900)]
+    df = spark.createDataFrame(rows, "k int, t int, x double").repartition(6)
+    latest = latest_per_key(df, ["k"], ["t"])
+    assert "partial_max" in _plan(latest)
+    assert latest.filter("k = 0").count() == 1
+    total = running_total(df, "x", ["k"], "t", "run")
+    assert "partial_sum" in _plan(total)
+    assert total.count() == df.count()
+    ranked = rank_desc(df, "x", ["k"], "r")
+    assert "partial_count" in _plan(ranked)
