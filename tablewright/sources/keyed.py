@@ -114,7 +114,12 @@ class KeyedTable:
             return None
         # One value per touched bucket: bounded by the number of buckets, not by rows.
         touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-        return stored.filter(F.col(BUCKET).isin(touched) if touched else F.lit(False))
+        values = [t for t in touched if t is not None]
+        cond = F.col(BUCKET).isin(values) if values else F.lit(False)
+        if len(values) < len(touched):
+            # A NULL bucket is stored as its own partition; IN never matches it.
+            cond = cond | F.col(BUCKET).isNull()
+        return stored.filter(cond)
 
     def stage(self, batch: DataFrame, tag: int) -> str:
         """Merge ``batch`` with the buckets it touches and write the result under a stage path."""

@@ -111,3 +111,15 @@ def test_hot_key_work_is_combined_before_the_shuffle(spark):
     assert total.count() == df.count()
     ranked = rank_desc(df, "x", ["k"], "r")
     assert "partial_count" in _plan(ranked)
+
+
+def test_keyed_table_keeps_rows_of_a_null_bucket(spark, tmp_path):
+    from tablewright.sources import KeyedTable
+
+    table = KeyedTable(
+        spark, str(tmp_path / "t"), "k int, g string, v int", ["k"], ["v"], lambda: F.col("g")
+    )
+    table.merge(spark.createDataFrame([(1, None, 1), (2, "a", 1)], "k int, g string, v int"), 0)
+    table.merge(spark.createDataFrame([(3, None, 5), (2, "a", 7)], "k int, g string, v int"), 1)
+    got = sorted((tuple(r) for r in table.read().collect()), key=repr)
+    assert got == sorted([(1, None, 1), (2, "a", 7), (3, None, 5)], key=repr)
