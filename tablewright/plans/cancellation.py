@@ -53,7 +53,7 @@ def pipeline() -> Pipeline:
     scaler = StandardScaler(inputCol="numeric_vec", outputCol="numeric_scaled", withMean=True, withStd=True)
     assembled = VectorAssembler(inputCols=["numeric_scaled"] + [f"{c}_oh" for c in labels], outputCol="features")
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label", maxIter=30, regParam=0.01, elasticNetParam=0.5
+        featuresCol="features", labelCol="label", maxIter=20, regParam=0.01, elasticNetParam=0.5
     )
     return Pipeline(stages=[indexer, encoder, dense, scaler, assembled, lr])
 
