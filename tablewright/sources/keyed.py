@@ -59,6 +59,9 @@ class KeyedTable:
         self.replaces = combine is None
         self.current_path = f"{self.root}/current"
         self._with_bucket_schema: StructType | None = None
+        # Stage tags this object wrote in this run; older ones are removed
+        # once a later batch is published.
+        self._staged_here: list[int] = []
 
     def _exists(self, path: str) -> bool:
         jvm = self.spark._jvm
@@ -130,6 +133,7 @@ class KeyedTable:
         merged = self._combined(rows)
         path = self._stage_path(tag)
         rebalanced(merged, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        self._staged_here.append(tag)
         return path
 
     def publish(self, tag: int) -> None:
@@ -141,6 +145,20 @@ class KeyedTable:
             # _SUCCESS marker from its first write stays in place.
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(BUCKET).parquet(self.current_path)
+        self._drop_older_stages(tag)
+
+    def _drop_older_stages(self, tag: int) -> None:
+        """Remove stages written in this run for batches before ``tag``.
+
+        A batch is retried only until the next one starts, so once ``tag`` is
+        published the earlier stages are no longer needed.
+        """
+        jvm = self.spark._jvm
+        conf = self.spark._jsc.hadoopConfiguration()
+        for old in [t for t in self._staged_here if t < tag]:
+            path = jvm.org.apache.hadoop.fs.Path(self._stage_path(old))
+            path.getFileSystem(conf).delete(path, True)
+            self._staged_here.remove(old)
 
     def is_staged(self, tag: int) -> bool:
         return self._exists(f"{self._stage_path(tag)}/_SUCCESS")

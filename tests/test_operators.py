@@ -123,3 +123,16 @@ def test_keyed_table_keeps_rows_of_a_null_bucket(spark, tmp_path):
     table.merge(spark.createDataFrame([(3, None, 5), (2, "a", 7)], "k int, g string, v int"), 1)
     got = sorted((tuple(r) for r in table.read().collect()), key=repr)
     assert got == sorted([(1, None, 1), (2, "a", 7), (3, None, 5)], key=repr)
+
+
+def test_keyed_table_keeps_only_the_latest_stage(spark, tmp_path):
+    import os
+
+    from tablewright.sources import KeyedTable
+
+    table = KeyedTable(spark, str(tmp_path / "t"), "k int, g string, v int", ["k"], ["v"], lambda: F.col("g"))
+    table.merge(spark.createDataFrame([(1, "a", 1)], "k int, g string, v int"), 0)
+    for tag in (1, 2, 3):
+        table.merge(spark.createDataFrame([(tag, "a", tag)], "k int, g string, v int"), tag)
+    assert sorted(os.listdir(tmp_path / "t" / "stage")) == ["batch=3"]
+    assert sorted(r.k for r in table.read().collect()) == [1, 2, 3]
