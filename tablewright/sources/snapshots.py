@@ -5,6 +5,8 @@ transactional table format is assumed. A ``VersionedTable`` writes each new
 state to ``version=N`` under its root and marks it committed with Spark's
 ``_SUCCESS`` file; readers take the greatest committed version. Writing the
 same version again replaces it, which makes a retried step idempotent.
+Versions a table object wrote earlier in the same run are removed once two
+newer ones exist.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        # Versions this object wrote in this run; all but the last two are
+        # removed after each write (a retried batch reads the one before).
+        self._written_here: list[int] = []
 
     def _fs(self):
         jvm = self.spark._jvm
@@ -63,4 +68,10 @@ class VersionedTable:
     def write(self, df: DataFrame, version: int) -> DataFrame:
         """Write ``df`` as ``version`` (replacing an earlier attempt) and read it back."""
         df.write.mode("overwrite").parquet(self.path(version))
+        if version not in self._written_here:
+            self._written_here.append(version)
+        fs, jvm = self._fs()
+        for old in [v for v in self._written_here if v < version - 1]:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self.path(old)), True)
+            self._written_here.remove(old)
         return self.read(version)
