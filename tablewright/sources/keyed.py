@@ -37,7 +37,11 @@ def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
 
 
 class KeyedTable:
-    """One row per ``keys``, the greatest by ``order`` (then the other columns) winning."""
+    """One row per ``keys``.
+
+    By default the row greatest by ``order`` (then by the other columns) wins;
+    a ``combine`` rule can merge rows instead, for example by adding sums.
+    """
 
     def __init__(
         self,
