@@ -136,3 +136,36 @@ def test_keyed_table_keeps_only_the_latest_stage(spark, tmp_path):
         table.merge(spark.createDataFrame([(tag, "a", tag)], "k int, g string, v int"), tag)
     assert sorted(os.listdir(tmp_path / "t" / "stage")) == ["batch=3"]
     assert sorted(r.k for r in table.read().collect()) == [1, 2, 3]
+
+
+def test_additive_merge_survives_a_retried_batch(spark, tmp_path):
+    from tablewright.sources import KeyedTable
+
+    def table():
+        # A fresh object each time, as after a restart.
+        return KeyedTable(
+            spark, str(tmp_path / "sums"), "k int, n bigint", ["k"], [], lambda: (F.col("k") % 2).cast("int"),
+            combine=lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")),
+        )
+
+    def batch(rows):
+        return spark.createDataFrame(rows, "k int, n bigint")
+
+    t = table()
+    t.stage(batch([(1, 1), (2, 1)]), 0)
+    t.publish(0)
+    # Batch 1 fails after staging, before publishing; it is run again.
+    table().stage(batch([(1, 10), (3, 5)]), 1)
+    again = table()
+    assert again.is_staged(1)
+    again.publish(1)
+    # Batch 2 fails after publishing, before the stream records it; it is run again.
+    t2 = table()
+    t2.stage(batch([(2, 100)]), 2)
+    t2.publish(2)
+    retry = table()
+    if not retry.is_staged(2):
+        retry.stage(batch([(2, 100)]), 2)
+    retry.publish(2)
+    got = sorted(tuple(r) for r in retry.read().collect())
+    assert got == [(1, 11), (2, 101), (3, 5)]
