@@ -9,9 +9,8 @@ from tablewright.operators import latest_per_key
 from tablewright.plans.bookings import BOOKING_ID_BUCKET_WIDTH, arrival_date, booking_bucket
 from tablewright.sources.schemas import BOOKINGS
 from tablewright.sources.keyed import BUCKET, KeyedTable
-from tablewright.sources.snapshots import VersionedTable
 from tablewright.sources.tables import stream_table
-from tablewright.streaming.runner import run_to_end, state_before
+from tablewright.streaming.runner import run_to_end
 
 CURRENT_SCHEMA = "booking_id bigint, updated_at timestamp, arrival_date date, is_canceled int"
 COUNTS_SCHEMA = "arrival_date date, total_bookings bigint, total_cancellations bigint"
@@ -25,6 +24,12 @@ def _contribution(df: DataFrame, sign: int) -> DataFrame:
     )
 
 
+def _sum_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("arrival_date").agg(
+        F.sum("total_bookings").alias("total_bookings"), F.sum("total_cancellations").alias("total_cancellations")
+    )
+
+
 def daily_cancellations(
     spark: SparkSession,
     feed_path: str,
@@ -38,59 +43,53 @@ def daily_cancellations(
     greatest ``updated_at`` seen so far (only the columns the counts need),
     bucketed by booking-id range. For each batch, a booking whose current
     version changes withdraws its old version's contribution and adds the new
-    one; the per-date deltas are added to the stored counts, and only the
-    touched buckets of ``current`` are rewritten. A version that arrives late
-    and is older than the stored one changes nothing.
+    one; the per-date deltas are added to the stored ``counts`` (bucketed by
+    arrival month). Only touched buckets of either table are rewritten. A
+    version that arrives late and is older than the stored one changes
+    nothing.
 
-    Order of writes per batch: counts (version b + 1), then the staged
-    buckets, then their publication. A retried batch whose stage is complete
-    only republishes it; otherwise ``current`` is still as before the batch
-    and everything is recomputed.
+    Per batch the counts are staged first, then the current bookings, then
+    both are published. A retried batch republishes what is staged and
+    stages only what is missing; the counts' delta is computed only while
+    ``current`` is still as it was before the batch.
     """
     current = KeyedTable(
         spark, f"{root}/current", CURRENT_SCHEMA, ["booking_id"], ["updated_at"],
         lambda: booking_bucket(bucket_width),
     )
-    counts = VersionedTable(spark, f"{root}/counts", COUNTS_SCHEMA)
+    counts = KeyedTable(
+        spark, f"{root}/counts", COUNTS_SCHEMA, ["arrival_date"], [],
+        lambda: F.date_format(F.col("arrival_date"), "yyyy-MM"), combine=_sum_counts,
+    )
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        if current.is_staged(batch_id):
-            current.publish(batch_id)
-            return
         slim = batch.select("booking_id", "updated_at", arrival_date().alias("arrival_date"), "is_canceled")
         newest = latest_per_key(slim, ["booking_id"], ["updated_at"])
-        stored = current.stored_for(current.with_bucket(newest))
-        if stored is None:
-            old = spark.createDataFrame([], CURRENT_SCHEMA)
-        else:
-            old = stored.drop(BUCKET).join(newest.select("booking_id"), "booking_id", "left_semi")
-        winners = latest_per_key(old.unionByName(newest), ["booking_id"], ["updated_at"])
-        o = old.alias("o")
-        w = winners.alias("w")
-        changed = w.join(o, "booking_id", "left").filter(
-            F.col("o.updated_at").isNull() | (F.col("w.updated_at") != F.col("o.updated_at"))
-        )
-        added = changed.select("booking_id", "w.arrival_date", "w.is_canceled")
-        withdrawn = changed.filter(F.col("o.updated_at").isNotNull()).select(
-            "booking_id", "o.arrival_date", "o.is_canceled"
-        )
-        delta = _contribution(added, 1).unionByName(_contribution(withdrawn, -1))
-        _, stored_counts = state_before(counts, batch_id)
-        if stored_counts is not None:
-            delta = stored_counts.unionByName(delta)
-        new_counts = (
-            delta.groupBy("arrival_date")
-            .agg(F.sum("total_bookings").alias("total_bookings"), F.sum("total_cancellations").alias("total_cancellations"))
-            .filter(F.col("total_bookings") > 0)
-        )
-        counts.write(new_counts, batch_id + 1)
-        current.stage(newest, batch_id)
+        if not counts.is_staged(batch_id):
+            stored = current.stored_for(current.with_bucket(newest))
+            if stored is None:
+                old = spark.createDataFrame([], CURRENT_SCHEMA)
+            else:
+                old = stored.drop(BUCKET).join(newest.select("booking_id"), "booking_id", "left_semi")
+            winners = latest_per_key(old.unionByName(newest), ["booking_id"], ["updated_at"])
+            o = old.alias("o")
+            w = winners.alias("w")
+            changed = w.join(o, "booking_id", "left").filter(
+                F.col("o.updated_at").isNull() | (F.col("w.updated_at") != F.col("o.updated_at"))
+            )
+            added = changed.select("booking_id", "w.arrival_date", "w.is_canceled")
+            withdrawn = changed.filter(F.col("o.updated_at").isNotNull()).select(
+                "booking_id", "o.arrival_date", "o.is_canceled"
+            )
+            delta = _contribution(added, 1).unionByName(_contribution(withdrawn, -1))
+            counts.stage(_sum_counts(delta), batch_id)
+        if not current.is_staged(batch_id):
+            current.stage(newest, batch_id)
+        counts.publish(batch_id)
         current.publish(batch_id)
 
     feed = stream_table(spark, feed_path, BOOKINGS, max_files_per_trigger)
     run_to_end(feed, add_batch, f"{root}/checkpoint")
-    if counts.latest() is None:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    return counts.read()
+    return counts.read().filter(F.col("total_bookings") > 0)
