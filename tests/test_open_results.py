@@ -74,3 +74,13 @@ def test_plans_stay_in_the_jvm(spark, tables):
         plan = job(spark, tables)._jdf.queryExecution().executedPlan().toString()
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, (domain, name, bad)
+
+
+def test_snapshot_name_is_gone_afterwards(spark, tables):
+    from tablewright.jobs import staff
+
+    before = {t.name for t in spark.catalog.listTables()}
+    rows = staff.snapshot(spark, tables)
+    after = {t.name for t in spark.catalog.listTables()}
+    assert not [n for n in after - before if n.startswith("older_people")]
+    assert rows.count() == staff.older_than(spark, tables).count()
