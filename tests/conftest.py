@@ -36,6 +36,12 @@ def tables():
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def mid_tables():
+    """Folder of the tables ten times the smallest scale."""
+    return os.path.join(data_root(), "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_tables():
     """Small tables with NULLs, repeated rows and repeated keys."""
