@@ -1,8 +1,9 @@
 """The shared folder jobs write their tables, snapshots and stream checkpoints to.
 
 On a cluster this is the folder named by ``spark.checkpoint.dir``, which every
-executor can reach. Only when the session names none (a local run or a test)
-is a fresh local folder made and set as the checkpoint folder.
+executor can reach; a cluster session without one is an error. Only a local
+session (a local run or a test) without one gets a fresh local folder, set
+as its checkpoint folder.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ def workspace(spark: SparkSession) -> str:
     if conf:
         sc.setCheckpointDir(conf)
         return conf.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder every executor can reach; "
+            "jobs store their tables and stream state there"
+        )
     local = tempfile.mkdtemp(prefix="tablewright-")
     sc.setCheckpointDir(local)
     return local
