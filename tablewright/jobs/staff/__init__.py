@@ -198,3 +198,8 @@ def missing_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employee ids on more than one row."""
     return st.duplicate_ids(_people(spark, tables_dir))
+
+
+def pay_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pay rows per job title and salary band of 5,000."""
+    return st.pay_band_counts(_pay(spark, tables_dir))

@@ -176,3 +176,21 @@ def tagged(people: DataFrame | None, pay: DataFrame | None, tag: str = "table_na
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Width of a salary band in pay planning.
+PAY_BAND_WIDTH = 5000
+
+
+def pay_band_counts(pay: DataFrame, width: int = PAY_BAND_WIDTH) -> DataFrame:
+    """Pay rows per exact job title and salary band (``band_start`` = salary rounded down to ``width``).
+
+    Rows without a salary are left out; NULL titles are one group.
+    """
+    band = (F.floor(F.col("salary") / F.lit(width)) * width).cast("int")
+    return (
+        pay.filter(F.col("salary").isNotNull())
+        .groupBy("job_title", band.alias("band_start"))
+        .agg(F.count(F.lit(1)).alias("employee_count"))
+        .orderBy("job_title", "band_start")
+    )
