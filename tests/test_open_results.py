@@ -84,3 +84,13 @@ def test_snapshot_name_is_gone_afterwards(spark, tables):
     after = {t.name for t in spark.catalog.listTables()}
     assert not [n for n in after - before if n.startswith("older_people")]
     assert rows.count() == staff.older_than(spark, tables).count()
+
+
+def test_scans_read_only_what_they_need(spark, tables):
+    from tablewright.jobs import bookings, epidemic
+
+    rate = bookings.rate_by_room(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<reserved_room_type:string,adr:double>" in rate
+    series = epidemic.daily_series(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert "IsNotNull(continent)" in series
+    assert "loaded_at" not in series.split("ReadSchema:")[1].split("\n")[0]
