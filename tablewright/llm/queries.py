@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import bytepairs, nearest, neardup, packing, secretscan, substrings, warc, wavelet
+from tablewright.llm import bytepairs, nearest, neardup, packing, quality, secretscan, substrings, warc, wavelet
 from tablewright.sources.tables import read_table
 from tablewright.sources.workspace import new_location
 
@@ -66,10 +66,10 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s.kind], s.start, s.end)), ",")
 
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{rule.kind}")
-        for kind, rule in enumerate(secretscan.BASE_RULES)
-    ]
+    def number(kind):
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long")
+
+    counts = [number(kind).alias(f"n_{rule.kind}") for kind, rule in enumerate(secretscan.BASE_RULES)]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
@@ -85,3 +85,9 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5 nearest other vectors of every vector whose id is divisible by 50."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return nearest.nearest_vectors(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents sampled for being like those labelled good, with the log of their importance weight."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return quality.sample_like_target(docs.select("doc_id", "text"), labels).select("doc_id", "log_weight")
