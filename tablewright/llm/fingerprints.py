@@ -28,6 +28,8 @@ _LINE_FEED, _PIECE_WORDS = 0x0A, 4
 def paragraph_digests(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Digests of all pieces, repeated ones told apart by their number, and the text of each."""
     words = split_words(texts)
+    if not len(words.starts):
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
     breaks = np.concatenate([[0], np.cumsum(words.data == _LINE_FEED)])
     begins = np.zeros(len(words.starts) + 1, bool)
     begins[:-1] = words.hashes() % np.uint64(_PIECE_WORDS) == 0

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.sources.commits import commit, committed_folders
+
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 LEDGER = f"blob binary, rules array<string>, spans {SPANS}"
 
@@ -85,15 +87,8 @@ def _addressed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("blob", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
 
 
-def _ledger_parts(spark, ledger: str) -> list[str]:
-    """Finished scans in the ledger; a scan that was broken off has no success mark and is not read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{ledger}/scan-*/_SUCCESS")
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [str(f.getPath().getParent()) for f in found or []]
-
-
 def _read_ledger(spark, ledger: str) -> DataFrame:
-    parts = _ledger_parts(spark, ledger)
+    parts = committed_folders(spark, f"{ledger}/scan-*")  # a scan that was broken off is not read
     return spark.read.schema(LEDGER).parquet(*parts) if parts else spark.createDataFrame([], LEDGER)
 
 
@@ -120,7 +115,9 @@ def update_ledger(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
     # The text travels once, to its content's entry; rows without an id are found by content alone.
     same = F.col("doc_id").eqNullSafe(F.col("at")) & (F.col("blob") == F.col("todo"))
     texts = versions.join(todo.hint("shuffle_hash"), same).select("text", "blob", "rules")
-    texts.mapInArrow(run, LEDGER).write.parquet(f"{ledger}/scan-{uuid.uuid4().hex}")
+    place = f"{ledger}/scan-{uuid.uuid4().hex}"
+    texts.mapInArrow(run, LEDGER).write.parquet(place)
+    commit(spark, place)
 
 
 def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
