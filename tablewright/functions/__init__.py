@@ -9,6 +9,7 @@ from tablewright.functions.dates import (
     week_of_year,
 )
 from tablewright.functions.numbers import count_if, int_mean, percent
+from tablewright.functions.strict import date_or_fail, integer_or_fail
 from tablewright.functions.text import (
     concat_keep_null,
     concat_skip_null,
@@ -31,7 +32,9 @@ __all__ = [
     "count_text",
     "count_text_readable",
     "date_from_parts",
+    "date_or_fail",
     "int_mean",
+    "integer_or_fail",
     "is_numeric",
     "is_signed_integer_text",
     "length_no_trailing",

@@ -81,6 +81,11 @@ def cancel_by_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bk.cancel_by_agent(_bookings(spark, tables_dir))
 
 
+def repeat_guest_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of bookings by repeated guests per hotel and market segment, and their cancellation rate."""
+    return bk.repeat_guest_share(_bookings(spark, tables_dir))
+
+
 def sales_by_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean daily rate per travel agent."""
     return bk.sales_by_agent(_bookings(spark, tables_dir))

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions import date_or_fail
 from tablewright.functions._col import col, lit
 
 
@@ -54,6 +55,8 @@ def add_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def alter_column_type(df: DataFrame, name: str, type_: str) -> DataFrame:
     """Convert a column's values to a new type; values that cannot convert raise."""
     _check_columns(df, [name])
+    if type_ == "date" and df.schema[name].dataType.simpleString() == "string":
+        return df.withColumn(name, date_or_fail(name))
     return df.withColumn(name, F.col(name).cast(type_))
 
 
@@ -86,7 +89,8 @@ def fill_from_group(
 
     Each group contributes one donor value (the least non-NULL value by default),
     computed with a map-side combined aggregate and joined back on the group
-    key, so a large group is never gathered into one task. Rows with a NULL
+    key, so a large group is never gathered into one task. Only rows without a
+    value are joined; the others pass as they are. Rows with a NULL
     group key match nothing and keep their value. The row count is unchanged.
     """
     agg = {"min": F.min, "max": F.max}[pick]
@@ -97,6 +101,7 @@ def fill_from_group(
     )
     keys = [F.col(g).alias(f"_g_{g}") for g in group]
     donors = donors.select(*keys, "_donor")
-    cond = [df[g] == donors[f"_g_{g}"] for g in group]
-    joined = df.join(donors, cond, "left")
-    return joined.withColumn(target, F.coalesce(F.col(target), F.col("_donor"))).select(df.columns)
+    empty = df.filter(F.col(target).isNull())
+    joined = empty.join(donors, [empty[g] == donors[f"_g_{g}"] for g in group], "left")
+    filled = joined.withColumn(target, F.col("_donor")).select(df.columns)
+    return df.filter(F.col(target).isNotNull()).unionByName(filled)

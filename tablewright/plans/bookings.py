@@ -274,6 +274,28 @@ def validate_feed(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_by_reason(df, feed_checks())
 
 
+RATE_COLUMNS = [
+    "booking_id", "updated_at", "hotel", "is_canceled", "arrival_date_year", "arrival_date_month",
+    "arrival_date_day_of_month", "stays_in_week_nights", "stays_in_weekend_nights", "adr",
+]
+
+
+def repeat_guest_share(df: DataFrame) -> DataFrame:
+    """Per hotel and market segment, the share of bookings by repeated guests and how many of those are cancelled."""
+    repeated = F.col("is_repeated_guest") == 1
+    return (
+        df.groupBy(F.upper(F.rtrim("hotel")).alias("hotel"), "market_segment")
+        .agg(
+            F.count(F.lit(1)).alias("total_bookings"),
+            count_if(repeated).alias("repeat_bookings"),
+            count_if(repeated & canceled()).alias("_canceled"),
+        )
+        .withColumn("repeat_share", percent("repeat_bookings", "total_bookings"))
+        .withColumn("repeat_cancellation_rate", percent("_canceled", "repeat_bookings"))
+        .drop("_canceled")
+    )
+
+
 def monthly_rates(df: DataFrame) -> DataFrame:
     """Per hotel and arrival month, over current uncancelled bookings: bookings, mean rate, room nights.
 
@@ -281,7 +303,7 @@ def monthly_rates(df: DataFrame) -> DataFrame:
     upper-cased without surrounding blanks; bookings without a real arrival
     date are left out.
     """
-    current = current_bookings(df).filter(F.col("is_canceled") == 0)
+    current = current_bookings(df.select(*RATE_COLUMNS)).filter(F.col("is_canceled") == 0)
     d = arrival_date()
     nights = F.col("stays_in_week_nights") + F.col("stays_in_weekend_nights")
     return (

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions import percent, signed_integer, week_of_year
+from tablewright.functions import integer_or_fail, percent, signed_integer, week_of_year
 from tablewright.functions._col import lit
 from tablewright.operators import latest_per_key, running_total, running_total_global
 from tablewright.operators.quality import split_by_reason
@@ -29,7 +29,7 @@ def countries(df: DataFrame) -> DataFrame:
 
 def total_deaths_int() -> Column:
     """Cumulative deaths held as integer text, as a bigint; other text fails the job."""
-    return F.col("total_deaths").cast("bigint")
+    return integer_or_fail("total_deaths")
 
 
 def daily_series(deaths: DataFrame) -> DataFrame:
@@ -215,22 +215,15 @@ def vaccination_coverage(vacc: DataFrame, deaths: DataFrame, location) -> DataFr
 def _vaccination_pairs(deaths: DataFrame, vacc: DataFrame, lenient: bool) -> DataFrame:
     """Every (country report, vaccination report) pair of a location and date, with a running total.
 
-    Within one (location, date) the pairs' vaccinations add up to the number
-    of country rows times the sum of the vaccination rows. Both factors are
-    map-side combined aggregates of one table each, so the running total is
-    a window over one small row per (location, date); the full rows are
-    shuffled once, for the pairs themselves.
+    The total runs over a location's pairs by date, all pairs of a date
+    together. A location has as many rows as days and reports, so its window
+    stays small however many locations there are.
     """
     c = countries(deaths).select("continent", "location", "date", "population")
     v = vacc.select("location", "date", "new_vaccinations", vaccination_value(lenient).alias("_v"))
-    pairs = c.join(v, ["location", "date"], "inner").drop("_v")
-    rows = c.groupBy("location", "date").agg(F.count(F.lit(1)).alias("_rows"))
-    sums = v.groupBy("location", "date").agg(F.sum("_v").alias("_sum"))
-    w = Window.partitionBy("location").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = rows.join(sums, ["location", "date"]).select(
-        "location", "date", F.sum(F.col("_rows") * F.col("_sum")).over(w).alias("rolling_people_vaccinated")
-    )
-    return pairs.join(totals, ["location", "date"], "inner")
+    by_date = Window.partitionBy("location").orderBy("date")
+    total = F.sum("_v").over(by_date.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return c.join(v, ["location", "date"]).withColumn("rolling_people_vaccinated", total).drop("_v")
 
 
 def rolling_vaccinations(deaths: DataFrame, vacc: DataFrame) -> DataFrame:
@@ -305,7 +298,8 @@ def continent_daily_totals(deaths: DataFrame) -> DataFrame:
     Repeated and restated reports are reduced to the current one first, so a
     re-sent day is not counted twice.
     """
-    current = countries(current_series(deaths))
+    columns = dict.fromkeys([*FEED_KEY, *FEED_ORDER, "continent", "new_cases", "new_deaths"])
+    current = countries(current_series(deaths.select(*columns)))
     return (
         current.groupBy("continent", "date")
         .agg(

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tablewright.operators.keyed import latest_per_key
+from tablewright.sources.commits import commit, is_committed
 
 BUCKET = "bucket"
 
@@ -67,16 +68,17 @@ class KeyedTable:
         # once a later batch is published.
         self._staged_here: list[int] = []
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(p)
+    def _write(self, rows: DataFrame, path: str) -> None:
+        """Replace all that is under ``path``, then mark it complete."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(BUCKET).parquet(path)
+        commit(self.spark, path)
 
     def _stage_path(self, tag: int) -> str:
         return f"{self.root}/stage/batch={tag}"
 
     def _stored(self) -> DataFrame | None:
-        if not self._exists(f"{self.current_path}/_SUCCESS"):
+        if not is_committed(self.spark, self.current_path):
             return None
         return self.spark.read.schema(self._stored_schema()).parquet(self.current_path)
 
@@ -136,19 +138,20 @@ class KeyedTable:
             rows = before.unionByName(rows)
         merged = self._combined(rows)
         path = self._stage_path(tag)
-        rebalanced(merged, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        self._write(rebalanced(merged, BUCKET), path)
         self._staged_here.append(tag)
         return path
 
     def publish(self, tag: int) -> None:
         """Replace the touched buckets of the current table with the staged ones."""
         staged = self.spark.read.schema(self._stored_schema()).parquet(self._stage_path(tag))
-        writer = staged.select(*[f.name for f in self.schema.fields], BUCKET).write.mode("overwrite")
-        if self._stored() is not None:
-            # Only the buckets present in the stage are replaced; the table's
-            # _SUCCESS marker from its first write stays in place.
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(BUCKET).parquet(self.current_path)
+        staged = staged.select(*[f.name for f in self.schema.fields], BUCKET)
+        if self._stored() is None:
+            self._write(staged, self.current_path)
+        else:
+            # Only the buckets present in the stage are replaced; the table's mark stays in place.
+            writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(BUCKET).parquet(self.current_path)
         self._drop_older_stages(tag)
 
     def _drop_older_stages(self, tag: int) -> None:
@@ -165,18 +168,17 @@ class KeyedTable:
             self._staged_here.remove(old)
 
     def is_staged(self, tag: int) -> bool:
-        return self._exists(f"{self._stage_path(tag)}/_SUCCESS")
+        return is_committed(self.spark, self._stage_path(tag))
 
     def merge(self, batch: DataFrame, tag: int) -> DataFrame:
         """Merge one batch (idempotent for a given ``tag``) and return the current table.
 
         Into a table that has never been written, the batch's winners are
-        written directly: a failed first write leaves no ``_SUCCESS`` marker
-        and is simply redone.
+        written directly: a failed first write is not marked complete and is simply redone.
         """
         if self.replaces and self._stored() is None and not self.is_staged(tag):
             merged = self._combined(self.with_bucket(batch))
-            rebalanced(merged, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.current_path)
+            self._write(rebalanced(merged, BUCKET), self.current_path)
             return self.read()
         if not self.is_staged(tag):
             self.stage(batch, tag)

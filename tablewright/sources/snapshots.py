@@ -2,8 +2,7 @@
 
 Spark cannot overwrite a Parquet path that the same plan reads, and no
 transactional table format is assumed. A ``VersionedTable`` writes each new
-state to ``version=N`` under its root and marks it committed with Spark's
-``_SUCCESS`` file; readers take the greatest committed version. Writing the
+state to ``version=N`` under its root and marks it committed afterwards; readers take the greatest committed version. Writing the
 same version again replaces it, which makes a retried step idempotent.
 Versions a table object wrote earlier in the same run are removed once two
 newer ones exist.
@@ -15,6 +14,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.sources.commits import commit, is_committed
+
 _VERSION = re.compile(r"^version=(\d+)$")
 
 
@@ -43,7 +44,7 @@ class VersionedTable:
         out = []
         for status in fs.listStatus(root):
             m = _VERSION.match(status.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if m and is_committed(self.spark, str(status.getPath())):
                 out.append(int(m.group(1)))
         return sorted(out)
 
@@ -68,6 +69,7 @@ class VersionedTable:
     def write(self, df: DataFrame, version: int) -> DataFrame:
         """Write ``df`` as ``version`` (replacing an earlier attempt) and read it back."""
         df.write.mode("overwrite").parquet(self.path(version))
+        commit(self.spark, self.path(version))
         if version not in self._written_here:
             self._written_here.append(version)
         fs, jvm = self._fs()

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tablewright.sources.schemas import DECLARED
 
 
+# A backlog of more files than this is worked off in several micro-batches.
+FILES_PER_BATCH = 32
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Where a table named ``name`` lives under ``tables_dir`` (one Parquet file or folder)."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -42,9 +46,8 @@ def stream_table(
     ``path`` is a folder that new files land in, or one file. Files are taken
     in order of modification time, so the feed is replayed in stored order.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = max_files_per_trigger or FILES_PER_BATCH
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files)
     fs_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.exists(fs_path) and fs.getFileStatus(fs_path).isFile():

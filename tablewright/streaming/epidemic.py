@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import monday_on_or_before, percent, utc_midnight
@@ -15,8 +15,6 @@ from tablewright.streaming.runner import run_to_end, state_before
 
 # Rows may count towards a week until this many days after the week's Monday.
 WEEK_CLOSES_AFTER_DAYS = 21
-# How far behind the newest arrival an exact copy of a row may still turn up.
-COPY_WATERMARK = "7 days"
 
 
 def current_series(
@@ -40,9 +38,6 @@ def current_series(
     return table.read()
 
 
-WEEKLY_SCHEMA = (
-    "location string, week_start date, weekly_new_cases double, weekly_new_deaths double, counted_rows bigint"
-)
 WEEKLY_COLUMNS = ["location", "week_start", "weekly_new_cases", "weekly_new_deaths", "counted_rows"]
 
 
@@ -54,11 +49,23 @@ def week_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def _sum_weeks(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("location", "week_start").agg(
-        F.sum("weekly_new_cases").alias("weekly_new_cases"),
-        F.sum("weekly_new_deaths").alias("weekly_new_deaths"),
-        F.sum("counted_rows").alias("counted_rows"),
+def _week_month() -> Column:
+    return F.date_format(monday_on_or_before("date"), "yyyy-MM")
+
+
+def _sum_weeks(reports: DataFrame) -> DataFrame:
+    return week_columns(reports).groupBy("location", "week_start").agg(
+        F.sum("new_cases").alias("weekly_new_cases"),
+        F.sum("new_deaths").alias("weekly_new_deaths"),
+        F.count(F.lit(1)).alias("counted_rows"),
+    )
+
+
+def report_tables(spark: SparkSession, root: str) -> tuple[KeyedTable, KeyedTable]:
+    """The distinct reports counted towards their weeks, and those that came too late, by month of the week."""
+    return tuple(
+        KeyedTable(spark, f"{root}/{name}", EPI_DEATHS, [], [], _week_month, combine=lambda rows: rows.distinct())
+        for name in ("counted", "late")
     )
 
 
@@ -69,42 +76,24 @@ def weekly_cases(
 
     A row counts towards its week (Monday start) if it arrived before
     midnight UTC 21 days after the week's Monday; later rows go to the
-    ``late`` table. Exact copies are dropped with a watermark on arrival time.
-    Per batch, the counted rows' partial sums are added to the stored weekly
-    totals (bucketed by month, so only the months a batch reaches are
-    rewritten). A week can no longer change once an arrival at or after its
-    closing instant has been seen; each batch writes the weeks that closed
-    since the previous batch, once, to the ``emitted`` table. The returned
-    table holds every week, closed or still open when the input ends.
+    ``late`` table. Both tables hold each distinct row once, in whatever order
+    and batch it and its copies come, so every row of the feed is in one of
+    them. A batch rewrites only the months it reaches. After each batch, the
+    weeks that have closed and are new or changed are written to the
+    ``emitted`` table; the last entry of a week holds. The returned table has
+    every week, closed or still open when the input ends.
     """
-    weekly = KeyedTable(
-        spark, f"{root}/weekly", WEEKLY_SCHEMA, ["location", "week_start"], [],
-        lambda: F.date_format(F.col("week_start"), "yyyy-MM"), combine=_sum_weeks,
-    )
+    counted, late = report_tables(spark, root)
     newest = VersionedTable(spark, f"{root}/newest", "newest timestamp")
-    late_root = f"{root}/late"
-    emitted_root = f"{root}/emitted"
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
+        in_time = F.col("loaded_at") < F.col("week_closes")
         rows = week_columns(batch)
-        counted = F.col("loaded_at") < F.col("week_closes")
-        rows.filter(~counted).drop("week_start", "week_closes").write.mode("overwrite").parquet(
-            f"{late_root}/batch={batch_id}"
-        )
-        partial = (
-            rows.filter(counted)
-            .groupBy("location", "week_start")
-            .agg(
-                F.sum("new_cases").alias("weekly_new_cases"),
-                F.sum("new_deaths").alias("weekly_new_deaths"),
-                F.count(F.lit(1)).alias("counted_rows"),
-            )
-        )
-        if not weekly.is_staged(batch_id):
-            weekly.stage(partial, batch_id)
-        weekly.publish(batch_id)
+        for table, part in ((counted, rows.filter(in_time)), (late, rows.filter(~in_time))):
+            if not part.isEmpty():
+                table.merge(part, batch_id)
 
         _, before = state_before(newest, batch_id)
         previous = before.first()[0] if before is not None else None
@@ -112,24 +101,19 @@ def weekly_cases(
         latest = max(latest, previous) if previous is not None else latest
         newest.write(spark.createDataFrame([(latest,)], "newest timestamp"), batch_id + 1)
         closes = utc_midnight(F.date_add("week_start", WEEK_CLOSES_AFTER_DAYS))
-        closed_now = closes <= F.lit(latest)
-        # Months of the weeks that can close now; a day of margin covers time zones.
-        months = F.col("bucket") <= F.date_format(F.to_date(F.lit(latest)), "yyyy-MM")
-        if previous is not None:
-            closed_now = closed_now & (closes > F.lit(previous))
-            since = F.date_sub(F.to_date(F.lit(previous)), WEEK_CLOSES_AFTER_DAYS + 1)
-            months = months & (F.col("bucket") >= F.date_format(since, "yyyy-MM"))
-        weekly.read_buckets(months).filter(closed_now).write.mode("overwrite").parquet(
-            f"{emitted_root}/batch={batch_id}"
+        touched = rows.filter(in_time).select("location", "week_start", F.lit(True).alias("touched")).distinct()
+        # Months of the weeks that can close now or changed; a day of margin covers time zones.
+        since = F.date_format(F.date_sub(F.to_date(F.lit(previous)), WEEK_CLOSES_AFTER_DAYS + 1), "yyyy-MM")
+        first = rows.filter(in_time).agg(F.min(_week_month())).first()[0]
+        months = F.col("bucket") >= F.least(since, F.lit(first)) if previous is not None else F.lit(True)
+        weeks = _sum_weeks(counted.read_buckets(months)).join(touched, ["location", "week_start"], "left")
+        new = F.col("touched").isNotNull() | (closes > F.lit(previous)) if previous is not None else F.lit(True)
+        weeks.filter((closes <= F.lit(latest)) & new).drop("touched").write.mode("overwrite").parquet(
+            f"{root}/emitted/batch={batch_id}"
         )
 
-    feed = (
-        stream_table(spark, feed_path, EPI_DEATHS, max_files_per_trigger)
-        .withWatermark("loaded_at", COPY_WATERMARK)
-        .dropDuplicates()
-    )
-    run_to_end(feed, add_batch, f"{root}/checkpoint")
-    return weekly.read().select(*WEEKLY_COLUMNS)
+    run_to_end(stream_table(spark, feed_path, EPI_DEATHS, max_files_per_trigger), add_batch, f"{root}/checkpoint")
+    return _sum_weeks(counted.read()).select(*WEEKLY_COLUMNS)
 
 
 FEED_ROWS = (
@@ -191,7 +175,7 @@ def rolling_vaccinations(
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        rebalanced(batch.withColumn("month", _month()), "month").write.mode("overwrite").partitionBy("month").parquet(
+        rebalanced(batch.withColumn("month", _month()), "month").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(
             f"{inputs_root}/batch={batch_id}"
         )
         # Months this batch touches: at most one value per month of the series.
@@ -210,7 +194,7 @@ def rolling_vaccinations(
             return left.join(right, ["location", "date"]).select(*PAIR_COLUMNS)
 
         added = pairs(new_d, old_v.unionByName(new_v)).unionByName(pairs(old_d, new_v))
-        rebalanced(added.withColumn("month", _month()), "month").write.mode("overwrite").partitionBy("month").parquet(
+        rebalanced(added.withColumn("month", _month()), "month").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(
             f"{pairs_root}/batch={batch_id}"
         )
 
@@ -223,7 +207,7 @@ def rolling_vaccinations(
         days.publish(batch_id)
 
         first = months[0]
-        recent = days.read().filter(_month() >= first)
+        recent = days.read_buckets(F.col("bucket") >= first)
         day_total = F.col("death_rows") * F.col("vaccinations")
         if not months_t.is_staged(batch_id):
             touched = recent.filter(_month().isin(months)).groupBy("location", _month().alias("month")).agg(

@@ -7,6 +7,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.jobs import epidemic
 from tablewright.plans import bookings as bk
 from tablewright.plans import epidemic as epi
 from tablewright.sources import read_table
@@ -58,21 +59,62 @@ def test_current_series_resumes(spark, tables, tmp_path):
     assert_same(got, duck(tables), load_sql("tablewright.jobs.epidemic", "deaths_upsert"))
 
 
-def test_weekly_cases_any_split(spark, tables, tmp_path):
+@pytest.mark.parametrize("which, files", [("tables", 3), ("odd_tables", 5)])
+def test_weekly_cases_any_split(spark, request, which, files, tmp_path):
+    tables = request.getfixturevalue(which)
     deaths = read_table(spark, tables, "epi_deaths")
-    feed = split_feed(spark, deaths, str(tmp_path / "feed"), 3)
-    got = epi_stream.weekly_cases(spark, feed, str(tmp_path / "job"), max_files_per_trigger=1)
+    feed = split_feed(spark, deaths, str(tmp_path / "feed"), files)
+    root = str(tmp_path / "job")
+    got = epi_stream.weekly_cases(spark, feed, root, max_files_per_trigger=1)
+    assert_same(got, duck(tables), load_sql("tablewright.jobs.epidemic", "stream_weekly_cases"))
+    # Every distinct row is in one of the two tables.
+    counted, late = epi_stream.report_tables(spark, root)
+    assert late.read().count() > 0
+    assert counted.read().count() + late.read().count() == deaths.distinct().count()
+    # The last emission of a week is final.
+    emitted = spark.read.parquet(f"{root}/emitted")
+    last = {}
+    for row in emitted.orderBy("batch").select("batch", *got.columns).collect():
+        last[row["location"], row["week_start"]] = tuple(row)[1:]
+    final = {(r["location"], r["week_start"]): tuple(r) for r in got.collect()}
+    assert last and all(final[week] == row for week, row in last.items())
+
+
+def test_weekly_cases_resumes(spark, tables, tmp_path):
+    deaths = read_table(spark, tables, "epi_deaths")
+    full = split_feed(spark, deaths, str(tmp_path / "full"), 4)
+    feed, root = str(tmp_path / "feed"), str(tmp_path / "job")
+    os.makedirs(feed)
+    names = sorted(f for f in os.listdir(full) if f.endswith(".parquet"))
+    for part in (names[:2], names[2:]):
+        for name in part:
+            shutil.copy2(os.path.join(full, name), os.path.join(feed, name))
+        got = epi_stream.weekly_cases(spark, feed, root)
     assert_same(got, duck(tables), load_sql("tablewright.jobs.epidemic", "stream_weekly_cases"))
-    late = spark.read.parquet(str(tmp_path / "job" / "late"))
-    assert late.count() > 0
-    emitted = spark.read.parquet(str(tmp_path / "job" / "emitted"))
-    keys = emitted.select("location", "week_start")
-    assert keys.count() == keys.distinct().count() > 0
-    # An emitted week never changes afterwards.
-    final = got.join(keys, ["location", "week_start"], "left_semi")
-    assert sorted(map(tuple, final.collect()), key=repr) == sorted(
-        map(tuple, emitted.select(*got.columns).collect()), key=repr
-    )
+
+
+@pytest.fixture(params=["dynamic overwrite", "no success files"])
+def unusual_session(spark, request):
+    """Session settings under which Spark leaves no success file where a table is complete."""
+    if request.param == "dynamic overwrite":
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        yield
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    else:
+        conf, key = spark._jsc.hadoopConfiguration(), "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+        conf.set(key, "false")
+        yield
+        conf.unset(key)
+
+
+def test_stored_tables_do_not_depend_on_session_settings(spark, tables, tmp_path, unusual_session):
+    deaths = read_table(spark, tables, "epi_deaths", declared=True)
+    table = epidemic.current_series_table(spark, str(tmp_path / "current"))
+    half = deaths.filter("date < '2021-06-15'"), deaths.filter("date >= '2021-06-15'")
+    for tag, part in enumerate(half):
+        table.merge(part, tag)
+    table.merge(half[1], 1)
+    assert_same(table.read(), duck(tables), load_sql("tablewright.jobs.epidemic", "deaths_upsert"))
 
 
 def test_rolling_vaccinations_any_split(spark, tables, tmp_path):
