@@ -21,7 +21,7 @@ import pyarrow as pa
 
 from tablewright.llm.words import blocks, byte_hashes, spread, text_bytes
 
-KEPT_PIECES = 2_000_000
+KEPT_PIECES = 1_000_000
 
 _ASCII = [chr(b) if b < 128 else "" for b in range(256)]
 _SPACE = np.array([c != "" and c in " \t\n\v\f\r" for c in _ASCII])
@@ -59,7 +59,7 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         self.keys = np.empty(0, np.uint64)
-        self.first, self.count, self.ids = (np.empty(0, np.int64) for _ in range(3))
+        self.first, self.count, self.ids = np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.uint32)
 
     def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
@@ -69,7 +69,7 @@ class PieceEncoder:
         self.keys, self.first, self.count = (
             np.insert(old, at, new) for old, new in ((self.keys, keys), (self.first, first), (self.count, count))
         )
-        self.ids = np.concatenate([self.ids, np.fromiter((i for e in found for i in e), np.int64, int(count.sum()))])
+        self.ids = np.concatenate([self.ids, np.fromiter((i for e in found for i in e), np.uint32, int(count.sum()))])
 
     def _encode_block(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(texts)
@@ -90,8 +90,8 @@ class PieceEncoder:
             self._learn(keys[~known], [raw[a:b].decode() for a, b in zip(starts[new], ends[new])])
             at = np.searchsorted(self.keys, keys)
         at = at[which]
-        counts = self.count[at]
-        ids = self.ids[spread(self.first[at], counts)].astype(np.uint32)
+        counts = self.count[at].astype(np.int64)
+        ids = self.ids[spread(self.first[at], counts)]
         total = np.concatenate([[0], np.cumsum(counts)])
         return ids, np.diff(total[np.searchsorted(starts, offsets)])
 
@@ -100,7 +100,7 @@ class PieceEncoder:
 
         A null text has none of its own.
         """
-        parts = [self._encode_block(block) for _, block in blocks(texts, 4 << 20)]
+        parts = [self._encode_block(block) for _, block in blocks(texts)]
         if not parts:
             return np.empty(0, np.uint32), np.zeros(1, np.int64)
         ids, counts = (np.concatenate(x) for x in zip(*parts))
