@@ -125,10 +125,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
     """
     vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where("vec_id is not null")
     n = vectors.count()
-    shards = _packed(vectors.repartition(n // SHARD_ROWS + 1, "vec_id"), SHARD_ROWS, "shard")
+    n_shards, n_blocks = n // SHARD_ROWS + 1, n // (32 * QUERY_ROWS) + 1
+    shards = _packed(vectors.repartition(n_shards, "vec_id"), SHARD_ROWS, "shard")
     queries = vectors.where(is_query)
-    blocks = _packed(queries.repartition(n // (32 * QUERY_ROWS) + 1, "vec_id"), QUERY_ROWS, "block")
-    pairs = shards.join(blocks, "width")
+    blocks = _packed(queries.repartition(n_blocks, "vec_id"), QUERY_ROWS, "block")
+    # A few rows that take long: each pair is a task's work, however few bytes it has.
+    pairs = shards.join(blocks, "width").repartition(2 * n_shards * n_blocks, "shard", "block")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = pairs.mapInArrow(_search(k), FOUND).distinct()
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
