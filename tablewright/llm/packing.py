@@ -6,7 +6,10 @@ pieces of each length, for any number of documents, and then applied by Spark.
 
 The plan fills gaps exactly where it can: for a piece it looks up one, two or
 three others whose lengths add up to what is missing, and takes as many such
-combinations as there are pieces. The rest go where they fit best.
+combinations as there are pieces. The rest go where they fit best. Exact
+combinations can use up the short pieces that others need, so plans with
+combinations of fewer pieces are made too, and the one with the fewest
+sequences is used.
 """
 
 from __future__ import annotations
@@ -28,15 +31,16 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 RANKED_ROWS = 200_000
 
 
-def _complements(left: np.ndarray, gap: int) -> Iterator[tuple[int, ...]]:
-    """One, two, then three lengths still there that add up to ``gap``, the largest first."""
-    if gap and left[gap]:
+def _complements(left: np.ndarray, gap: int, most: int) -> Iterator[tuple[int, ...]]:
+    """One, two, then three lengths still there, ``most`` at most, that add up to ``gap``, the largest first."""
+    if most and left[gap]:
         yield (gap,)
-    for others in (left[: gap + 1],):
-        lengths = np.flatnonzero(others)[::-1]
+    lengths = np.flatnonzero(left[: gap + 1])[::-1]
+    if most > 1:
         for a in lengths[(2 * lengths >= gap) & (lengths < gap)]:
             if left[a] and left[gap - a]:
                 yield int(a), int(gap - a)
+    if most > 2:
         for a in lengths[(3 * lengths >= gap) & (lengths < gap - 1)]:
             rest = gap - a
             second = lengths[(lengths <= a) & (2 * lengths >= rest) & (lengths < rest)]
@@ -58,13 +62,18 @@ def _take(left: np.ndarray, lengths: tuple[int, ...]) -> int:
 
 def plan_packing(counts: dict[int, int], size: int) -> list[Pattern]:
     """Which lengths share a sequence, and how many sequences are filled so; uses every piece once."""
+    plans = [_plan(counts, size, most) for most in (3, 2, 1, 0)]
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
+def _plan(counts: dict[int, int], size: int, most: int) -> list[Pattern]:
     left = np.zeros(size + 1, np.int64)
     for length, n in counts.items():
         left[length] = n
     plan, open_ones = [((size,), int(left[size]))] if left[size] else [], defaultdict(list)
     left[size] = 0
     for length in range(size - 1, 0, -1):
-        for others in _complements(left, size - length):
+        for others in _complements(left, size - length, most):
             if times := _take(left, (length, *others)):
                 plan.append(((length, *others), times))
             if not left[length]:
