@@ -113,7 +113,7 @@ def test_command_line_lists_every_job():
     from tablewright.__main__ import job_names
 
     names = job_names()
-    assert len(names) == 82
+    assert len(names) == 83
     assert "bookings.cancel_by_segment" in names and "staff.load" in names
 
 
