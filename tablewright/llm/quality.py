@@ -91,7 +91,7 @@ def log_weight(text: Column | str, ratios: np.ndarray) -> Column:
     return weigh(text)
 
 
-def best_cut(weights: np.ndarray, good: np.ndarray, loss: float = 10.0) -> float:
+def best_cut(weights: np.ndarray, good: np.ndarray, loss: float = 3.0) -> float:
     """The weight from which on documents are taken for good, with the least sum of both error rates.
 
     Losing a good document counts ``loss`` times as much as keeping another.
