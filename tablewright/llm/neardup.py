@@ -4,12 +4,12 @@ The similarity of two documents is the size of the intersection of their
 shingle sets by that of the union. Finding every pair above a threshold takes
 three steps:
 
-1. **Candidates.** Two similar sets differ in few shingles, at most a fixed
-   share of their sizes. Within a band of sizes each set is dealt into more
-   parts than that, so similar sets have a whole part in common. Documents are
-   brought together by the hashes of their parts, and by nothing weaker, so a
-   passage or shingle that many documents share does not bring them together.
-2. **Tiles.** Documents joined by common parts, one for each different set,
+1. **Candidates.** Similar sets have most of their shingles in common, so each
+   set only needs to be known by a few, and they are the rarest ones it has.
+   Documents of similar size are brought together by those. A passage that
+   many documents share does not bring them together, unless they hold little
+   else.
+2. **Tiles.** Documents joined by common keys, one for each different set,
    meet in tiles of bounded size. There bit signatures bound the overlap of
    two sets from above, and what passes is decided by intersecting the sorted
    sets. Documents already known to be in one group are not compared again.
@@ -18,19 +18,23 @@ three steps:
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import components
+from tablewright.llm.tallies import tally
 from tablewright.llm.words import blocks, mix, range_hashes, split_words, spread
 from tablewright.sources.workspace import new_location
 
 TILE_SHINGLES = 2_000_000
+#: Hash buckets in which shingles are counted; a power of two.
+BUCKETS = 1 << 21
+#: One part in so many of a block is in all blocks of its component.
+SHARED_PART = 16
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,51 +56,42 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.concatenate([[0], np.cumsum(new)])[offsets]
 
 
-class Bands:
-    """Bands of set sizes, and into how many parts the sets of each are dealt.
+def shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
+    """How common the shingles of each hash bucket are in all documents, up to a highest level."""
 
-    Sets of at least ``percent`` similarity lie in one band or in two adjacent
-    ones; a set near a band's upper end is therefore dealt for the next band too.
-    """
+    def buckets_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, texts in blocks(batch["text"]):
+            yield (shingle_sets(texts, size)[0] & np.uint64(BUCKETS - 1)).astype(np.int64)
+
+    return np.minimum(tally(docs.select("text"), BUCKETS, buckets_of), 0xFFFF).astype(np.uint16)
+
+
+def size_bands(percent: int, largest: int = 1 << 40) -> np.ndarray:
+    """Where bands of set sizes begin, so wide that similar sets lie in one band or in two adjacent ones."""
+    edges = [1]
+    while edges[-1] <= largest:
+        edges.append(max(edges[-1] + 1, -(-edges[-1] * max(200, -(-10_000 // percent)) // 100)))
+    return np.array(edges)
+
+
+def rare_keys(sets: np.ndarray, offsets: np.ndarray, levels: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys for the rarest shingles of every set, and the number of the set each belongs to.
 
-    def __init__(self, percent: int, largest: int = 1 << 40) -> None:
-        self.percent = percent
-        edges = [1]
-        while edges[-1] <= largest:
-            edges.append(max(edges[-1] + 1, int(edges[-1] * max(1.5, 100 / percent))))
-        self.edges = np.array(edges)
-        self.parts, self.spare = [], []
-        for low, high in zip(edges[:-1], edges[1:]):
-            differ = (100 - percent) * 2 * (high - 1) // (100 + percent)
-            # Parts that are empty in both sets are equal too, so a few more must be: about as many as are often empty.
-            spare = math.ceil(1 + 1.5 * (differ + 1) * math.exp(-low / (differ + 1))) if differ >= 3 else 0
-            self.parts.append(differ + 1 + spare)
-            self.spare.append(spare)
-        self.parts, self.spare = np.array(self.parts), np.array(self.spare)
-
-    def part_hashes(self, sets: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the parts of every set, and the number of the set each belongs to."""
-        n = np.diff(offsets)
-        band = np.searchsorted(self.edges, n, "right") - 1
-        also = (n > 0) & (100 * n >= self.percent * self.edges[band + 1])
-        found = [self._deal(sets, offsets, np.flatnonzero(n), band), self._deal(sets, offsets, np.flatnonzero(also), band + 1)]
-        return tuple(np.concatenate(x) for x in zip(*found))
-
-    def _deal(self, sets, offsets, rows, band):
-        band, n = band[rows], np.diff(offsets)[rows]
-        parts = self.parts[band]
-        first = np.cumsum(parts) - parts
-        values = sets[spread(offsets[rows], n)]
-        to = np.repeat(first, n) + (mix(values, 3) % np.repeat(parts, n).astype(np.uint64)).astype(np.int64)
-        sums, filled = np.zeros(int(parts.sum()), np.uint64), np.zeros(int(parts.sum()), bool)
-        np.add.at(sums, to, mix(values, 4))
-        filled[to] = True
-        row = np.repeat(np.arange(len(rows)), parts)
-        empty = np.bincount(row[~filled], minlength=len(rows))
-        keep = filled | (empty > self.spare[band])[row]
-        part = np.arange(len(row)) - first[row]
-        keys = mix(sums + mix((band[row] * (1 << 40) + part).astype(np.uint64), 5), 6)
-        return keys[keep], rows[row[keep]]
+    Similar sets share at least ``percent`` of the shingles of each. So if one
+    more than the others are taken from each, in the same order, they share a key.
+    A set near a band's upper end has keys for the next band too.
+    """
+    n = np.diff(offsets)
+    take = n + np.minimum(n, 1) - -(-n * percent // 100)
+    place = levels[(sets & np.uint64(BUCKETS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(48) | sets >> np.uint64(16)
+    chosen = [a + np.argsort(place[a:b], kind="stable")[:k] for a, b, k in zip(offsets[:-1], offsets[1:], take)]
+    rows = np.repeat(np.arange(len(n)), take)
+    shingles = sets[np.concatenate([np.empty(0, np.int64), *chosen])]
+    edges = size_bands(percent)
+    band = np.searchsorted(edges, n, "right") - 1
+    also = ((n > 0) & (100 * n >= percent * edges[band + 1]))[rows]
+    keys = [mix(shingles + mix(b.astype(np.uint64), 5), 6) for b in (band[rows], band[rows] + 1)]
+    return np.concatenate([keys[0], keys[1][also]]), np.concatenate([rows, rows[also]])
 
 
 def _features(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -114,16 +109,15 @@ def _features(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return run
 
 
-def _parts(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Part hashes of each document; of equal parts in a batch one goes on, the others are linked to it at once."""
+def _keys(size: int, percent: int, levels: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keys of each document; of equal keys in a batch one goes on, the others are linked to it at once."""
 
     def run(batches):
-        bands = Bands(percent)
         for batch in batches:
             batch = batch.filter(batch["doc_id"].is_valid())
             ids, found = batch["doc_id"].to_numpy(), []
             for i, texts in blocks(batch["text"]):
-                keys, rows = bands.part_hashes(*shingle_sets(texts, size))
+                keys, rows = rare_keys(*shingle_sets(texts, size), levels, percent)
                 found.append((keys, ids[i + rows]))
             if not found:
                 continue
@@ -136,11 +130,13 @@ def _parts(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
             pairs = np.unique(np.stack([head[again], docs[again]]), axis=1)
             pairs = pairs[:, pairs[0] != pairs[1]]
             spread_keys = mix((pairs[0] * 31 + pairs[1]).astype(np.uint64))
+            keys, docs = keys[~again], docs[~again]
+            order = np.argsort(docs, kind="stable")  # rows of one document in a row compress well in the shuffle
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate([keys[~again], spread_keys]).view(np.int64)),
-                    pa.array(np.concatenate([docs[~again], pairs[0]])),
-                    pa.array(np.concatenate([docs[~again], pairs[1]])),
+                    pa.array(np.concatenate([keys[order], spread_keys]).view(np.int64)),
+                    pa.array(np.concatenate([docs[order], pairs[0]])),
+                    pa.array(np.concatenate([docs[order], pairs[1]])),
                 ],
                 ["key", "a", "b"],
             )
@@ -149,7 +145,7 @@ def _parts(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each document to the first with the same part; rows come sorted by part, and links found before pass."""
+    """Link each document to the first with the same key; rows come sorted by key, and links found before pass."""
     last_key = last_head = None
     for batch in batches:
         key, a, b = (x.to_numpy() for x in batch.columns)
@@ -176,12 +172,12 @@ def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     return bits
 
 
-def link_tile(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect every group of similar sets in a tile."""
+def link_tile(ids: np.ndarray, sets: list[np.ndarray], percent: int, known: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect every group of similar sets in a tile; sets with the same ``known`` are connected already."""
     n = np.array([len(s) for s in sets])
     order = np.argsort(n, kind="stable")
     ids, sets, n = ids[order], [sets[i] for i in order], n[order]
-    group, links = np.arange(len(ids)), []
+    group, links = known[order], []
     stop = np.searchsorted(n * percent, 100 * n, "right")
     for low in range(0, len(ids), 512):  # signatures of one run of sizes at a time
         high = int(stop[min(low + 511, len(ids) - 1)])
@@ -213,22 +209,22 @@ def _link(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
     """Links of each tile; rows come sorted by tile, and no tile is larger than two blocks."""
 
     def links_of(members):
-        ids, sets = np.array([m[0] for m in members]), [m[1] for m in members]
-        return link_tile(ids, sets, percent) if len(members) > 1 else []
+        ids, known, sets = zip(*members) if len(members) > 1 else ((), (), ())
+        return link_tile(np.array(ids), list(sets), percent, np.array(known)) if ids else []
 
     def run(batches):
         tile, members = None, []
         for batch in batches:
             found = []
             tiles = list(zip(*(batch[c].to_pylist() for c in ("component", "i", "j"))))
-            ids = batch["doc_id"].to_pylist()
+            ids, known = batch["doc_id"].to_pylist(), batch["known"].to_pylist()
             for start, texts in blocks(batch["text"]):
                 sets, offsets = shingle_sets(texts, size)
                 for row in range(len(texts)):
                     if tiles[start + row] != tile:
                         found += links_of(members)
                         tile, members = tiles[start + row], []
-                    members.append((ids[start + row], sets[offsets[row] : offsets[row + 1]].copy()))
+                    members.append((ids[start + row], known[start + row], sets[offsets[row] : offsets[row + 1]].copy()))
             yield _links_batch(found)
         yield _links_batch(links_of(members))
 
@@ -239,6 +235,54 @@ def _links_batch(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written and read again, so that its size is known when it is joined to the texts."""
+    place = new_location(df.sparkSession, name)
+    df.write.parquet(place)
+    return df.sparkSession.read.schema(df.schema).parquet(place)
+
+
+def _blocks(shingles: Column | str) -> Column:
+    """How many blocks hold sets of so many shingles together."""
+    return F.greatest(F.lit(1), F.ceil(F.col(shingles) / TILE_SHINGLES)).cast("int")
+
+
+def _block_tiles(members: DataFrame) -> DataFrame:
+    """A tile for each block of a component; a few members, the same ones, are in all of its blocks."""
+    everywhere = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("blocks") * SHARED_PART) == 0
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    blocks_of = F.when(everywhere, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block))
+    return members.select("component", "doc_id", F.col("doc_id").alias("known"), F.explode(blocks_of).alias("i"), F.lit(0).alias("j"))
+
+
+def _rest_tiles(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Tiles in which all members outside a component's largest group meet that group and each other.
+
+    ``groups`` are those found so far. A component that is one group needs no tile.
+    """
+    groups = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("known"))
+    members = members.join(groups, "doc_id", "left").withColumn("known", F.coalesce("known", "doc_id"))
+    sums = members.groupBy("component", "known").agg(F.sum("n_shingles").alias("size"))
+    largest = sums.groupBy("component").agg(
+        F.max_by("known", F.struct("size", "known")).alias("largest"), F.max("size").alias("inside"), F.sum("size").alias("all")
+    )
+    largest = largest.withColumn("outside", F.col("all") - F.col("inside")).where("outside > 0")
+    largest = largest.select("component", "largest", _blocks("inside").alias("n_in"), _blocks("outside").alias("n_out"))
+    members = members.join(largest, "component").withColumn("in", F.col("known") == F.col("largest"))
+    block = F.pmod(F.xxhash64("doc_id"), F.when(F.col("in"), F.col("n_in")).otherwise(F.col("n_out"))).cast("int")
+    members = members.withColumn("block", block)
+
+    def tile(i: Column, j: Column) -> Column:
+        return F.struct(i.cast("int").alias("i"), j.cast("int").alias("j"))
+
+    own, n_in = F.col("block"), F.col("n_in")
+    outside, inside = F.sequence(F.lit(0), F.col("n_out") - 1), F.sequence(F.lit(0), n_in - 1)
+    with_largest = F.transform(inside, lambda j: tile(own, j))
+    with_others = F.transform(F.filter(outside, lambda i: i != own), lambda i: tile(F.least(i, own), n_in + F.greatest(i, own)))
+    tiles = F.when(F.col("in"), F.transform(outside, lambda i: tile(i, own))).otherwise(F.concat(with_largest, with_others))
+    return members.select("component", "doc_id", "known", F.explode(tiles).alias("tile")).select("component", "doc_id", "known", "tile.*")
+
+
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -248,33 +292,28 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     without words has no shingle and no link. Rows without ``doc_id`` stay
     alone, with a null component. Rows that share a ``doc_id`` are one node.
     """
-    spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    place = new_location(spark, "shingle-sets")
-    docs.mapInArrow(_features(size), "doc_id long, n_shingles long, digest long, digest_2 long").write.parquet(place)
-    sets = spark.read.parquet(place)
+    sets = _stored(docs.mapInArrow(_features(size), "doc_id long, n_shingles long, digest long, digest_2 long"), "shingle-sets")
     same = ["n_shingles", "digest", "digest_2"]
     first = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
     copies = sets.join(first, same).select("doc_id", "first").where("doc_id is not null")
 
-    near = docs.mapInArrow(_parts(size, percent), "key long, a long, b long")
+    near = docs.mapInArrow(_keys(size, percent, shingle_levels(docs, size)), "key long, a long, b long")
     near = near.repartition("key").sortWithinPartitions("key", "a").mapInArrow(_meet, "a long, b long")
     near = components(near)
     # One document stands for all of the same set; the tiles see different sets only.
     members = near.join(sets, near.node == sets.doc_id).join(first, same).where("doc_id = first")
     members = members.select("component", "doc_id", "n_shingles")
     total = members.groupBy("component").agg(F.sum("n_shingles").alias("total"), F.count("*").alias("n")).where("n > 1")
-    blocks_of = F.greatest(F.lit(1), F.ceil(F.col("total") / TILE_SHINGLES)).cast("int")
-    members = members.join(total, "component").withColumn("blocks", blocks_of)
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: x != F.col("block"))
-    )
-    members = members.withColumn("block", block).withColumn("other", F.explode(others))
-    tiles = members.select("component", "doc_id", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    tiles = tiles.join(docs, "doc_id").repartition("component", "i", "j").sortWithinPartitions("component", "i", "j")
-    links = tiles.mapInArrow(_link(size, percent), "a long, b long")
+    members = members.join(total, "component").withColumn("blocks", _blocks("total"))
+
+    def compare(tiles: DataFrame) -> DataFrame:
+        tiles = _stored(tiles, "tiles").join(docs, "doc_id").select("component", "i", "j", "doc_id", "known", "text")
+        tiles = tiles.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j")
+        return _stored(tiles.mapInArrow(_link(size, percent), "a long, b long"), "similar-sets")
 
+    links = compare(_block_tiles(members))
+    links = links.unionByName(compare(_rest_tiles(members.where("blocks > 1"), components(links))))
     links = links.unionByName(copies.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
     found = components(links)
     return sets.join(found, sets.doc_id == found.node, "left").select(
@@ -285,4 +324,4 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 def keep_one_per_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The documents that are alone or have the smallest id of their group, with all their columns."""
     others = similar_groups(docs, size, percent).where("component_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(_stored(others, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
