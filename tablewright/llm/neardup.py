@@ -6,8 +6,9 @@ three steps:
 
 1. **Candidates.** Similar sets have most of their shingles in common, so each
    set only needs to be known by a few, and they are the rarest ones it has.
-   Documents of similar size are brought together by those. A passage that
-   many documents share does not bring them together, unless they hold little
+   Documents of similar size are brought together by those, unless coarse
+   outlines of their sets already show that they can't be similar. A passage
+   that documents share does not bring them together, unless they hold little
    else.
 2. **Tiles.** Documents joined by common keys, one for each different set,
    meet in tiles of bounded size. There bit signatures bound the overlap of
@@ -19,6 +20,7 @@ three steps:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,10 @@ from tablewright.sources.workspace import new_location
 TILE_SHINGLES = 2_000_000
 #: Hash buckets in which shingles are counted; a power of two.
 BUCKETS = 1 << 21
+#: Counts in a set's outline.
+OUTLINE = 128
+#: Up to so many documents with a common key, their outlines are compared before they count as candidates.
+SMALL_GROUP = 64
 #: One part in so many of a block is in all blocks of its component.
 SHARED_PART = 16
 
@@ -94,6 +100,19 @@ def rare_keys(sets: np.ndarray, offsets: np.ndarray, levels: np.ndarray, percent
     return np.concatenate([keys[0], keys[1][also]]), np.concatenate([rows, rows[also]])
 
 
+def outline(sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many shingles of each set fall into each of a few hash buckets.
+
+    The smaller counts of two sets add up to no less than their overlap. A set
+    too large to be counted so gets the highest counts, which bound nothing.
+    """
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    at = row * OUTLINE + (sets >> np.uint64(40)).astype(np.int64) % OUTLINE
+    counts = np.bincount(at, minlength=(len(offsets) - 1) * OUTLINE).reshape(-1, OUTLINE)
+    counts[counts.max(axis=1, initial=0) > 0xFFFF] = 0xFFFF
+    return counts.astype("<u2")
+
+
 def _features(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         for batch in batches:
@@ -101,16 +120,21 @@ def _features(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 sets, offsets = shingle_sets(texts, size)
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(sets, salt))]) for salt in (7, 8)]
                 digests = [pa.array((s[offsets[1:]] - s[offsets[:-1]]).view(np.int64)) for s in sums]
+                outlines = pa.array([x.tobytes() for x in outline(sets, offsets)], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(i, len(texts)), pa.array(np.diff(offsets)), *digests],
-                    ["doc_id", "n_shingles", "digest", "digest_2"],
+                    [batch["doc_id"].slice(i, len(texts)), pa.array(np.diff(offsets)), *digests, outlines],
+                    ["doc_id", "n_shingles", "digest", "digest_2", "outline"],
                 )
 
     return run
 
 
 def _keys(size: int, percent: int, levels: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Keys of each document; of equal keys in a batch one goes on, the others are linked to it at once."""
+    """Keys of each document, as rows with ``a`` and ``b`` the same.
+
+    Where many documents of a batch share a key, one goes on for all, without
+    ``b``, and rows with another ``b`` link the others to it.
+    """
 
     def run(batches):
         for batch in batches:
@@ -124,19 +148,20 @@ def _keys(size: int, percent: int, levels: np.ndarray) -> Callable[[Iterator[pa.
             keys, docs = (np.concatenate(x) for x in zip(*found))
             order = np.lexsort((docs, keys))
             keys, docs = keys[order], docs[order]
-            again = np.zeros(len(keys), bool)
-            again[1:] = keys[1:] == keys[:-1]
-            head = docs[np.maximum.accumulate(np.where(again, 0, np.arange(len(keys))))]
-            pairs = np.unique(np.stack([head[again], docs[again]]), axis=1)
-            pairs = pairs[:, pairs[0] != pairs[1]]
+            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
+            sizes = np.diff(starts, append=len(keys))
+            large, first = np.repeat(sizes > SMALL_GROUP, sizes), np.repeat(starts, sizes)
+            linked = large & (first != np.arange(len(keys)))
+            pairs = np.unique(np.stack([docs[first[linked]], docs[linked]]), axis=1)
             spread_keys = mix((pairs[0] * 31 + pairs[1]).astype(np.uint64))
-            keys, docs = keys[~again], docs[~again]
+            keys, docs, large = keys[~linked], docs[~linked], large[~linked]
             order = np.argsort(docs, kind="stable")  # rows of one document in a row compress well in the shuffle
+            keys, docs, large = keys[order], docs[order], large[order]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate([keys[order], spread_keys]).view(np.int64)),
-                    pa.array(np.concatenate([docs[order], pairs[0]])),
-                    pa.array(np.concatenate([docs[order], pairs[1]])),
+                    pa.array(np.concatenate([keys, spread_keys]).view(np.int64)),
+                    pa.array(np.concatenate([docs, pairs[0]])),
+                    pa.array(np.concatenate([docs, pairs[1]]), mask=np.concatenate([large, np.zeros(pairs.shape[1], bool)])),
                 ],
                 ["key", "a", "b"],
             )
@@ -145,21 +170,89 @@ def _keys(size: int, percent: int, levels: np.ndarray) -> Callable[[Iterator[pa.
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each document to the first with the same key; rows come sorted by key, and links found before pass."""
-    last_key = last_head = None
-    for batch in batches:
-        key, a, b = (x.to_numpy() for x in batch.columns)
-        if not len(key):
-            continue
-        again = np.zeros(len(key), bool)
-        again[1:] = key[1:] == key[:-1]
-        again[0] = last_key is not None and key[0] == last_key
-        opened = np.maximum.accumulate(np.where(again, -1, np.arange(len(key))))
-        head = np.where(opened < 0, last_head if last_head is not None else 0, a[opened])
-        last_key, last_head = key[-1], head[-1]
-        pairs = np.concatenate([np.stack([head, a]), np.stack([a, b])], axis=1)
+    """Groups of documents with a common key, from rows sorted by key.
+
+    A small group gives a row for each member ``a``, with a number that equal
+    groups share. The members of a large one are linked to its first.
+    """
+    held = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)]  # a last group that may go on
+    going_on = None  # key and first member of a large one
+    for batch in chain(batches, [None]):
+        links = [np.empty((2, 0), np.int64)]
+        if batch is not None:
+            large = batch["b"].is_null().to_numpy(zero_copy_only=False)
+            key, a, b = (batch[c].fill_null(0).to_numpy() for c in ("key", "a", "b"))
+            direct = ~large & (a != b)
+            links.append(np.stack([a[direct], b[direct]]))
+            held = [np.concatenate([x, y[~direct]]) for x, y in zip(held, (key, a, large))]
+        key, a, large = held
+        if going_on is not None and len(key):
+            more = key == going_on[0]
+            links.append(np.stack([np.full(int(more.sum()), going_on[1]), a[more]]))
+            key, a, large = key[~more], a[~more], large[~more]
+            going_on = None if len(key) else going_on
+        starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.empty(0, np.int64)
+        sizes = np.diff(starts, append=len(key))
+        end = len(key)
+        if batch is not None and len(sizes) and sizes[-1] <= SMALL_GROUP:
+            end, starts, sizes = int(starts[-1]), starts[:-1], sizes[:-1]
+        elif len(sizes):
+            going_on = key[-1], a[starts[-1]]
+        held = [key[end:], a[end:], large[end:]]
+        members, numbers = np.empty(0, np.int64), np.empty(0, np.int64)
+        if end:
+            a = a[:end]
+            as_large = np.repeat((sizes > SMALL_GROUP) | np.logical_or.reduceat(large[:end], starts), sizes)
+            links.append(np.stack([a[np.repeat(starts, sizes)], a])[:, as_large])
+            several = np.repeat(sizes > 1, sizes) & ~as_large
+            members = a[several]
+            numbers = np.repeat(np.add.reduceat(mix(a.astype(np.uint64), 10), starts).view(np.int64), sizes)[several]
+        pairs = np.concatenate(links, axis=1)
         pairs = np.unique(pairs[:, pairs[0] != pairs[1]], axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+        none = [None] * pairs.shape[1]
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.concat_arrays([pa.array(numbers), pa.array(none, pa.int64())]),
+                pa.array(np.concatenate([members, pairs[0]])),
+                pa.concat_arrays([pa.nulls(len(members), pa.int64()), pa.array(pairs[1])]),
+            ],
+            ["number", "a", "b"],
+        )
+
+
+def possible_links(number: np.ndarray, ids: np.ndarray, n: np.ndarray, outlines: np.ndarray, percent: int) -> np.ndarray:
+    """Links that connect the members of each group that may be similar by their outlines; rows come sorted by group."""
+    stop = np.searchsorted(number, number, "right")
+    first, found = np.arange(len(ids)), []
+    for low in range(0, len(ids), 256):
+        i = np.arange(low, min(low + 256, len(ids)))
+        count = stop[i] - i - 1
+        i, j = np.repeat(i, count), spread(i + 1, count)
+        most = np.minimum(outlines[i], outlines[j]).sum(axis=1, dtype=np.int64)
+        may_be = _similar(np.minimum(most, np.minimum(n[i], n[j])), n[i], n[j], percent)
+        found.append(np.stack([i[may_be], j[may_be]]))
+        np.minimum.at(first, j[may_be], i[may_be])
+    i, j = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
+    needed = (first[j] == i) | (first[i] != first[j])  # two that are linked to the same one need no link
+    return np.stack([ids[i[needed]], ids[j[needed]]])
+
+
+def _sift(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches):
+        held = None
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                outlines = np.frombuffer(b"".join(batch["outline"].to_pylist()), "<u2").reshape(-1, OUTLINE)
+                rows = [*(batch[c].to_numpy() for c in ("number", "a", "n_shingles")), outlines]
+                held = rows if held is None else [np.concatenate(x) for x in zip(held, rows)]
+            if held is None or not len(held[0]):
+                continue
+            end = len(held[0]) if batch is None else int(np.searchsorted(held[0], held[0][-1]))
+            a, b = possible_links(*(x[:end] for x in held), percent)
+            held = [x[end:] for x in held]
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return run
 
 
 def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -293,14 +386,18 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     alone, with a null component. Rows that share a ``doc_id`` are one node.
     """
     docs = docs.select("doc_id", "text")
-    sets = _stored(docs.mapInArrow(_features(size), "doc_id long, n_shingles long, digest long, digest_2 long"), "shingle-sets")
+    sets = _stored(docs.mapInArrow(_features(size), "doc_id long, n_shingles long, digest long, digest_2 long, outline binary"), "shingle-sets")
     same = ["n_shingles", "digest", "digest_2"]
     first = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
     copies = sets.join(first, same).select("doc_id", "first").where("doc_id is not null")
 
     near = docs.mapInArrow(_keys(size, percent, shingle_levels(docs, size)), "key long, a long, b long")
-    near = near.repartition("key").sortWithinPartitions("key", "a").mapInArrow(_meet, "a long, b long")
-    near = components(near)
+    near = near.repartition("key").sortWithinPartitions("key", "a").mapInArrow(_meet, "number long, a long, b long")
+    near = _stored(near, "common-keys")
+    groups = near.where("number is not null").select("number", "a").distinct()
+    groups = groups.join(sets, F.col("a") == F.col("doc_id")).select("number", "a", "n_shingles", "outline")
+    groups = groups.repartition("number").sortWithinPartitions("number", "a").mapInArrow(_sift(percent), "a long, b long")
+    near = components(groups.unionByName(near.where("number is null").select("a", "b")))
     # One document stands for all of the same set; the tiles see different sets only.
     members = near.join(sets, near.node == sets.doc_id).join(first, same).where("doc_id = first")
     members = members.select("component", "doc_id", "n_shingles")

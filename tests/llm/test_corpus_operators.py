@@ -101,7 +101,7 @@ def test_groups_of_similar_documents(spark, docs, size, percent):
 
 def test_large_groups_are_cut_into_tiles(spark, monkeypatch):
     monkeypatch.setattr(neardup, "TILE_SHINGLES", 900)
-    rows = [(i, " ".join([*BASE.split()[:100], f"tail{i}"])) for i in range(60)]
+    rows = [(i, " ".join([*BASE.split()[:100], f"tail{i}"])) for i in range(150)]
     found = neardup.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
     assert {r.component_id for r in found} == {0}
 
