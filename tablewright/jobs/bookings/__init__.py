@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.quality import write_routed
@@ -152,3 +154,19 @@ def cancellation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bookings, mean rate and room nights per hotel and arrival month of current bookings."""
     return bk.monthly_rates(_bookings(spark, tables_dir))
+
+
+def nightly_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rooms occupied, arrivals and room revenue per hotel and night."""
+    return bk.nightly_occupancy(_bookings(spark, tables_dir))
+
+
+def version_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the feed into a stored history of all booking versions, each with the time it was valid.
+
+    ``root`` names the folder of a history to start or to continue.
+    """
+    schema = f"{BOOKINGS}, valid_to timestamp, is_current boolean"
+    root = root or new_location(spark, "bookings_history")
+    table = KeyedTable(spark, root, schema, ["booking_id", "updated_at"], [], bk.booking_bucket, bk.version_spans)
+    return table.merge(bk.version_spans(_bookings(spark, tables_dir, declared=True)), tag=time.time_ns())

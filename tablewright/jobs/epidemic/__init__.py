@@ -160,3 +160,15 @@ def continent_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reporting_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late each location's daily reports arrive."""
     return epi.reporting_lag(_deaths(spark, tables_dir))
+
+
+def dashboard_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the daily table behind the charts, and read it back."""
+    path = new_location(spark, "epi_dashboard")
+    epi.dashboard_daily(_deaths(spark, tables_dir), _vacc(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def vaccination_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where daily vaccinations do not add up to the rise of the reported total."""
+    return epi.vaccination_reconciliation(_vacc(spark, tables_dir))

@@ -69,3 +69,13 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sale price figures per city and year after filling, splitting and deduplicating."""
     return hs.price_by_city(_housing(spark, tables_dir))
+
+
+def resales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sale beside the previous sale of its parcel: days held and price change."""
+    return hs.resales(_housing(spark, tables_dir))
+
+
+def price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarterly price index from parcels sold more than once."""
+    return hs.price_index(_housing(spark, tables_dir))

@@ -203,3 +203,8 @@ def duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pay_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pay rows per job title and salary band of 5,000."""
     return st.pay_band_counts(_pay(spark, tables_dir))
+
+
+def payroll_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee ids on which the register and the pay table disagree."""
+    return st.payroll_reconciliation(_people(spark, tables_dir), _pay(spark, tables_dir))

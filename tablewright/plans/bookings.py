@@ -13,7 +13,7 @@ the party analyses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import count_if, count_text, count_text_readable, date_from_parts, percent
@@ -212,8 +212,6 @@ def channel_share(df: DataFrame) -> DataFrame:
     The whole is the sum of the per-channel counts (one row per channel), not a
     second scan of the table.
     """
-    from pyspark.sql import Window
-
     counts = df.groupBy("distribution_channel").agg(F.count(F.lit(1)).alias("total_bookings"))
     whole = F.sum("total_bookings").over(Window.partitionBy())
     return counts.withColumn("percentage_of_bookings", percent("total_bookings", whole)).orderBy(
@@ -317,3 +315,36 @@ def monthly_rates(df: DataFrame) -> DataFrame:
         )
         .orderBy("hotel", "year", "month")
     )
+
+
+def nightly_occupancy(df: DataFrame) -> DataFrame:
+    """Per hotel and night, over current uncancelled bookings: rooms occupied, arrivals and room revenue.
+
+    Bookings are added up by arrival and length of stay before they are spread
+    over their nights. Those without a real arrival date or a night are left out.
+    """
+    nights = F.col("stays_in_week_nights") + F.col("stays_in_weekend_nights")
+    stays = (
+        current_bookings(df.select(*RATE_COLUMNS))
+        .filter(F.col("is_canceled") == 0)
+        .groupBy(F.upper(F.rtrim("hotel")).alias("hotel"), arrival_date().alias("_arrival"), nights.alias("_nights"))
+        .agg(F.count(F.lit(1)).alias("_rooms"), F.sum("adr").alias("_adr"))
+        .filter(F.col("_arrival").isNotNull() & (F.col("_nights") > 0))
+    )
+    last = F.date_add("_arrival", F.col("_nights") - 1)
+    return (
+        stays.withColumn("night", F.explode(F.sequence("_arrival", last)))
+        .groupBy("hotel", "night")
+        .agg(
+            F.sum("_rooms").alias("occupied_rooms"),
+            F.sum(F.when(F.col("night") == F.col("_arrival"), F.col("_rooms")).otherwise(0)).alias("arrivals"),
+            F.sum("_adr").alias("room_revenue"),
+        )
+    )
+
+
+def version_spans(versions: DataFrame) -> DataFrame:
+    """One row per booking version with ``valid_to``, when the next one replaced it, and ``is_current``."""
+    versions = latest_per_key(versions.drop("valid_to", "is_current"), ["booking_id", "updated_at"], [])
+    following = F.lead("updated_at").over(Window.partitionBy("booking_id").orderBy("updated_at"))
+    return versions.withColumn("valid_to", following).withColumn("is_current", F.col("valid_to").isNull())

@@ -331,3 +331,58 @@ def reporting_lag(deaths: DataFrame) -> DataFrame:
         .withColumn("late_percentage", percent("late_rows", "report_rows"))
         .select("location", "report_rows", "late_rows", "late_percentage", "max_delay_days")
     )
+
+
+def dashboard_daily(deaths: DataFrame, vacc: DataFrame) -> DataFrame:
+    """Current daily rows of countries with seven-day means and vaccinations so far.
+
+    Vaccinations of days without a death report count too. Windows are per
+    location, which has one row a day.
+    """
+    kept = ["new_cases", "new_deaths", "population", "continent"]
+    reports = latest_per_key(countries(deaths).select(*FEED_KEY, "loaded_at", *kept), FEED_KEY, ["loaded_at", *kept])
+    doses = vacc.select(*FEED_KEY, "loaded_at", vaccination_value(lenient=True).alias("_v"))
+    doses = latest_per_key(doses, FEED_KEY, ["loaded_at", "_v"]).drop("loaded_at")
+    by_date = Window.partitionBy("location").orderBy(F.unix_date("date"))
+    week, so_far = by_date.rangeBetween(-6, 0), by_date.rangeBetween(Window.unboundedPreceding, 0)
+    return (
+        reports.join(doses, FEED_KEY, "full")
+        .withColumns(
+            {
+                "average_new_cases": F.avg("new_cases").over(week),
+                "average_new_deaths": F.avg("new_deaths").over(week),
+                "vaccinations_so_far": F.coalesce(F.sum("_v").over(so_far), F.lit(0).cast("bigint")),
+            }
+        )
+        .filter(F.col("loaded_at").isNotNull())
+        .select(
+            "continent", "location", "date", "population", "new_cases", "new_deaths",
+            "average_new_cases", "average_new_deaths", "vaccinations_so_far",
+            percent("vaccinations_so_far", "population").alias("vaccinations_percentage"),
+        )
+    )
+
+
+def vaccination_reconciliation(vacc: DataFrame) -> DataFrame:
+    """Where the rise of a location's reported total differs from the sum of its daily vaccinations."""
+    order = ["loaded_at", "total_vaccinations", "new_vaccinations"]
+    current = latest_per_key(vacc.select(*FEED_KEY, *order), FEED_KEY, order)
+    by_date = Window.partitionBy("location").orderBy("date")
+    v = signed_integer("new_vaccinations")
+    sums = current.withColumns({"_sum": F.coalesce(F.sum(v).over(by_date), F.lit(0)), "_read": F.count(v).over(by_date)})
+    totals = sums.filter(F.col("total_vaccinations").isNotNull())
+    before = {f"previous_{c}": F.lag(c).over(by_date) for c in ("date", "total_vaccinations", "_sum", "_read")}
+    return (
+        totals.withColumns(before)
+        .filter(F.col("previous_date").isNotNull())
+        .select(
+            "location",
+            "date",
+            "previous_date",
+            (F.col("total_vaccinations") - F.col("previous_total_vaccinations")).alias("reported_rise"),
+            (F.col("_sum") - F.col("previous__sum")).alias("daily_sum"),
+            (F.date_diff("date", "previous_date") - (F.col("_read") - F.col("previous__read"))).alias("unread_days"),
+        )
+        .withColumn("difference", F.col("reported_rise") - F.col("daily_sum"))
+        .filter(F.col("difference") != 0)
+    )

@@ -7,10 +7,11 @@ duplicate key, and it is dropped last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions import part_from_right, split_at_first
+from tablewright.functions import part_from_right, percent, split_at_first
 from tablewright.operators import drop_columns, fill_from_group, first_per_key, repeated_groups
 
 # Columns that identify one sale; rows equal in all of them were keyed in twice.
@@ -118,3 +119,56 @@ def price_by_city(df: DataFrame) -> DataFrame:
         )
         .orderBy("city", "year")
     )
+
+
+def resales(df: DataFrame) -> DataFrame:
+    """Each sale beside the sale before it of the same parcel, over filled and deduplicated sales."""
+    columns = dict.fromkeys(["unique_id", *SALE_KEY])
+    sales = df.select(*columns).transform(fill_address).transform(deduplicate)
+    in_order = Window.partitionBy("parcel_id").orderBy("sale_date", "unique_id")
+    before = {f"previous_{c}": F.lag(c).over(in_order) for c in ("unique_id", "sale_date", "sale_price")}
+    change = F.col("sale_price") - F.col("previous_sale_price")
+    return (
+        sales.withColumns(before)
+        .filter(F.col("previous_unique_id").isNotNull())
+        .select(
+            "parcel_id",
+            "unique_id",
+            "sale_date",
+            "sale_price",
+            *before,
+            F.date_diff("sale_date", "previous_sale_date").alias("days_held"),
+            percent(change, "previous_sale_price").alias("price_change_percentage"),
+        )
+    )
+
+
+def price_index(df: DataFrame) -> DataFrame:
+    """Price level per quarter, 100 in the first, that best explains the price changes of resold parcels.
+
+    Least squares over the logarithms of the changes. They are added up for each
+    pair of quarters by Spark; only these sums, whose number the calendar
+    bounds, are solved for here. A quarter that no resales link to the first has no index.
+    """
+    quarters = [F.trunc(c, "quarter").alias(n) for c, n in (("previous_sale_date", "start"), ("sale_date", "end"))]
+    pairs = resales(df).filter((F.col("sale_price") > 0) & (F.col("previous_sale_price") > 0))
+    growth = F.log(F.col("sale_price") / F.col("previous_sale_price"))
+    sums = pairs.groupBy(*quarters).agg(F.count(F.lit(1)).alias("n"), F.sum(growth).alias("growth")).collect()
+
+    names = sorted({q for r in sums for q in (r["start"], r["end"])})
+    at = {q: i for i, q in enumerate(names)}
+    counts, weights, changes = np.zeros(len(names), int), np.zeros((len(names), len(names))), np.zeros(len(names))
+    for r in sums:
+        a, b = at[r["start"]], at[r["end"]]
+        counts[list({a, b})] += r["n"]
+        if a != b:
+            weights[[a, b], [b, a]] -= r["n"]
+            weights[[a, b], [a, b]] += r["n"]
+            changes[[a, b]] += [-r["growth"], r["growth"]]
+    linked = np.arange(len(names)) == 0
+    for _ in names:
+        linked |= (weights[linked] != 0).any(axis=0)
+    level, free = np.zeros(len(names)), np.flatnonzero(linked)[1:]
+    level[free] = np.linalg.solve(weights[np.ix_(free, free)], changes[free])
+    rows = [(q, int(counts[i]), float(100 * np.exp(level[i])) if linked[i] else None) for q, i in at.items()]
+    return df.sparkSession.createDataFrame(rows, "quarter date, pairs bigint, price_index double").orderBy("quarter")

@@ -194,3 +194,20 @@ def pay_band_counts(pay: DataFrame, width: int = PAY_BAND_WIDTH) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("employee_count"))
         .orderBy("job_title", "band_start")
     )
+
+
+def payroll_reconciliation(people: DataFrame, pay: DataFrame) -> DataFrame:
+    """Ids that a join of both tables would lose or repeat, with a row for each reason; equal rows count once."""
+    register, paid = (
+        df.distinct().groupBy("employee_id").agg(F.count(F.lit(1)).alias(name))
+        for df, name in ((people, "register_rows"), (pay, "pay_rows"))
+    )
+    both = register.join(paid, "employee_id", "full").fillna(0, ["register_rows", "pay_rows"])
+    issues = {
+        "no_pay": F.col("pay_rows") == 0,
+        "not_in_register": F.col("register_rows") == 0,
+        "conflicting_register": F.col("register_rows") > 1,
+        "conflicting_pay": F.col("pay_rows") > 1,
+    }
+    found = F.array_compact(F.array(*[F.when(applies, F.lit(name)) for name, applies in issues.items()]))
+    return both.select("employee_id", F.explode(found).alias("issue"), "register_rows", "pay_rows")

@@ -94,3 +94,30 @@ def test_scans_read_only_what_they_need(spark, tables):
     series = epidemic.daily_series(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert "IsNotNull(continent)" in series
     assert "loaded_at" not in series.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_price_index_of_hand_worked_sales(spark):
+    from datetime import date
+
+    from tablewright.plans import housing
+
+    sales = [  # made-up parcels: prices double to the second quarter, then double again; the last parcel is on its own
+        (1, "a", date(2020, 1, 5), 100), (2, "a", date(2020, 4, 1), 200), (3, "a", date(2020, 9, 30), 400),
+        (4, "b", date(2020, 2, 1), 50), (5, "b", date(2020, 8, 1), 200), (6, "c", date(2021, 1, 1), 7), (7, "c", date(2021, 2, 1), 9),
+        (8, "d", date(2020, 1, 1), 0), (9, "d", date(2022, 1, 1), 5),
+    ]
+    df = spark.createDataFrame([(*s, "1 MAIN ST, TOWN", str(s[0])) for s in sales],
+                               "unique_id long, parcel_id string, sale_date date, sale_price long, property_address string, legal_reference string")
+    rows = [(r.quarter, r.pairs, r.price_index and round(r.price_index, 6)) for r in housing.price_index(df).collect()]
+    assert rows == [(date(2020, 1, 1), 2, 100.0), (date(2020, 4, 1), 2, 200.0), (date(2020, 7, 1), 2, 400.0), (date(2021, 1, 1), 1, None)]
+    assert housing.price_index(df.limit(0)).count() == 0
+
+
+def test_version_history_continues(spark, odd_tables, tmp_path):
+    feed = read_table(spark, odd_tables, "bookings")
+    for name, part in (("late", 1), ("early", 0)):
+        feed.where(F.pmod(F.hash("booking_id", "updated_at"), F.lit(2)) == part).write.parquet(f"{tmp_path}/{name}/bookings.parquet")
+    for name in ("late", "early", "late"):
+        found = jobs.version_history(spark, f"{tmp_path}/{name}", f"{tmp_path}/history")
+    whole = jobs.version_history(spark, odd_tables)
+    assert found.count() == whole.count() and found.exceptAll(whole).count() == 0
