@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.components import components
 from tablewright.llm.tallies import tally
 from tablewright.llm.words import blocks, mix, range_hashes, split_words, spread
+from tablewright.llm.workers import tidy
 from tablewright.sources.workspace import new_location
 
 TILE_SHINGLES = 2_000_000
@@ -114,6 +115,7 @@ def outline(sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _features(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    @tidy
     def run(batches):
         for batch in batches:
             for i, texts in blocks(batch["text"]):
@@ -136,6 +138,7 @@ def _keys(size: int, percent: int, levels: np.ndarray) -> Callable[[Iterator[pa.
     ``b``, and rows with another ``b`` link the others to it.
     """
 
+    @tidy
     def run(batches):
         for batch in batches:
             batch = batch.filter(batch["doc_id"].is_valid())
@@ -169,6 +172,7 @@ def _keys(size: int, percent: int, levels: np.ndarray) -> Callable[[Iterator[pa.
     return run
 
 
+@tidy
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Groups of documents with a common key, from rows sorted by key.
 
@@ -238,6 +242,7 @@ def possible_links(number: np.ndarray, ids: np.ndarray, n: np.ndarray, outlines:
 
 
 def _sift(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    @tidy
     def run(batches):
         held = None
         for batch in chain(batches, [None]):
@@ -305,6 +310,7 @@ def _link(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
         ids, known, sets = zip(*members) if len(members) > 1 else ((), (), ())
         return link_tile(np.array(ids), list(sets), percent, np.array(known)) if ids else []
 
+    @tidy
     def run(batches):
         tile, members = None, []
         for batch in batches:

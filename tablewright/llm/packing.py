@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.tokens import piece_encoder
+from tablewright.llm.workers import tidy
 from tablewright.sources.workspace import new_location
 
 Pattern = tuple[tuple[int, ...], int]
@@ -97,6 +98,7 @@ def _plan(counts: dict[int, int], size: int, most: int) -> list[Pattern]:
 def token_pieces(docs: DataFrame, tokenizer: str, end: int, size: int) -> DataFrame:
     """Each document's ids, with ``end`` after them, as one piece, or cut into full ones after a shorter first."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(tokenizer)
         for batch in batches:
@@ -153,6 +155,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int = 0, size: int = 20
     begins = np.cumsum(times) - times
     of_length = np.searchsorted(length, np.arange(size + 2))
 
+    @tidy
     def place_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = begins[of_length[batch["length"].to_numpy()]] + batch["rank"].to_numpy() if batch.num_rows else np.empty(0, int)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.words import blocks, mix, split_words
+from tablewright.llm.workers import tidy
 from tablewright.sources.workspace import new_location
 
 BUCKETS, SLICES = 1 << 18, 64
@@ -37,6 +38,7 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found.astype(np.int64), np.concatenate([text, text[1:][pair]])
 
 
+@tidy
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bucket counts of all documents and of the good ones, in slices, once per task."""
     counts = np.zeros((2, BUCKETS), np.int64)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.workers import tidy
 from tablewright.sources.commits import commit, committed_folders
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
@@ -101,6 +102,7 @@ def update_ledger(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
     todo = versions.groupBy("blob").agg(F.min("doc_id").alias("doc_id")).join(seen, "blob", "left")
     todo = todo.select(F.col("doc_id").alias("at"), F.col("blob").alias("todo"), missing.alias("rules")).where(F.size("rules") > 0)
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted, spans = batch["rules"].to_pylist(), []

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.words import blocks, range_hashes, split_words, spread
+from tablewright.llm.workers import tidy
 
 RUN = "key long, whole long, doc_id long, start int, count int, state int"
 FOUND = "doc_id long, start int, count int, removed boolean"
@@ -96,6 +97,7 @@ def flat_runs(runs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 
 
 def _candidates(size: int, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.compute.and_(batch["doc_id"].is_valid(), batch[batch.num_columns - 1].is_valid()))
@@ -126,6 +128,7 @@ def _settle(key, whole, doc, start, count) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, ["key", "whole", "doc_id", "start", "count", "state"])
 
 
+@tidy
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From runs sorted by key, whole sequence and place, those to remove and those whose key occurs again."""
     held = None  # the last row, while the next one can still show that its key occurs again

@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tablewright.llm.workers import tidy
+
 SLICES = 64
 KIND = "slice long, counts binary"
 
@@ -26,6 +28,7 @@ def tally(rows: DataFrame, buckets: int, buckets_of: Callable[[pa.RecordBatch],
     ``buckets`` is a multiple of 64, and small enough for one worker's memory.
     """
 
+    @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
         for batch in batches:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.tokens import piece_encoder
+from tablewright.llm.workers import tidy
 from tablewright.sources.workspace import new_location
 
 MAGIC = b"WAVELET1"
@@ -136,6 +137,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end: int, fol
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
+    @tidy
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, found = piece_encoder(tokenizer, fold_case), []
         for batch in batches:
@@ -151,6 +153,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end: int, fol
     ordered.mapInArrow(shard, "value binary").select(F.col("value").cast("string")).write.text(path)
 
 
+@tidy
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for raw in batch["content"]:

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = (1 << 19) - 1
 
 _BASE = 0x9E3779B97F4A7C13
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
