@@ -2,9 +2,12 @@
 
 Two generative models describe a text as words and word pairs drawn from
 hashed buckets: one fitted on documents labelled good, one on all documents. The
-importance weight of a document is the ratio of its probabilities under the two.
-A sample without replacement takes the highest weights after adding Gumbel
-noise to their logarithms.
+importance weight of a document is the ratio of its probabilities under the two,
+as the geometric mean over its words and pairs: every word that the good ones
+lack lowers the ratio a little, so that the plain product would drop long
+documents whatever they say. The mean takes in some even ratios besides, so that
+one odd word does not drop a short document. A sample without replacement takes
+the highest weights after adding Gumbel noise to their logarithms.
 
 Labelled documents that the models have not seen show how many documents are
 worth keeping: as many as lie above the weight that best tells good from bad.
@@ -26,6 +29,8 @@ from tablewright.sources.workspace import new_location
 BUCKETS, SLICES = 1 << 18, 64
 #: Logs of ratios are whole numbers of this size, so that sums do not depend on their order.
 UNIT = 1 << 20
+#: So many words and pairs of equal probability under both models count as part of every text.
+EVEN_WORDS = 200
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,15 +85,19 @@ def fit_ratios(docs: DataFrame, good: DataFrame, prior: float = 2.0) -> np.ndarr
 
 
 def log_weight(text: Column | str, ratios: np.ndarray) -> Column:
-    """Log of a text's importance weight; 0 for a null text or one without words."""
+    """``mean``, the log of a text's importance weight, and ``n``, how many words and pairs it is the mean of.
 
-    @F.arrow_udf("double")
+    ``n`` includes EVEN_WORDS. A null text or one without words has mean 0.
+    """
+
+    @F.arrow_udf("mean double, n long")
     def weigh(texts: pa.Array) -> pa.Array:
-        out = np.zeros(len(texts), np.int64)
+        total, n = np.zeros(len(texts), np.int64), np.full(len(texts), EVEN_WORDS)
         for start, block in blocks(texts):
             found, row = features(block)
-            np.add.at(out, start + row, ratios[found])
-        return pa.array(out / UNIT)
+            np.add.at(total, start + row, ratios[found])
+            n[start : start + len(block)] += np.bincount(row, minlength=len(block))
+        return pa.StructArray.from_arrays([pa.array(total / UNIT / n), pa.array(n)], ["mean", "n"])
 
     return weigh(text)
 
@@ -136,8 +145,8 @@ def sample_like_target(docs: DataFrame, labels: DataFrame, labelled: int = 20_00
 
     A document is good if ``labels`` gives it quality 1 and not toxic 1. At most
     ``labelled`` good ones fit the target model, and as many other labelled ones
-    set the sample's size. ``noise`` scales the Gumbel noise: 1 samples in
-    proportion to the weights, 0 takes the highest.
+    set the sample's size. ``noise`` scales the Gumbel noise, which is spread over
+    a text's words and pairs like its weight; 0 takes the highest weights.
 
     Without both good and other labels everything is kept. Documents with equal
     weight and id are taken together. A column ``log_weight`` is replaced.
@@ -151,8 +160,9 @@ def sample_like_target(docs: DataFrame, labels: DataFrame, labelled: int = 20_00
     ratios = fit_ratios(docs, fit)
 
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    key = F.col("log_weight") - noise * F.log(-F.log(uniform))
-    weighed = docs.withColumn("log_weight", log_weight("text", ratios)).withColumn("__key", key)
+    key = F.col("__weight.mean") - noise * F.log(-F.log(uniform)) / F.col("__weight.n")
+    weighed = docs.withColumn("__weight", log_weight("text", ratios))
+    weighed = weighed.withColumns({"log_weight": F.col("__weight.mean"), "__key": key}).drop("__weight")
     place = new_location(spark, "weights")
     weighed.select("doc_id", "log_weight", "__key").write.parquet(place)
     weights = spark.read.parquet(place)

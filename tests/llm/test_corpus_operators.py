@@ -277,6 +277,20 @@ def test_sampling_keeps_good_documents_and_drops_others(spark):
     assert quality.sample_like_target(docs, labels.limit(0)).count() == 800
 
 
+def test_sampling_judges_long_documents_by_what_they_say(spark):
+    """Good texts of all lengths with some words of their own, and bad ones; all made up for the test."""
+    def text(i, bad):
+        n = 3000 if i % 10 == 0 else 100
+        return " ".join(f"own{i}x{j}" if j % 5 == 0 else f"{'bad' if bad else 'good'}{w}" for j, w in enumerate(RNG.integers(0, 300, n)))
+
+    docs = spark.createDataFrame([(i, text(i, i % 4 == 3)) for i in range(800)], "doc_id long, text string").repartition(4)
+    labels = docs.where("doc_id % 3 = 0").selectExpr("doc_id", "int(doc_id % 4 < 3) AS quality", "0 AS toxic")
+    kept = {r.doc_id for r in quality.sample_like_target(docs, labels).collect()}
+    long_good = {i for i in range(0, 800, 10) if i % 4 < 3}
+    assert len(kept & long_good) >= 0.95 * len(long_good)
+    assert len([i for i in kept if i % 4 == 3]) <= 4
+
+
 def test_kth_largest(spark):
     values = [float(x) for x in RNG.standard_normal(500)] + [9.0] * 5
     table = spark.createDataFrame([(v,) for v in values], "v double")
