@@ -425,6 +425,32 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 
 
 def keep_one_per_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents that are alone or have the smallest id of their group, with all their columns."""
+    """The documents that are alone or have the smallest id of their group, with all their columns.
+
+    Of rows with equal ``doc_id`` and text one stays, and so does one of equal
+    texts without ``doc_id``, unless a document with an id has that text. Rows
+    that share a ``doc_id`` but not the text stay or go together.
+    """
     others = similar_groups(docs, size, percent).where("component_id != doc_id").select("doc_id")
-    return docs.join(_stored(others, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    kept = _one_of_equal_rows(docs).join(_stored(others, "near-duplicates"), "doc_id", "left_anti")
+    return kept.select(*docs.columns)
+
+
+def _one_of_equal_rows(docs: DataFrame) -> DataFrame:
+    """One row for each ``doc_id`` and text; none without an id whose text stands under an id too."""
+    rows = docs.withColumn("__digest", F.sha2("text", 256))
+    texts = rows.groupBy(F.col("doc_id").alias("__id"), F.col("__digest").alias("__text")).agg(F.count("*").alias("n"))
+    texts = _stored(texts, "texts-by-id")
+    named = texts.where("__id is not null").select("__text")
+    spare = _stored(texts.where("__id is null").join(named, "__text", "left_semi").select("__id", "__text"), "copies-without-id")
+    repeated = texts.where("n > 1").select("__id", "__text")
+
+    def within(found: DataFrame) -> Column:
+        return rows["doc_id"].eqNullSafe(found["__id"]) & rows["__digest"].eqNullSafe(found["__text"])
+
+    if not spare.isEmpty():
+        rows = rows.join(spare, within(spare), "left_anti")
+    if not repeated.isEmpty():
+        again = rows.join(repeated, within(repeated), "left_semi").dropDuplicates(["doc_id", "__digest"])
+        rows = rows.join(repeated, within(repeated), "left_anti").unionByName(again)
+    return rows.drop("__digest")

@@ -99,6 +99,18 @@ def test_groups_of_similar_documents(spark, docs, size, percent):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_one_of_repeated_rows_is_kept(spark):
+    one, two, three, four = (prose(50) for _ in range(4))
+    rows = [(1, one), (1, one), (2, one), (3, two), (3, three), (None, four), (None, four), (None, one), (4, None), (4, None), (None, None)]
+    docs = spark.createDataFrame([(*row, i) for i, row in enumerate(rows)], "doc_id long, text string, n int").repartition(3)
+    kept = neardup.keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    found = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+    assert found == sorted([(1, one), (3, two), (3, three), (None, four), (4, None), (None, None)], key=str)
+    distinct = docs.where("n in (2, 3, 4)")
+    assert sorted(r.n for r in neardup.keep_one_per_group(distinct).collect()) == [2, 3, 4]
+
+
 def test_large_groups_are_cut_into_tiles(spark, monkeypatch):
     monkeypatch.setattr(neardup, "TILE_SHINGLES", 900)
     rows = [(i, " ".join([*BASE.split()[:100], f"tail{i}"])) for i in range(150)]
