@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import bytepairs, nearest, neardup, packing, quality, secretscan, substrings, warc, wavelet
+from tablewright.llm import bytepairs, closevectors, clustering, filteraudit, nearest, neardup, packing, quality, secretscan, substrings, warc, wavelet
 from tablewright.sources.tables import read_table
 from tablewright.sources.workspace import new_location
 
@@ -91,3 +91,19 @@ def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents sampled for being like those labelled good, with the log of their importance weight."""
     docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
     return quality.sample_like_target(docs.select("doc_id", "text"), labels).select("doc_id", "log_weight")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector among 16, how far it is from the centroid, and how tight the clusters are."""
+    return clustering.cluster_vectors(read_table(spark, tables_dir, "embeddings"), k=16, rounds=3)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes per language, at every step of every order of them."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return filteraudit.audit_filters(docs, labels)
+
+
+def close_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every vector, how many of its label are nearly the same, and which of each such group is kept."""
+    return closevectors.link_close_vectors(read_table(spark, tables_dir, "embeddings"), least=0.98)
