@@ -33,6 +33,8 @@ TABLES, TURNS, SIGNS = 2, 3, 64
 #: Signs that may differ between candidates; of vectors with a cosine of 0.98, four do on average.
 DIFFERENT_SIGNS = 14
 BLOCK = 2_048
+#: Up to so many vectors in a bucket, all buckets of a batch are looked through at once before any is taken up.
+SMALL = 8
 LINKS = "a long, b long, n long"
 _NONE = np.iinfo(np.int64).max
 
@@ -104,8 +106,17 @@ def _tiles(rows: DataFrame, block: int) -> DataFrame:
     return dealt.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
 
 
+def _any_alike(sketches: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether any two sketches of each tile are alike; large tiles are not looked at and count as if so."""
+    tile = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    found = np.zeros(len(tile), bool)
+    for step in range(1, SMALL):
+        found[step:] |= (tile[step:] == tile[:-step]) & (np.bitwise_count(sketches[step:] ^ sketches[:-step]) <= DIFFERENT_SIGNS)
+    return np.logical_or.reduceat(found, starts[:-1]) | (np.diff(starts) > SMALL)
+
+
 def _each_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each tile that has several, from sorted rows."""
+    """The rows of each tile that may have links, from sorted rows."""
     held: list[pa.RecordBatch] = []
     for batch in chain(batches, [None]):
         parts = held if batch is None else [*held, batch]
@@ -116,7 +127,10 @@ def _each_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         starts = np.concatenate([[0], np.flatnonzero(new) + 1, [len(rows)]])
         if batch is not None:  # the last tile may go on
             held, starts = rows.slice(int(starts[-2])).to_batches(), starts[:-1]
-        for at in np.flatnonzero(np.diff(starts) > 1):
+        worth = np.diff(starts) > 1
+        if worth.any() and "sketch" in rows.column_names:
+            worth &= _any_alike(rows["sketch"].to_numpy().view(np.uint64)[: starts[-1]], starts)
+        for at in np.flatnonzero(worth):
             yield rows.slice(int(starts[at]), int(starts[at + 1] - starts[at]))
 
 
