@@ -1,10 +1,11 @@
-"""Byte-level BPE ids of whole texts, very long ones encoded in parallel chunks.
+"""Byte-level BPE ids of whole texts, encoded in chunks.
 
-A long text is cut into chunks that overlap a little, and every chunk is split
-into pre-tokens on its own. A chunk may begin inside a pre-token, so its first
-boundaries can be wrong; from the first boundary that it shares with the chunk
-before, both agree. There the ids of the chunks are put together. If two chunks
-share no boundary, the whole text is encoded in one go.
+A text is cut into chunks, and pre-tokens are read on both sides of each cut:
+from the cut on, and in the chunk before it, past the cut. A chunk may begin
+inside a pre-token, so its first boundaries can be wrong; from the first one
+that both have, they agree. There the chunks are put together, and the pieces
+between such places are encoded one by one. The pieces of a very long text are
+encoded by several tasks.
 
 Decoding puts the bytes of the ids together and needs no text boundaries.
 """
@@ -12,7 +13,6 @@ Decoding puts the bytes of the ids together and needs no text boundaries.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 #: Splits a text into contractions, letters, digits, marks and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK, OVERLAP = 32_768, 512
+CHUNK, OVERLAP = 4_096, 128
+#: Characters from which on a text's pieces are dealt to several tasks.
+SPREAD = 1 << 20
 
 
 @lru_cache(maxsize=2)
@@ -35,89 +37,69 @@ def encoding(ranks: str, pattern: str = PATTERN):
     return tiktoken.Encoding(ranks, pat_str=pattern, mergeable_ranks=table, special_tokens={})
 
 
-def encode_chunk(text: str, start: int, last: bool, enc, chunk: int, overlap: int) -> tuple[list[int], list[int], np.ndarray]:
-    """Boundaries near both ends of a chunk as places in the text, how many ids lie before each, and the ids.
+def meeting_place(text: str, at: int, pattern: str, overlap: int) -> int | None:
+    """The first boundary after ``at`` on which pre-tokens read from ``at`` on agree with those of the chunk before.
 
-    A boundary after white space is not used, as white space is split by what follows it.
+    The chunk before is read from a place that is a boundary in any case: where
+    white space follows something else. A boundary after white space is not
+    used, as white space is split by what follows it. Without a common boundary
+    within ``overlap`` characters the text is not cut here.
     """
     import regex
 
-    cuts, end = [], 0
-    for match in regex.finditer(enc._pat_str, text):
-        if end and not text[end - 1].isspace() and (end <= overlap or end >= chunk):
-            cuts.append(end)
-        end = match.end()
-    cuts = [0, *cuts, len(text)]
-    parts = [enc.encode_ordinary(text[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
-    before = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
-    if not last:  # the chunk's end is no boundary of the text
-        cuts, before = cuts[:-1], before[:-1]
-    return [start + c for c in cuts], before.tolist(), np.array([i for p in parts for i in p], "<u4")
-
-
-def join_chunks(chunks: list[tuple[list[int], list[int], np.ndarray]], enc, chunk: int) -> np.ndarray:
-    """Ids of the whole text from those of its chunks in order."""
-    out, (cuts, before, ids), begin = [], chunks[0], 0
-    for following in chunks[1:]:
-        start = following[0][0]
-        # The first place of a chunk is where it was cut, which is a boundary only if the chunk before has it too.
-        shared = sorted({c for c in cuts if c >= start} & set(following[0]))
-        if not shared:
-            texts = [enc.decode_bytes(c[2].tolist()).decode() for c in chunks]
-            whole = "".join(t[:chunk] for t in texts[:-1]) + texts[-1]
-            return np.array(enc.encode_ordinary(whole), "<u4")
-        out.append(ids[begin : before[cuts.index(shared[0])]])
-        cuts, before, ids = following
-        begin = before[cuts.index(shared[0])]
-    return np.concatenate([*out, ids[begin:]])
-
-
-def encode_documents(docs: DataFrame, ranks: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
+    sure = [m.end() for m in regex.finditer(r"\S(?=\s)", text, pos=max(at - overlap, 0), endpos=at + 1)]
+    if not sure:
+        return None
+    end = min(at + overlap, len(text))
+
+    def boundaries(start: int) -> set[int]:
+        return {m.end() for m in regex.finditer(pattern, text, pos=start, endpos=end) if at < m.end() < end and not text[m.end() - 1].isspace()}
+
+    return min(boundaries(sure[0]) & boundaries(at), default=None)
+
+
+def cut_places(text: str, pattern: str, chunk: int, overlap: int) -> list[int]:
+    """Where the text can be cut about every ``chunk`` characters so that its pieces have the ids of the whole."""
+    found = (meeting_place(text, at, pattern, overlap) for at in range(chunk, len(text), chunk))
+    return [0, *(place for place in found if place is not None), len(text)]
+
+
+def encode_text(text: str, enc, chunk: int, overlap: int) -> bytes:
+    """Ids of a text, from its pieces in order."""
+    places = cut_places(text, enc._pat_str, chunk, overlap)
+    return b"".join(np.array(enc.encode_ordinary(text[a:b]), "<u4").tobytes() for a, b in zip(places[:-1], places[1:]))
+
+
+def encode_documents(docs: DataFrame, ranks: str, chunk: int = CHUNK, overlap: int = OVERLAP, spread: int = SPREAD) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids as little-endian unsigned 32-bit integers, of every document.
 
-    A null or empty text has no ids. Every row gives a row, also where
-    ``doc_id`` is null or repeated.
+    Texts of more than ``spread`` characters are cut into parts of about that
+    length first, which several tasks encode. A null or empty text has no ids.
+    Every row gives a row, also where ``doc_id`` is null or repeated.
     """
 
     @F.arrow_udf("binary")
-    def short(texts: pa.Array) -> pa.Array:
-        enc = encoding(ranks)
-        return pa.array([np.array(enc.encode_ordinary(t.as_py()), "<u4").tobytes() for t in texts], pa.binary())
-
-    def long_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(texts: pa.Array) -> pa.Array:
         enc = encoding(ranks)
-        for batch in batches:
-            rows = zip(batch["text"].to_pylist(), batch["at"].to_pylist(), batch["n_chars"].to_pylist())
-            found = [encode_chunk(t, at, at + len(t) >= n, enc, chunk, overlap) for t, at, n in rows]
-            columns = [pa.array([f[0] for f in found], pa.list_(pa.int64())), pa.array([f[1] for f in found], pa.list_(pa.int64()))]
-            ids = pa.array([f[2].tobytes() for f in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["digest"], batch["at"], *columns, ids], ["doc_id", "digest", "at", "cuts", "before", "ids"])
+        return pa.array([encode_text(t.as_py(), enc, chunk, overlap) for t in texts], pa.binary())
 
-    @F.arrow_udf("binary")
-    def joined(documents: pa.Array) -> pa.Array:
-        enc, out = encoding(ranks), []
-        for chunks in documents.to_pylist():
-            chunks = {c["at"]: (c["cuts"], c["before"], np.frombuffer(c["ids"], "<u4")) for c in chunks}
-            out.append(join_chunks([chunks[at] for at in sorted(chunks)], enc, chunk).tobytes())
-        return pa.array(out, pa.binary())
+    @F.arrow_udf("array<int>")
+    def parts_of(texts: pa.Array) -> pa.Array:
+        return pa.array([cut_places(t.as_py(), encoding(ranks)._pat_str, spread, overlap) for t in texts], pa.list_(pa.int32()))
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    direct = texts.where(F.length("text") <= chunk + overlap).select("doc_id", short("text").alias("ids"))
-    cut = texts.where(F.length("text") > chunk + overlap).withColumns(
-        {
-            "n_chars": F.length("text").cast("long"),
-            "digest": F.sha2("text", 256),
-            "at": F.explode(F.sequence(F.lit(0), F.length("text") - overlap - 1, F.lit(chunk))),
-        }
-    )
-    cut = cut.withColumns({"text": F.substring("text", F.col("at") + 1, F.lit(chunk + overlap)), "at": F.col("at").cast("long")})
-    kind = "doc_id long, digest string, at long, cuts array<long>, before array<long>, ids binary"
-    parts = cut.repartition("doc_id", "digest", "at").mapInArrow(long_chunks, kind)
+    short = texts.where(F.length("text") <= spread).select("doc_id", encoded("text").alias("ids"))
+    long = texts.where(F.length("text") > spread).withColumns({"digest": F.sha2("text", 256), "places": parts_of("text")})
+    parts = long.select("doc_id", "digest", "text", "places", F.explode(F.sequence(F.lit(0), F.size("places") - 2)).alias("part"))
+    start, end = (F.get("places", F.col("part") + i) for i in (0, 1))
+    parts = parts.withColumn("text", F.substring("text", start + 1, end - start)).repartition("doc_id", "digest", "part")
+    parts = parts.select("doc_id", "digest", "part", encoded("text").alias("ids"))
     whole = parts.groupBy("doc_id", "digest").agg(
-        F.collect_list(F.struct("at", "cuts", "before", "ids")).alias("chunks"), F.count(F.when(F.col("at") == 0, 1)).alias("copies")
+        F.array_sort(F.collect_set(F.struct("part", "ids"))).alias("parts"), F.count_if(F.col("part") == 0).alias("copies")
     )
-    whole = whole.select("doc_id", joined("chunks").alias("ids"), "copies")
-    return direct.unionByName(whole.select("doc_id", "ids", F.explode(F.sequence(F.lit(1), "copies"))).drop("col"))
+    joined = F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part.ids))
+    whole = whole.select("doc_id", joined.alias("ids"), F.explode(F.sequence(F.lit(1), "copies")))
+    return short.unionByName(whole.drop("col"))
 
 
 def decoded(ids: Column | str, ranks: str) -> Column:
