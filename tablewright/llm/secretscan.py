@@ -23,7 +23,7 @@ from tablewright.llm.workers import tidy
 from tablewright.sources.commits import commit, committed_folders
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
-LEDGER = f"blob binary, rules array<string>, spans {SPANS}"
+LEDGER = "blob binary, rules array<string>, findings array<struct<start:int,rule:string,end:int>>"
 
 
 @dataclass(frozen=True)
@@ -102,17 +102,17 @@ def update_ledger(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
     todo = versions.groupBy("blob").agg(F.min("doc_id").alias("doc_id")).join(seen, "blob", "left")
     todo = todo.select(F.col("doc_id").alias("at"), F.col("blob").alias("todo"), missing.alias("rules")).where(F.size("rules") > 0)
 
+    by_name = {r.name: r for r in rules}
+
     @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("rule", pa.string()), ("end", pa.int32())]))
         for batch in batches:
-            wanted, spans = batch["rules"].to_pylist(), []
-            for text, now in zip(batch["text"], wanted):
-                found = scan(text.as_py() or "", rules) if len(now) == len(names) else [
-                    f for f in scan(text.as_py() or "", rules) if names[f[1]] in now
-                ]
-                spans.append([dict(zip(("start", "kind", "end"), f)) for f in found])
-            kind = pa.list_(pa.struct([(n, pa.int32()) for n in ("start", "kind", "end")]))
-            yield pa.RecordBatch.from_arrays([batch["blob"], batch["rules"], pa.array(spans, kind)], ["blob", "rules", "spans"])
+            findings = []
+            for text, wanted in zip(batch["text"], batch["rules"].to_pylist()):
+                found = scan(text.as_py() or "", tuple(by_name[name] for name in wanted))
+                findings.append([{"start": a, "rule": wanted[n], "end": b} for a, n, b in found])
+            yield pa.RecordBatch.from_arrays([batch["blob"], batch["rules"], pa.array(findings, kind)], ["blob", "rules", "findings"])
 
     # The text travels once, to its content's entry; rows without an id are found by content alone.
     same = F.col("doc_id").eqNullSafe(F.col("at")) & (F.col("blob") == F.col("todo"))
@@ -123,14 +123,17 @@ def update_ledger(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
 
 
 def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with ``spans``, a list of (start, kind, end) in order; ``kind`` is a rule's number.
+    """``docs`` with ``spans``, a list of (start, kind, end) in order; ``kind`` is a rule's number in ``rules``.
 
-    ``ledger`` is a folder that later calls may name again. A null text has no
-    findings. A column named ``spans`` or ``blob`` is replaced.
+    ``ledger`` is a folder that later calls may name again, with other rules or
+    other versions of them too: only findings of the ``rules`` given are
+    returned. A null text has no findings. A column named ``spans`` or ``blob``
+    is replaced.
     """
     update_ledger(docs, ledger, rules)
-    hits = _read_ledger(docs.sparkSession, ledger).where(F.size("spans") > 0)
-    hits = hits.groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
+    kind = F.array_position(F.array(*[F.lit(r.name) for r in rules]), F.col("one.rule")).cast("int") - 1
+    hits = _read_ledger(docs.sparkSession, ledger).select("blob", F.explode("findings").alias("one")).withColumn("kind", kind)
+    hits = hits.where("kind >= 0").groupBy("blob").agg(F.array_sort(F.collect_set(F.struct("one.start", "kind", "one.end"))).alias("spans"))
     kept = docs.drop("spans", "blob")
     return _addressed(kept).join(hits, "blob", "left").select(
         *[F.col(f"`{c}`") for c in kept.columns], F.coalesce("spans", F.array().cast(SPANS)).alias("spans")

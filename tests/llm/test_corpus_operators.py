@@ -5,6 +5,7 @@ columns whose names the operators use themselves. Passwords, keys and chat-like
 texts in them are made up.
 """
 
+import hashlib
 import os
 import re
 import zlib
@@ -15,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.llm import bytepairs, fingerprints, neardup, nearest, packing, quality, secretscan, substrings, warc, wavelet
+from tablewright.llm import bytepairs, fingerprints, neardup, nearest, packing, quality, queries, secretscan, substrings, warc, wavelet
 from tablewright.llm.components import components
 from tablewright.llm.tokens import PieceEncoder
 from tablewright.llm.words import split_words
@@ -159,12 +160,24 @@ def test_token_shards_are_read_back(spark, docs, no_docs, tmp_path, monkeypatch)
     assert wavelet.read_token_index(spark, str(tmp_path / "none")).count() == 0
 
 
-@pytest.mark.parametrize("chunk, overlap", [(32_768, 512), (700, 60)])
-def test_chunks_give_the_ids_of_the_whole_text(docs, chunk, overlap):
+def test_chunks_meet_at_boundaries_of_the_whole_text():
+    import regex
+
+    texts = [*filter(None, TEXTS), "!!'store 'tis we're'll " * 40, "a\n \n b  c\t\td" * 60, "'s" * 300]
+    for text in texts:
+        ends = {m.end() for m in regex.finditer(bytepairs.PATTERN, text)} | {0}
+        for chunk in (7, 50, 211):
+            places = bytepairs.cut_places(text, bytepairs.PATTERN, chunk, 40)
+            assert set(places) <= ends and places == sorted(set(places))
+    assert len(bytepairs.cut_places(BASE, bytepairs.PATTERN, 50, 40)) > len(BASE) / 60
+
+
+@pytest.mark.parametrize("chunk, overlap, spread", [(4_096, 128, 1 << 20), (700, 60, 3_000)])
+def test_chunks_give_the_ids_of_the_whole_text(docs, chunk, overlap, spread):
     ranks = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
     enc = bytepairs.encoding(ranks)
     docs = docs.unionByName(docs.where("doc_id > 30"))  # repeated rows
-    found = bytepairs.encode_documents(docs, ranks, chunk, overlap)
+    found = bytepairs.encode_documents(docs, ranks, chunk, overlap, spread)
     rows = found.select("doc_id", "ids", bytepairs.decoded("ids", ranks).alias("bytes")).collect()
     texts = texts_of(docs)
     assert len(rows) == docs.count()
@@ -173,8 +186,20 @@ def test_chunks_give_the_ids_of_the_whole_text(docs, chunk, overlap):
         assert bytes(row.bytes).decode() == texts[row.doc_id]
 
 
-def test_the_plan_uses_every_piece_once_and_fills_gaps():
-    counts = {i: int(n) for i, n in enumerate(RNG.integers(0, 50, 101)) if i}
+def least_sequences(counts, size):
+    """No plan needs fewer: pieces over half a sequence lie apart, and what the others exceed their gaps by needs more."""
+    def bound(k):
+        alone = sum(n for i, n in counts.items() if i > size - k)
+        halves = {i: n for i, n in counts.items() if size / 2 < i <= size - k}
+        rest = sum(i * n for i, n in counts.items() if k <= i <= size / 2) - sum((size - i) * n for i, n in halves.items())
+        return alone + sum(halves.values()) + max(0, -(-rest // size))
+
+    return max(map(bound, range(size // 2 + 1)))
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_the_plan_uses_every_piece_once_and_fills_gaps(seed):
+    counts = {i: int(n) for i, n in enumerate(np.random.default_rng(seed).integers(0, 50, 101)) if i}
     plan = packing.plan_packing(counts, 100)
     used = defaultdict(int)
     for lengths, times in plan:
@@ -182,9 +207,7 @@ def test_the_plan_uses_every_piece_once_and_fills_gaps():
         for length in lengths:
             used[length] += times
     assert dict(used) == {k: n for k, n in counts.items() if n}
-    # No plan needs fewer sequences than the tokens fill, or than there are pieces over half a sequence.
-    least = max(-(-sum(k * n for k, n in counts.items()) // 100), sum(n for k, n in counts.items() if k > 50))
-    assert sum(times for _, times in plan) <= 1.02 * least
+    assert sum(times for _, times in plan) <= 1.02 * least_sequences(counts, 100)
 
 
 def test_packed_sequences_have_no_gaps(docs, no_docs):
@@ -217,12 +240,41 @@ def test_secrets_are_found_once_per_content(spark, tmp_path):
     secretscan.find_secrets(more, ledger).count()
     assert scanned() == 8
     changed = (*secretscan.RULES[:-1], secretscan.Rule("web_token", 2, "new"))
-    again = {r.doc_id: r.spans for r in secretscan.find_secrets(more, ledger, changed).collect()}
-    assert scanned() == 16 and len(again[9]) == 1 and len(again[0]) == 2
+    again = {r.doc_id: [tuple(s) for s in r.spans] for r in secretscan.find_secrets(more, ledger, changed).collect()}
+    assert scanned() == 16 and again[9] == [(0, 4, 3)] and again[0] == found[0]
+    rules_run = [r.rules for r in secretscan._read_ledger(spark, ledger).where("size(rules) < 5").collect()]
+    assert rules_run == [["web_token@2"]] * 8
+    first = {r.doc_id: r.spans for r in secretscan.find_secrets(more, ledger).collect()}
+    assert first[9] == [] and scanned() == 16  # what another version found is not returned
+    access = {r.doc_id: [tuple(s) for s in r.spans] for r in secretscan.find_secrets(more, ledger, secretscan.RULES[1:2]).collect()}
+    assert access[0] == [(29, 0, 49)] and access[2] == []
     masked = {r.doc_id: r.text for r in secretscan.mask_secrets(secretscan.find_secrets(docs, ledger)).collect()}
     assert masked[0] == '[secret]" and [secret]' and masked[5] is None
 
 
+def test_digest_of_secrets_matches_a_plain_version(spark, tmp_path):
+    """Every kind searched by its plain pattern; all texts are random and made up."""
+    rng = np.random.default_rng(11)
+    parts = ["password", "API-KEY", "api_key", "Token", "'", '"', " ", "  ", ":", "=", "AKIA", "AKIA" + "Z9" * 7, "0a" * 15, "f", "x-1/+=.", "abcdefgh", "é", "\n"]
+    texts = ["".join(rng.choice(parts, rng.integers(1, 40))) for _ in range(400)] + [None, "", "a" * 100_000]
+    plain = {
+        "assign": (r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        "access": (r"AKIA[A-Z0-9]+", 0, 16), "hex": (r"[0-9a-f]+", 0, 32),
+    }
+    expected = {}
+    for i, text in enumerate(texts):
+        spans = []
+        for n, (kind, (pattern, group, least)) in enumerate(plain.items()):
+            flags = re.ASCII | (re.IGNORECASE if kind == "assign" else 0)
+            spans += [(m.start(), n, kind, m.end()) for m in re.finditer(pattern, text or "", flags) if len(m[group]) >= least]
+        counts = [sum(s[2] == kind for s in spans) for kind in plain]
+        expected[i] = (*counts, hashlib.sha256(",".join(f"{k}:{a}:{b}" for a, _, k, b in sorted(spans)).encode()).hexdigest())
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.secret_findings(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.n_assign, r.n_access, r.n_hex, r.base_sha256) for r in rows} == expected
+    assert all(len(r.spans.split(",")) >= r.n_assign + r.n_access + r.n_hex for r in rows if r.spans)
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "".join(f"<p>{i} é</p>\r\n\r\n" for i in range(9000))
     html = [None, "", "short", "short", long, long, "WARC/1.1\r\n\r\n" * 20, "y" * 99, "y" * 99, "z" * 100, "z" * 100]
