@@ -5,6 +5,7 @@ from tablewright.functions.dates import (
     date_from_parts,
     month_number,
     monday_on_or_before,
+    utc_date,
     utc_midnight,
     week_of_year,
 )
@@ -45,6 +46,7 @@ __all__ = [
     "percent",
     "signed_integer",
     "split_at_first",
+    "utc_date",
     "utc_midnight",
     "week_of_year",
 ]

@@ -50,3 +50,8 @@ def monday_on_or_before(d) -> Column:
 def utc_midnight(d) -> Column:
     """The instant a date begins in UTC, whatever the session time zone."""
     return F.timestamp_seconds(F.unix_date(col(d)).cast("bigint") * 86400)
+
+
+def utc_date(t) -> Column:
+    """The UTC date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col(t)) / 86400).cast("int"))

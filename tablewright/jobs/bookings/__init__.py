@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.quality import write_routed
 from tablewright.plans import bookings as bk
+from tablewright.plans import demand
 from tablewright.sources import KeyedTable, new_location, read_table
 from tablewright.sources.schemas import BOOKINGS
 from tablewright.streaming import bookings as bk_stream
@@ -123,10 +124,13 @@ def current_table(spark: SparkSession, root: str, width: int = bk.BOOKING_ID_BUC
     return KeyedTable(spark, root, BOOKINGS, ["booking_id"], ["updated_at"], lambda: bk.booking_bucket(width))
 
 
-def status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read the feed with its declared schema and merge it into a stored current table."""
-    table = current_table(spark, new_location(spark, "bookings_current"))
-    return table.merge(_bookings(spark, tables_dir, declared=True), tag=0)
+def status_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Read the feed with its declared schema and merge it into a stored current table.
+
+    ``root`` names the folder of a table to start or to continue.
+    """
+    table = current_table(spark, root or new_location(spark, "bookings_current"))
+    return table.merge(_bookings(spark, tables_dir, declared=True), tag=time.time_ns())
 
 
 def feed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,9 +140,12 @@ def feed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantined.select("booking_id", "updated_at", "reason")
 
 
-def stream_daily_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current bookings and cancellations per arrival date, kept by a stream over the feed."""
-    root = new_location(spark, "bookings_daily_stream")
+def stream_daily_cancellations(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Current bookings and cancellations per arrival date, kept by a stream over the feed.
+
+    ``root`` names the folder of a stream to start or to continue with files that are new.
+    """
+    root = root or new_location(spark, "bookings_daily_stream")
     return bk_stream.daily_cancellations(spark, f"{tables_dir.rstrip('/')}/bookings.parquet", root)
 
 
@@ -170,3 +177,13 @@ def version_history(spark: SparkSession, tables_dir: str, root: str | None = Non
     root = root or new_location(spark, "bookings_history")
     table = KeyedTable(spark, root, schema, ["booking_id", "updated_at"], [], bk.booking_bucket, bk.version_spans)
     return table.merge(bk.version_spans(_bookings(spark, tables_dir, declared=True)), tag=time.time_ns())
+
+
+def on_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings on the books 90, 60, 30 and 7 days before each arrival date, and those that stand now."""
+    return demand.on_books(_bookings(spark, tables_dir))
+
+
+def survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of bookings still uncancelled by days since booking."""
+    return demand.survival(_bookings(spark, tables_dir))

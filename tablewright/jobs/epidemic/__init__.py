@@ -8,16 +8,22 @@ location.
 
 from __future__ import annotations
 
+import time
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.quality import write_routed
 from tablewright.plans import epidemic as epi
-from tablewright.sources import KeyedTable, create_view, new_location, read_table
+from tablewright.plans import outbreaks
+from tablewright.sources import KeyedTable, VersionedTable, create_view, new_location, read_table
 from tablewright.sources.schemas import EPI_DEATHS
 from tablewright.streaming import epidemic as epi_stream
 
 VIEW_NAME = "percent_population_vaccinated"
+#: Last day of the daily series.
+FEED_END = date(2022, 12, 31)
 
 
 def _deaths(spark, tables_dir, declared: bool = False) -> DataFrame:
@@ -118,10 +124,13 @@ def current_series_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, EPI_DEATHS, epi.FEED_KEY, epi.FEED_ORDER, epi.series_bucket)
 
 
-def deaths_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read the daily feed with its declared schema and merge it into a stored current series."""
-    table = current_series_table(spark, new_location(spark, "epi_current_series"))
-    return table.merge(_deaths(spark, tables_dir, declared=True), tag=0)
+def deaths_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Read the daily feed with its declared schema and merge it into a stored current series.
+
+    ``root`` names the folder of a series to start or to continue.
+    """
+    table = current_series_table(spark, root or new_location(spark, "epi_current_series"))
+    return table.merge(_deaths(spark, tables_dir, declared=True), tag=time.time_ns())
 
 
 def feed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,21 +140,30 @@ def feed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantined.select("location", "date", "loaded_at", "reason")
 
 
-def stream_weekly_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weekly totals per location from the feed read as a stream, late rows set aside."""
-    root = new_location(spark, "epi_weekly_stream")
+def stream_weekly_cases(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Weekly totals per location from the feed read as a stream, late rows set aside.
+
+    ``root`` names the folder of a stream to start or to continue with files that are new.
+    """
+    root = root or new_location(spark, "epi_weekly_stream")
     return epi_stream.weekly_cases(spark, f"{tables_dir.rstrip('/')}/epi_deaths.parquet", root)
 
 
-def stream_current_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current daily series kept up to date from the feed read as a stream."""
-    root = new_location(spark, "epi_current_stream")
+def stream_current_series(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The current daily series kept up to date from the feed read as a stream.
+
+    ``root`` names the folder of a stream to start or to continue with files that are new.
+    """
+    root = root or new_location(spark, "epi_current_stream")
     return epi_stream.current_series(spark, f"{tables_dir.rstrip('/')}/epi_deaths.parquet", root)
 
 
-def stream_rolling_vaccinations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running vaccination totals kept current from both feeds read as streams."""
-    root = new_location(spark, "epi_rolling_stream")
+def stream_rolling_vaccinations(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Running vaccination totals kept current from both feeds read as streams.
+
+    ``root`` names the folder of a stream to start or to continue with files that are new.
+    """
+    root = root or new_location(spark, "epi_rolling_stream")
     base = tables_dir.rstrip("/")
     return epi_stream.rolling_vaccinations(
         spark, f"{base}/epi_deaths.parquet", f"{base}/epi_vaccinations.parquet", root
@@ -162,13 +180,31 @@ def reporting_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return epi.reporting_lag(_deaths(spark, tables_dir))
 
 
-def dashboard_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the daily table behind the charts, and read it back."""
-    path = new_location(spark, "epi_dashboard")
-    epi.dashboard_daily(_deaths(spark, tables_dir), _vacc(spark, tables_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+def dashboard_daily(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write the daily table behind the charts, and read it back.
+
+    ``root`` names the folder that the charts read; each run adds a snapshot there, and the latest one holds.
+    """
+    table = VersionedTable(spark, root or new_location(spark, "epi_dashboard"))
+    rows = epi.dashboard_daily(_deaths(spark, tables_dir), _vacc(spark, tables_dir))
+    return table.write(rows, (table.latest() or 0) + 1)
 
 
 def vaccination_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where daily vaccinations do not add up to the rise of the reported total."""
     return epi.vaccination_reconciliation(_vacc(spark, tables_dir))
+
+
+def case_nowcast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected final case counts of the feed's last 60 days."""
+    return outbreaks.case_nowcast(_deaths(spark, tables_dir), FEED_END)
+
+
+def waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start, peak and end of each wave of infection per location."""
+    return outbreaks.waves(_deaths(spark, tables_dir))
+
+
+def death_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from cases to deaths per location, and deaths per 100 cases with that delay."""
+    return outbreaks.death_delay(_deaths(spark, tables_dir))

@@ -1,10 +1,13 @@
 """Edge cases of the shared value rules. All rows are made up for the tests."""
 
 import datetime as dt
+from importlib import resources
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablewright import functions as fx
+from tablewright.__main__ import DOMAINS, job_names, main
 from tablewright.operators import delete_where, update_all
 from tablewright.plans import housing
 
@@ -110,11 +113,20 @@ def test_total_pay_does_not_overflow(spark):
 
 
 def test_command_line_lists_every_job():
-    from tablewright.__main__ import job_names
-
     names = job_names()
-    assert len(names) == 83
-    assert "bookings.cancel_by_segment" in names and "staff.load" in names
+    with_sql = {f"{d}.{f.name[:-4]}" for d in DOMAINS for f in resources.files(f"tablewright.jobs.{d}").iterdir() if f.name.endswith(".sql")}
+    assert with_sql < set(names) and len(names) == len(set(names))
+    assert "bookings.date_preview" in names and "bookings.current_table" not in names
+
+
+def test_command_line_continues_a_stored_table(spark, odd_tables, tmp_path, capsys):
+    store = str(tmp_path / "current")
+    for _ in range(2):
+        main(["bookings.status_upsert", odd_tables, "--store", store, "--output", str(tmp_path / "out")])
+    with pytest.raises(SystemExit):
+        main(["bookings.clean", odd_tables, "--store", store])
+    stored = spark.read.parquet(f"{store}/current").drop("bucket")
+    assert stored.count() == stored.select("booking_id").distinct().count() == spark.read.parquet(str(tmp_path / "out")).count()
 
 
 def test_read_table_strips_column_names(spark, tmp_path):
