@@ -105,7 +105,7 @@ def outline(sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many shingles of each set fall into each of a few hash buckets.
 
     The smaller counts of two sets add up to no less than their overlap. A set
-    too large to be counted so gets the highest counts, which bound nothing.
+    too large to be counted so gets the highest counts throughout, which say nothing.
     """
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     at = row * OUTLINE + (sets >> np.uint64(40)).astype(np.int64) % OUTLINE
@@ -227,13 +227,15 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def possible_links(number: np.ndarray, ids: np.ndarray, n: np.ndarray, outlines: np.ndarray, percent: int) -> np.ndarray:
     """Links that connect the members of each group that may be similar by their outlines; rows come sorted by group."""
     stop = np.searchsorted(number, number, "right")
+    full = outlines.min(axis=1, initial=0xFFFF) == 0xFFFF
     first, found = np.arange(len(ids)), []
     for low in range(0, len(ids), 256):
         i = np.arange(low, min(low + 256, len(ids)))
         count = stop[i] - i - 1
         i, j = np.repeat(i, count), spread(i + 1, count)
         most = np.minimum(outlines[i], outlines[j]).sum(axis=1, dtype=np.int64)
-        may_be = _similar(np.minimum(most, np.minimum(n[i], n[j])), n[i], n[j], percent)
+        smaller = np.minimum(n[i], n[j])
+        may_be = _similar(np.where(full[i] | full[j], smaller, np.minimum(most, smaller)), n[i], n[j], percent)
         found.append(np.stack([i[may_be], j[may_be]]))
         np.minimum.at(first, j[may_be], i[may_be])
     i, j = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)

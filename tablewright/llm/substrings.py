@@ -50,16 +50,23 @@ def levels(length: int, shortest: int = 5) -> list[int]:
     return sizes
 
 
-def smallest_within(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For each place, where the smallest of the next ``width`` hashes stands, the first of equal ones."""
-    places = np.arange(len(hashes), dtype=np.uint64)
-    low = (hashes >> _POSITION_BITS << _POSITION_BITS) | places
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        low[: len(low) - step] = np.minimum(low[: len(low) - step], low[step:])
-        done += step
-    return (low & np.uint64((1 << 24) - 1)).astype(np.int64)
+def smallest_within(hashes: np.ndarray, width: int, stretch: int = 1 << 23) -> np.ndarray:
+    """For each place, where the smallest of the next ``width`` hashes stands, the first of equal ones.
+
+    Places take up the last bits of the hashes, so long texts are worked through
+    in stretches that overlap by ``width``.
+    """
+    found = []
+    for first in range(0, len(hashes), stretch):
+        part = hashes[first : first + stretch + width - 1]
+        low = (part >> _POSITION_BITS << _POSITION_BITS) | np.arange(len(part), dtype=np.uint64)
+        done = 1
+        while done < width:
+            step = min(done, width - done)
+            low[: len(low) - step] = np.minimum(low[: len(low) - step], low[step:])
+            done += step
+        found.append((low[:stretch] & np.uint64((1 << 24) - 1)).astype(np.int64) + first)
+    return np.concatenate([np.empty(0, np.int64), *found])
 
 
 def _runs(ids: np.ndarray, texts: pa.Array, alive: pa.Array | None, size: int, length: int) -> list[np.ndarray]:

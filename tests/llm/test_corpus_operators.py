@@ -76,6 +76,26 @@ def test_passages_that_stand_earlier_are_removed(docs):
     assert {r.doc_id: (r.n_words, r.n_removed, [w.decode() for w in (r.text or "").encode().split()]) for r in found.collect()} == expected
 
 
+def test_smallest_hashes_of_long_texts():
+    hashes = np.random.default_rng(3).integers(0, 1 << 63, 5_000, dtype=np.uint64)
+    hashes[1000:1020] = hashes[2000:2020]
+    for width in (1, 2, 11):
+        places = [i + int(np.argmin(hashes[i : i + width] >> np.uint64(24))) for i in range(len(hashes))]
+        for stretch in (64, 1 << 23):
+            assert substrings.smallest_within(hashes, width, stretch).tolist() == places
+    n = (1 << 24) + 1000  # more words than a place has bits for
+    chosen = substrings.smallest_within(np.random.default_rng(4).integers(0, 1 << 63, n, dtype=np.uint64), 16)
+    assert ((chosen >= np.arange(n)) & (chosen < np.arange(n) + 16)).all()
+
+
+def test_full_outlines_rule_nothing_out():
+    n = np.array([9_500_000, 9_600_000, 100])
+    outlines = np.full((3, neardup.OUTLINE), 0xFFFF, np.uint16)
+    outlines[2] = 1
+    links = neardup.possible_links(np.zeros(3, np.int64), np.arange(3), n, outlines, 90)
+    assert links.T.tolist() == [[0, 1]]
+
+
 def test_repeated_rows_and_missing_ids_keep_their_passages(spark):
     rows = [(1, BASE), (1, BASE), (None, BASE), (2, BASE)]
     found = substrings.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
