@@ -347,10 +347,25 @@ def test_fingerprints_recover_what_differs(spark):
     assert [r.fingerprint == r.other_fingerprint for r in rows] == [True, False, True, False, False, False]
     sides = [fingerprints.paragraph_digests(pa.array([t])) for t in (one, two)]
     digest, _, sign = fingerprints.differences(*sides, 1)
+    stored = frame.select("i", fingerprints.compared("a", "b").alias("c")).select("i", "c.*")
+    stored = stored.select("i", fingerprints.likeness("fingerprint", "other_fingerprint").alias("n")).orderBy("i").collect()
+    assert [stored[i].n for i in (0, 1, 2, 4)] == [rows[i].likeness for i in (0, 1, 2, 4)] and stored[5].n in (None, 0)
     assert set(digest[sign == 1]) == set(sides[0][0]) - set(sides[1][0])
     assert set(digest[sign == -1]) == set(sides[1][0]) - set(sides[0][0])
 
 
+def test_stored_fingerprints_are_compared_like_sets():
+    """A quarter of each text is replaced by another; all texts are random."""
+    texts = [prose(int(n)) for n in np.random.default_rng(12).integers(5, 2_000, 200)]
+    edited = [t[: len(t) - len(t) // 4] + o[: len(t) // 4] for t, o in zip(texts, texts[1:] + texts[:1])]
+    sides = [fingerprints.paragraph_digests(pa.array(x)) for x in (texts, edited)]
+    found = fingerprints.stored_likeness(*(fingerprints.fingerprints(*side, len(texts)) for side in sides))
+    assert np.isfinite(found).mean() > 0.9
+    for i in np.flatnonzero(np.isfinite(found)):
+        one, two = (set(digest[text == i].tolist()) for digest, text in sides)
+        assert found[i] == 1 - len(one ^ two) / (len(one) + len(two))
+
+
 def test_sampling_keeps_good_documents_and_drops_others(spark):
     rows = [(i, prose(60, 300) if i % 4 else " ".join(f"JUNK{x}!!" for x in RNG.integers(0, 300, 60))) for i in range(800)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
