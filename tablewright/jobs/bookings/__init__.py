@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.operators.quality import write_routed
 from tablewright.plans import bookings as bk
@@ -187,3 +188,31 @@ def on_books(spark: SparkSession, tables_dir: str) -> DataFrame:
 def survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of bookings still uncancelled by days since booking."""
     return demand.survival(_bookings(spark, tables_dir))
+
+
+def agent_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agents by mean daily rate, drawn towards the overall mean where bookings are few."""
+    return bk.agent_ranking(_bookings(spark, tables_dir))
+
+
+def revenue_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How expected room revenue moved each month, by new, cancelled and changed bookings."""
+    return demand.revenue_changes(_bookings(spark, tables_dir))
+
+
+def agents_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The stored summaries of agents, one per hotel and arrival date, bucketed by month."""
+    keys = ["hotel", "arrival_date"]
+    return KeyedTable(
+        spark, root, demand.AGENTS_SCHEMA, keys, [], lambda: F.date_format("arrival_date", "yyyy-MM"),
+        combine=lambda rows: demand.merged_agents(rows, *keys),
+    )
+
+
+def active_agents(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Different agents per hotel and month, and in the year up to it, from stored daily summaries.
+
+    ``root`` names the folder of summaries to start or to continue.
+    """
+    table = agents_table(spark, root or new_location(spark, "bookings_agents"))
+    return demand.active_agents(table.merge(demand.daily_agents(_bookings(spark, tables_dir)), tag=time.time_ns()))

@@ -208,3 +208,8 @@ def pay_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payroll_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employee ids on which the register and the pay table disagree."""
     return st.payroll_reconciliation(_people(spark, tables_dir), _pay(spark, tables_dir))
+
+
+def pay_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pay gap between men and women per job title, also among those of the same age."""
+    return st.pay_gap(_people(spark, tables_dir), _pay(spark, tables_dir))

@@ -179,6 +179,36 @@ def top_agents(df: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def agent_ranking(df: DataFrame) -> DataFrame:
+    """Agents by mean daily rate, the mean of those with few bookings drawn towards that of all.
+
+    How far depends on how much rates vary within an agent's bookings and how
+    much between agents. Both follow from one small row per agent.
+    """
+    agents = _with_agent(df).groupBy("agent").agg(
+        F.count(F.lit(1)).alias("total_bookings"), F.avg("adr").alias("mean_rate"), F.var_pop("adr").alias("_var")
+    )
+    n, a = F.col("total_bookings"), F.col("mean_rate")
+    whole = agents.agg(
+        F.struct(
+            F.sum(n).alias("rows"), F.count(F.lit(1)).alias("agents"), (F.sum(n * a) / F.sum(n)).alias("mean"), F.sum(n * n).alias("squares"),
+            F.sum(n * F.col("_var")).alias("within"), F.sum(n * a * a).alias("rates"),
+        )
+    ).scalar()
+    ranked = agents.withColumn("_all", whole)
+    t = {c: F.col(f"_all.{c}") for c in ("rows", "agents", "mean", "squares", "within", "rates")}
+
+    def ratio(x, y):
+        return F.coalesce(F.try_divide(x, y), F.lit(0.0))
+
+    within = ratio(t["within"], t["rows"] - t["agents"])
+    spread = t["rates"] - t["rows"] * t["mean"] * t["mean"] - (t["agents"] - 1) * within
+    between = F.greatest(ratio(spread, t["rows"] - t["squares"] / t["rows"]), F.lit(0.0))
+    ranked = ranked.withColumns({"_within": within, "_between": n * between})
+    adjusted = t["mean"] + (a - t["mean"]) * ratio(F.col("_between"), F.col("_between") + F.col("_within"))
+    return ranked.select("agent", "total_bookings", "mean_rate", adjusted.alias("adjusted_rate")).orderBy(F.desc("adjusted_rate"), "agent")
+
+
 def top_agent_countries(df: DataFrame, k: int = 10) -> DataFrame:
     """Bookings per guest country for the top ``k`` agents, chosen before the country filter.
 

@@ -1,6 +1,6 @@
-"""How bookings build up before arrival, and how long they last before they are cancelled.
+"""How bookings build up before arrival, how long they last, and what their changes do to revenue.
 
-Both read the whole change feed: when a booking was cancelled is only known from
+All read the whole change feed: when a booking was cancelled is only known from
 its versions. A booking that was cancelled, reopened and cancelled again counts
 as cancelled from the last time on.
 """
@@ -75,3 +75,62 @@ def survival(feed: DataFrame) -> DataFrame:
         .filter(F.col("cancelled") > 0)
         .select("hotel", "day", "at_risk", "cancelled", "share_uncancelled")
     )
+
+
+def revenue_changes(feed: DataFrame) -> DataFrame:
+    """Per hotel and month: expected room revenue at its start and end, and what moved it in between.
+
+    Each version of a booking adds its own value and takes away that of the
+    version before, so the changes add up to the value of all current bookings.
+    Balances run over months, which are few.
+    """
+    nights = F.col("stays_in_week_nights") + F.col("stays_in_weekend_nights")
+    versions = feed.select(
+        "booking_id", "updated_at", F.upper(F.rtrim("hotel")).alias("hotel"), "is_canceled",
+        F.when(canceled(), 0.0).otherwise(F.col("adr") * nights).alias("value"),
+    ).distinct()
+    before = F.lag(F.struct("hotel", "is_canceled", "value")).over(Window.partitionBy("booking_id").orderBy("updated_at"))
+    kind = F.when(F.col("before").isNull(), "new").when(canceled() & (F.col("before.is_canceled") == 0), "cancelled").otherwise("changed")
+    amounts = F.array(
+        F.struct("hotel", F.col("value").alias("amount")), F.struct(F.col("before.hotel").alias("hotel"), (-F.col("before.value")).alias("amount"))
+    )
+    moved = (
+        versions.withColumn("before", before)
+        .select(F.trunc(utc_date("updated_at"), "month").alias("month"), kind.alias("kind"), F.explode(amounts).alias("part"))
+        .filter(F.col("part.hotel").isNotNull())
+    )
+    parts = [F.sum(F.when(F.col("kind") == k, F.col("part.amount")).otherwise(0.0)).alias(f"{k}_revenue") for k in ("new", "cancelled", "changed")]
+    months = moved.groupBy("part.hotel", "month").agg(*parts)
+    change = F.col("new_revenue") + F.col("cancelled_revenue") + F.col("changed_revenue")
+    so_far = F.sum(change).over(Window.partitionBy("hotel").orderBy("month"))
+    months = months.withColumns({"closing_revenue": so_far, "opening_revenue": so_far - change})
+    names = [f"{c}_revenue" for c in ("opening", "new", "cancelled", "changed", "closing")]
+    # Adding zero turns a negative zero into a plain one.
+    return months.select("hotel", "month", *[(F.round(c, 2) + 0.0).alias(c) for c in names])
+
+
+AGENTS_SCHEMA = "hotel string, arrival_date date, agents binary"
+#: Precision of the sketches: counts are off by less than one per cent as a rule.
+SKETCH_BITS = 14
+
+
+def daily_agents(feed: DataFrame) -> DataFrame:
+    """Per hotel and arrival date, a sketch of the different agents; sketches of several days can be merged."""
+    booked = feed.select(F.upper(F.rtrim("hotel")).alias("hotel"), arrival_date().alias("arrival_date"), "agent")
+    booked = booked.filter(F.col("arrival_date").isNotNull() & F.col("agent").isNotNull())
+    return booked.groupBy("hotel", "arrival_date").agg(F.hll_sketch_agg("agent", F.lit(SKETCH_BITS)).alias("agents"))
+
+
+def merged_agents(sketches: DataFrame, *keys) -> DataFrame:
+    """One sketch for each group of ``keys``."""
+    return sketches.groupBy(*keys).agg(F.hll_union_agg("agents").alias("agents"))
+
+
+def active_agents(sketches: DataFrame) -> DataFrame:
+    """Different agents per hotel in each month, and in the year that ends with it, from stored daily sketches."""
+    months = merged_agents(sketches, "hotel", F.trunc("arrival_date", "month").alias("month"))
+    years = months.withColumn("month", F.explode(F.transform(F.sequence(F.lit(0), F.lit(11)), lambda k: F.add_months("month", k))))
+    years = merged_agents(years, "hotel", "month").withColumnRenamed("agents", "year")
+    return months.join(years, ["hotel", "month"]).select(
+        "hotel", "month", F.hll_sketch_estimate("agents").alias("agents_in_month"), F.hll_sketch_estimate("year").alias("agents_in_year")
+    )

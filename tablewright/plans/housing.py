@@ -8,7 +8,7 @@ duplicate key, and it is dropped last.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import part_from_right, percent, split_at_first
@@ -108,7 +108,8 @@ def clean(df: DataFrame) -> DataFrame:
 
 def price_by_city(df: DataFrame) -> DataFrame:
     """Per city (from the filled, split address) and sale year, over deduplicated sales: price figures."""
-    cleaned = df.transform(fill_address).transform(split_property_address).transform(deduplicate)
+    sales = df.select(*dict.fromkeys(["unique_id", *SALE_KEY]))
+    cleaned = sales.transform(fill_address).transform(deduplicate).transform(split_property_address)
     return (
         cleaned.groupBy(F.trim("property_split_city").alias("city"), F.year("sale_date").alias("year"))
         .agg(
@@ -143,6 +144,44 @@ def resales(df: DataFrame) -> DataFrame:
     )
 
 
+def _close_ids(a: Column, b: Column) -> Column:
+    """True if one character more, less or other, or two neighbours swapped, turns ``a`` into ``b``."""
+
+    def swapped(i: Column) -> Column:
+        return F.concat(F.substring(a, F.lit(1), i - 1), F.substring(a, i + 1, F.lit(1)), F.substring(a, i, F.lit(1)), F.substring(a, i + 2, F.length(a)))
+
+    swap = (F.length(a) == F.length(b)) & (F.length(a) > 1) & F.exists(F.sequence(F.lit(1), F.greatest(F.length(a) - 1, F.lit(1))), lambda i: swapped(i) == b)
+    return (a != b) & ((F.levenshtein(a, b) <= 1) | swap)
+
+
+def mistyped_parcels(df: DataFrame) -> DataFrame:
+    """Sales that are alone with their address under their parcel id, where a close id has that address too.
+
+    Two close ids become equal when at most one character is left out of each,
+    so ids meet by address and what is left of them, and only these pairs are
+    compared. Repeated pairs of address and id are counted before that.
+    """
+    address = F.regexp_replace(F.trim(F.upper("property_address")), " +", " ")
+    parcels = (
+        df.select("unique_id", "parcel_id", address.alias("address"))
+        .dropna(subset=["address", "parcel_id"])
+        .groupBy("address", "parcel_id")
+        .agg(F.count(F.lit(1)).alias("sales"), F.min("unique_id").alias("unique_id"))
+    )
+    rest = F.transform(
+        F.sequence(F.lit(0), F.length("parcel_id")),  # 0 leaves out nothing
+        lambda i: F.when(i == 0, F.col("parcel_id")).otherwise(
+            F.concat(F.substring("parcel_id", F.lit(1), i - 1), F.substring("parcel_id", i + 1, F.length("parcel_id")))
+        ),
+    )
+    parcels = parcels.withColumn("rest", F.explode(F.array_distinct(rest)))
+    others = parcels.select("address", "rest", F.col("parcel_id").alias("likely_parcel_id"), F.col("sales").alias("supporting_sales"))
+    pairs = parcels.filter("sales = 1").join(others, ["address", "rest"]).filter(_close_ids(F.col("parcel_id"), F.col("likely_parcel_id")))
+    best = F.min(F.struct((-F.col("supporting_sales")).alias("sales"), "likely_parcel_id")).alias("best")
+    found = pairs.groupBy("unique_id", "parcel_id").agg(best)
+    return found.select("unique_id", "parcel_id", "best.likely_parcel_id", (-F.col("best.sales")).alias("supporting_sales"))
+
+
 def price_index(df: DataFrame) -> DataFrame:
     """Price level per quarter, 100 in the first, that best explains the price changes of resold parcels.
 

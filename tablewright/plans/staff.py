@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions import concat_skip_null, int_mean
+from tablewright.functions import concat_skip_null, int_mean, percent
 from tablewright.functions._col import lit
 from tablewright.operators import append_named, delete_where, dense_top_values, rank_desc, update_where
 
@@ -211,3 +211,39 @@ def payroll_reconciliation(people: DataFrame, pay: DataFrame) -> DataFrame:
     }
     found = F.array_compact(F.array(*[F.when(applies, F.lit(name)) for name, applies in issues.items()]))
     return both.select("employee_id", F.explode(found).alias("issue"), "register_rows", "pay_rows")
+
+
+def pay_gap(people: DataFrame, pay: DataFrame) -> DataFrame:
+    """Per job title, how much less women earn than men, over all and among those of the same age.
+
+    Only ids with one row in each table count. Pay is added up by title, age
+    and gender first; a woman is compared with the mean of the men of her title
+    and age. NULL where there is nobody to compare.
+    """
+    people, pay = (df.distinct() for df in (people, pay))
+    single = [df.groupBy("employee_id").agg(F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in columns]).filter("n = 1").drop("n")
+              for df, columns in ((people, ["age", "gender"]), (pay, ["job_title", "salary"]))]
+    sex, title = F.lower(F.trim("gender")), F.upper(F.trim("job_title")).alias("job_title")
+    man = F.when(sex.isin("male", "m"), True).when(sex.isin("female", "f"), False)
+    staff = single[0].join(single[1], "employee_id").select(title, "age", "salary", man.alias("man")).dropna()
+
+    def over(who, value) -> Column:
+        return F.sum(F.when(who, value).otherwise(0))
+
+    ages = staff.groupBy("job_title", "age").agg(
+        *[over(who, value).alias(name) for who, value, name in (
+            (F.col("man"), 1, "men"), (~F.col("man"), 1, "women"), (F.col("man"), F.col("salary"), "men_pay"), (~F.col("man"), F.col("salary"), "women_pay"),
+        )]
+    )
+    matched = F.col("men") > 0
+    titles = ages.groupBy("job_title").agg(
+        *[F.sum(c).alias(c) for c in ("men", "women", "men_pay", "women_pay")],
+        over(matched, F.col("women")).alias("matched_women"),
+        F.sum(F.when(matched, F.col("women") * F.col("men_pay") / F.col("men"))).alias("expected"),
+        over(matched, F.col("women_pay")).alias("matched_pay"),
+    )
+    of_men, of_women = (F.try_divide(f"{c}_pay", c) for c in ("men", "women"))
+    return titles.select(
+        "job_title", "men", "women", F.round(percent(of_men - of_women, of_men), 9).alias("pay_gap"), "matched_women",
+        F.round(percent(F.col("expected") - F.col("matched_pay"), "expected"), 9).alias("matched_pay_gap"),
+    )

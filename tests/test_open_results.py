@@ -121,3 +121,26 @@ def test_version_history_continues(spark, odd_tables, tmp_path):
         found = jobs.version_history(spark, f"{tmp_path}/{name}", f"{tmp_path}/history")
     whole = jobs.version_history(spark, odd_tables)
     assert found.count() == whole.count() and found.exceptAll(whole).count() == 0
+
+
+@pytest.mark.parametrize("which", ["odd_tables", "mid_tables"])
+def test_active_agents_from_stored_summaries(spark, request, which, tmp_path):
+    """Counts are within 5 % or 1 of the true ones, also when the bookings come in two loads, one of them twice."""
+    tables_dir = request.getfixturevalue(which)
+    feed = read_table(spark, tables_dir, "bookings")
+    for part in (0, 1):
+        feed.where(F.pmod(F.hash("booking_id"), F.lit(2)) == part).write.parquet(f"{tmp_path}/{part}/bookings.parquet")
+    for part in (0, 1, 0):
+        found = jobs.active_agents(spark, f"{tmp_path}/{part}", f"{tmp_path}/agents")
+    days = feed.select(F.upper(F.rtrim("hotel")), bk.arrival_date(), "agent").dropna().distinct().collect()
+    month, year = {}, {}
+    for hotel, day, agent in days:
+        n = 12 * day.year + day.month - 1
+        month.setdefault((hotel, n), set()).add(agent)
+        for later in range(n, n + 12):
+            year.setdefault((hotel, later), set()).add(agent)
+    rows = {(r.hotel, 12 * r.month.year + r.month.month - 1): r for r in found.collect()}
+    assert set(rows) == set(month)
+    for key, r in rows.items():
+        for n, true in ((r.agents_in_month, len(month[key])), (r.agents_in_year, len(year[key]))):
+            assert abs(n - true) <= max(1, 0.05 * true)
