@@ -4,12 +4,12 @@ Only the lengths matter for where a piece goes, and there are no more different
 lengths than a sequence has tokens. So the plan is made from the number of
 pieces of each length, for any number of documents, and then applied by Spark.
 
-The plan fills gaps exactly where it can: for a piece it looks up one, two or
-three others whose lengths add up to what is missing, and takes as many such
+The plan fills gaps exactly where it can: for a piece it looks up one, then two,
+then three others whose lengths add up to what is missing, and takes as many such
 combinations as there are pieces. The rest go where they fit best. Exact
-combinations can use up the short pieces that others need, so plans with
-combinations of fewer pieces are made too, and the one with the fewest
-sequences is used.
+combinations can still use up short pieces that others need, so plans with
+combinations of fewer pieces are made too, and are used if they need fewer
+sequences.
 """
 
 from __future__ import annotations
@@ -32,20 +32,24 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 RANKED_ROWS = 200_000
 
 
-def _complements(left: np.ndarray, gap: int, most: int) -> Iterator[tuple[int, ...]]:
-    """One, two, then three lengths still there, ``most`` at most, that add up to ``gap``, the largest first."""
-    if most and left[gap]:
-        yield (gap,)
+def _complements(left: np.ndarray, gap: int, pieces: int) -> Iterator[tuple[int, ...]]:
+    """So many lengths still there, up to three, that add up to ``gap``.
+
+    Lengths close to each other come first, which saves the shortest pieces for
+    where nothing is exact.
+    """
     lengths = np.flatnonzero(left[: gap + 1])[::-1]
-    if most > 1:
-        for a in lengths[(2 * lengths >= gap) & (lengths < gap)]:
+    if pieces == 1 and left[gap]:
+        yield (gap,)
+    if pieces == 2:
+        for a in lengths[(2 * lengths >= gap) & (lengths < gap)][::-1]:
             if left[a] and left[gap - a]:
                 yield int(a), int(gap - a)
-    if most > 2:
-        for a in lengths[(3 * lengths >= gap) & (lengths < gap - 1)]:
+    if pieces == 3:
+        for a in lengths[(3 * lengths >= gap) & (lengths < gap - 1)][::-1]:
             rest = gap - a
             second = lengths[(lengths <= a) & (2 * lengths >= rest) & (lengths < rest)]
-            for b in second[left[rest - second] > 0]:
+            for b in second[left[rest - second] > 0][::-1]:
                 if left[a] and left[b] and left[rest - b]:
                     yield int(a), int(b), int(rest - b)
 
@@ -73,12 +77,14 @@ def _plan(counts: dict[int, int], size: int, most: int) -> list[Pattern]:
         left[length] = n
     plan, open_ones = [((size,), int(left[size]))] if left[size] else [], defaultdict(list)
     left[size] = 0
-    for length in range(size - 1, 0, -1):
-        for others in _complements(left, size - length, most):
-            if times := _take(left, (length, *others)):
-                plan.append(((length, *others), times))
-            if not left[length]:
-                break
+    # Pairs and triples only fill what no single piece has filled.
+    for pieces in range(1, most + 1):
+        for length in np.flatnonzero(left)[::-1].tolist():
+            for others in _complements(left, size - length, pieces) if left[length] else ():
+                if times := _take(left, (length, *others)):
+                    plan.append(((length, *others), times))
+                if not left[length]:
+                    break
     for length in np.flatnonzero(left)[::-1].tolist():
         n = int(left[length])
         while n and (gap := min((g for g, found in open_ones.items() if g >= length and found), default=0)):

@@ -230,6 +230,11 @@ def test_the_plan_uses_every_piece_once_and_fills_gaps(seed):
     assert sum(times for _, times in plan) <= 1.02 * least_sequences(counts, 100)
 
 
+def test_pairs_and_triples_fill_gaps():
+    plan = packing.plan_packing({60: 3, 25: 2, 15: 2, 20: 1, 10: 2}, 100)
+    assert sorted(tuple(sorted(lengths)) for lengths, n in plan for _ in range(n)) == [(10, 10, 20, 60), (15, 25, 60), (15, 25, 60)]
+
+
 def test_packed_sequences_have_no_gaps(docs, no_docs):
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
     rows = packing.pack_documents(docs, path, end=0, size=256).collect()
