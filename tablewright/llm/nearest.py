@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 SHARD_ROWS, QUERY_ROWS = 8_192, 512
 DIRECTIONS, THRESHOLD = 64, 0.7
 VERIFIED = 0.08
+#: Shards, or blocks of queries, that share a row or column when both are dealt out.
+PARTS_A_SIDE = 4
 WIDTHS = tuple(0.35 * 1.25**step for step in range(16))
 FOUND = "query_id long, vec_id long, score double"
 
@@ -114,6 +116,11 @@ def _search(k: int):
     return run
 
 
+def _grid_side(n: int) -> int:
+    """Rows or columns of the grid for ``n`` parts, a few parts to each."""
+    return -(-n // PARTS_A_SIDE)
+
+
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """For each query the ``k`` nearest other rows found: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
@@ -129,8 +136,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
     shards = _packed(vectors.repartition(n_shards, "vec_id"), SHARD_ROWS, "shard")
     queries = vectors.where(is_query)
     blocks = _packed(queries.repartition(n_blocks, "vec_id"), QUERY_ROWS, "block")
+    # Every block meets every shard. Each side is copied to its row or column of a grid, whose cells are the join's keys.
+    rows, columns = _grid_side(n_shards), _grid_side(n_blocks)
+    shards = shards.withColumns({"row": F.pmod(F.hash("shard"), F.lit(rows)), "column": F.explode(F.sequence(F.lit(0), F.lit(columns - 1)))})
+    blocks = blocks.withColumns({"column": F.pmod(F.hash("block"), F.lit(columns)), "row": F.explode(F.sequence(F.lit(0), F.lit(rows - 1)))})
     # A few rows that take long: each pair is a task's work, however few bytes it has.
-    pairs = shards.join(blocks, "width").repartition(2 * n_shards * n_blocks, "shard", "block")
+    pairs = shards.join(blocks, ["row", "column", "width"]).repartition(2 * n_shards * n_blocks, "shard", "block")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = pairs.mapInArrow(_search(k), FOUND).distinct()
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SEGMENT_BYTES, CHUNK_BYTES = 32_768, 8_192
+SEGMENT_BYTES, CHUNK_BYTES = 4_096, 1_024
 SMALLEST_REVISIT = 100
 RECORDS_PER_FILE = 2_000
 END = b"\r\n\r\n"

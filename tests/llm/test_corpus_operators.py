@@ -322,7 +322,10 @@ def test_missing_or_short_segments_are_noticed():
         warc.join_segments([segments[0] | {"total": 6}, segments[1]])
 
 
-def test_nearest_vectors_match_brute_force(spark):
+@pytest.mark.parametrize("shard_rows, query_rows", [(8_192, 512), (100, 4)])
+def test_nearest_vectors_match_brute_force(spark, monkeypatch, shard_rows, query_rows):
+    monkeypatch.setattr(nearest, "SHARD_ROWS", shard_rows)
+    monkeypatch.setattr(nearest, "QUERY_ROWS", query_rows)
     centres = RNG.standard_normal((30, 16))
     vectors = centres[RNG.integers(0, 30, 1500)] + 0.4 * RNG.standard_normal((1500, 16))
     vectors[100:140] = vectors[50]
