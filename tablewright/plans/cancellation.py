@@ -4,15 +4,15 @@ Features are booking facts known when the booking is made or amended: lead
 time, stay length, party, rate, requests, changes, and the hotel, market,
 channel, deposit, customer type, meal, room and country labels. The outcome
 columns (``is_canceled``, ``reservation_status``, its date, ``updated_at``)
-are never features. Training and scoring are distributed Spark ML stages;
-nothing is collected to the driver.
+are never features. Agents and countries are hashed, so only the labels of
+columns with few values are gathered for the model.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +26,9 @@ NUMERIC = [
 ]
 CATEGORICAL = [
     "hotel", "market_segment", "distribution_channel", "deposit_type", "customer_type", "meal",
-    "reserved_room_type", "assigned_room_type", "country", "agent",
+    "reserved_room_type", "assigned_room_type",
 ]
+HASHED, HASH_BUCKETS = ["country", "agent"], 1 << 14
 HOLDOUT_MODULUS = 5
 
 
@@ -37,25 +38,26 @@ def features(df: DataFrame) -> DataFrame:
     for c in ("adults", "children", "babies"):
         cols[f"{c}_n"] = F.coalesce(count_text(c).cast("double"), F.lit(0.0))
     cols["room_changed"] = (F.col("reserved_room_type") != F.col("assigned_room_type")).cast("double")
-    for c in CATEGORICAL:
+    for c in CATEGORICAL + HASHED:
         cols[f"{c}_label"] = F.coalesce(F.upper(F.trim(F.col(c).cast("string"))), F.lit("NONE"))
     return df.select("booking_id", F.col("is_canceled").cast("double").alias("label"), *[v.alias(k) for k, v in cols.items()])
 
 
 def pipeline() -> Pipeline:
-    """Index and one-hot encode labels, scale numbers, fit an elastic-net logistic regression (sparse weights keep
+    """Encode labels, scale numbers, fit an elastic-net logistic regression (sparse weights keep
     the many one-hot labels from overfitting)."""
     labels = [f"{c}_label" for c in CATEGORICAL]
     indexer = StringIndexer(inputCols=labels, outputCols=[f"{c}_ix" for c in labels], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in labels], outputCols=[f"{c}_oh" for c in labels], handleInvalid="keep")
+    hasher = FeatureHasher(inputCols=[f"{c}_label" for c in HASHED], outputCol="hashed", numFeatures=HASH_BUCKETS)
     numbers = NUMERIC + ["adults_n", "children_n", "babies_n", "room_changed"]
     dense = VectorAssembler(inputCols=numbers, outputCol="numeric_vec", handleInvalid="keep")
     scaler = StandardScaler(inputCol="numeric_vec", outputCol="numeric_scaled", withMean=True, withStd=True)
-    assembled = VectorAssembler(inputCols=["numeric_scaled"] + [f"{c}_oh" for c in labels], outputCol="features")
+    assembled = VectorAssembler(inputCols=["numeric_scaled", "hashed"] + [f"{c}_oh" for c in labels], outputCol="features")
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", maxIter=20, regParam=0.01, elasticNetParam=0.5
     )
-    return Pipeline(stages=[indexer, encoder, dense, scaler, assembled, lr])
+    return Pipeline(stages=[indexer, encoder, hasher, dense, scaler, assembled, lr])
 
 
 def split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
