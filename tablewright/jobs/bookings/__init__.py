@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.quality import write_routed
 from tablewright.plans import bookings as bk
-from tablewright.plans import demand
+from tablewright.plans import demand, monthly_load as loading
 from tablewright.sources import KeyedTable, new_location, read_table
+from tablewright.sources.commits import commit, committed_folders, is_committed
 from tablewright.sources.schemas import BOOKINGS
 from tablewright.streaming import bookings as bk_stream
 
@@ -216,3 +217,46 @@ def active_agents(spark: SparkSession, tables_dir: str, root: str | None = None)
     """
     table = agents_table(spark, root or new_location(spark, "bookings_agents"))
     return demand.active_agents(table.merge(demand.daily_agents(_bookings(spark, tables_dir)), tag=time.time_ns()))
+
+
+def monthly_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load the months of the feed that are not yet in a stored current table, and return the log of all loads.
+
+    ``root`` names the folder to start or to continue. It holds the current
+    bookings (``table``), rejected rows with their reason by month
+    (``quarantine``) and the log. A month in the log is not loaded again. The log
+    of a load is written first: a load that was interrupted after that is
+    finished by the next run, with the figures it began with.
+    """
+    root = (root or new_location(spark, "bookings_monthly")).rstrip("/")
+    table = current_table(spark, f"{root}/table")
+    batches = loading.monthly_batches(_bookings(spark, tables_dir, declared=True))
+
+    def logged() -> list[str]:
+        return sorted(committed_folders(spark, f"{root}/log/load=*"))
+
+    def finish(load: int) -> None:
+        done = f"{root}/finished/load={load:06d}"
+        if is_committed(spark, done):
+            return
+        months = spark.read.schema(loading.LOG_SCHEMA).parquet(f"{root}/log/load={load:06d}").select("month")
+        rows = batches.join(F.broadcast(months), "month")  # one row per month of the calendar
+        rejected = rows.filter(F.col("reason").isNotNull()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rejected.partitionBy("month").parquet(f"{root}/quarantine")
+        table.merge(rows.filter(F.col("reason").isNull()), tag=load)
+        commit(spark, done)
+
+    loads = logged()
+    new = batches
+    if loads:
+        finish(len(loads))
+        log = spark.read.schema(loading.LOG_SCHEMA).parquet(*loads)
+        new = batches.join(F.broadcast(log.select("month")), "month", "left_anti")
+    if not new.isEmpty():
+        stored = table.stored_for(table.with_bucket(new))
+        place = f"{root}/log/load={len(loads) + 1:06d}"
+        loading.load_log(new, stored, table.read().count()).coalesce(1).write.mode("overwrite").parquet(place)
+        commit(spark, place)
+        finish(len(loads) + 1)
+    loads = logged()
+    return spark.read.schema(loading.LOG_SCHEMA).parquet(*loads) if loads else spark.createDataFrame([], loading.LOG_SCHEMA)
