@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.operators.rules import column_rules as find_rules
+from tablewright.plans import comparables
 from tablewright.plans import housing as hs
 from tablewright.sources import new_location, read_table
 
@@ -79,3 +81,14 @@ def resales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarterly price index from parcels sold more than once."""
     return hs.price_index(_housing(spark, tables_dir))
+
+
+def comparable_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price estimates from the five most similar earlier sales, beside the price paid."""
+    sales = _housing(spark, tables_dir).select("unique_id", *hs.SALE_KEY, "land_use", "total_value", "year_built")
+    return comparables.comparable_sales(sales.transform(hs.fill_address).transform(hs.deduplicate))
+
+
+def column_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns that identify a sale or determine another column, apart from one row in a hundred."""
+    return find_rules(_housing(spark, tables_dir))

@@ -22,6 +22,7 @@ DUCK_TYPES = {
     "DATE": "date",
     "TIMESTAMP WITH TIME ZONE": "timestamp",
     "BOOLEAN": "boolean",
+    "BIGINT[]": "array<bigint>",
 }
 
 
