@@ -1,10 +1,10 @@
 """Token shards as wavelet matrices: one compact file that answers queries in place.
 
 The ids are held as bit planes, highest bit first. Each plane lists one bit of
-every id, in an order sorted stably by the bits of the planes before. With
-counts of ones kept for every block, the id at a place, the occurrences of an
-id before a place and the place of its k-th occurrence take one step per plane,
-without decoding the rest.
+every id, in an order sorted stably by the bits of the planes before. The file
+also holds the ones before every block of a plane. So the id at a place, the
+occurrences of an id before a place and the place of its k-th occurrence take
+one look into a block per plane, without decoding the rest.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from tablewright.llm.tokens import piece_encoder
 from tablewright.llm.workers import tidy
 from tablewright.sources.workspace import new_location
 
-MAGIC = b"WAVELET1"
+MAGIC = b"WAVELET2"
 BLOCK = 512
 SHARD_BYTES = 16 << 20
 
@@ -29,10 +29,9 @@ SHARD_BYTES = 16 << 20
 class WaveletMatrix:
     """A sequence of non-negative ids below ``2 ** planes``."""
 
-    def __init__(self, n: int, zeros: np.ndarray, bits: np.ndarray) -> None:
-        self.n, self.zeros, self.bits = n, zeros, bits
-        ones = np.bitwise_count(bits.reshape(len(bits), -1, BLOCK // 8)).sum(axis=2, dtype=np.int64)
-        self.ones = np.concatenate([np.zeros((len(bits), 1), np.int64), np.cumsum(ones, axis=1)], axis=1)
+    def __init__(self, n: int, zeros: np.ndarray, bits: np.ndarray, ones: np.ndarray) -> None:
+        """``zeros`` counts the zeros of each plane, ``ones`` the ones before each of its blocks and in all."""
+        self.n, self.zeros, self.bits, self.ones = n, zeros, bits, ones
 
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
@@ -45,14 +44,34 @@ class WaveletMatrix:
             bits[row, : len(packed)] = packed
             low = rest[~bit]
             zeros[row], rest = len(low), np.concatenate([low, rest[bit]])
-        return cls(len(ids), zeros, bits)
+        ones = np.zeros((planes, width * 8 // BLOCK + 1), np.int64)
+        np.cumsum(np.bitwise_count(bits.reshape(planes, -1, BLOCK // 8)).sum(axis=2, dtype=np.int64), axis=1, out=ones[:, 1:])
+        return cls(len(ids), zeros, bits, ones)
 
     def _before(self, row: int, places: np.ndarray) -> np.ndarray:
-        """Ones of a plane before each place."""
-        block, byte = places // BLOCK, places // 8
-        counts = np.concatenate([[0], np.cumsum(np.bitwise_count(self.bits[row]), dtype=np.int64)])
-        part = np.append(self.bits[row], np.uint8(0))[byte] >> (8 - places % 8).astype(np.uint8)
-        return self.ones[row][block] + counts[byte] - counts[block * (BLOCK // 8)] + np.bitwise_count(part)
+        """Ones of a plane before each place: those before its block, and the bits of the block up to it."""
+        block, words = places // BLOCK, self.bits[row].view(">u8")
+        count = self.ones[row][block].astype(np.int64)
+        for i in range(BLOCK // 64):
+            # How many bits of the block's word i lie before the place.
+            part = np.clip(places % BLOCK - 64 * i, 0, 64).astype(np.uint64)
+            word = words[block * (BLOCK // 64) + i].astype(np.uint64)
+            count += np.where(part > 0, np.bitwise_count(word >> (np.uint64(64) - np.maximum(part, 1))), 0)
+        return count
+
+    def _select(self, row: int, one: int, ranks: np.ndarray) -> np.ndarray:
+        """Where the zeros or ones of a plane with these ranks lie, from a binary search for their blocks."""
+        before = self.ones[row].astype(np.int64)
+        if not one:
+            before = np.arange(len(before)) * BLOCK - before
+        places = np.empty_like(ranks)
+        for at in range(0, len(ranks), 4096):
+            rank = ranks[at : at + 4096]
+            block = np.searchsorted(before, rank, "right") - 1
+            bits = np.unpackbits(self.bits[row].reshape(-1, BLOCK // 8)[block], axis=1) == one
+            inside = (np.cumsum(bits, axis=1) > (rank - before[block])[:, None]).argmax(axis=1)
+            places[at : at + 4096] = block * BLOCK + inside
+        return places
 
     def access(self, places) -> np.ndarray:
         """The ids at some places."""
@@ -79,14 +98,13 @@ class WaveletMatrix:
         low, high = self._range(token, start, self.n if stop is None else stop)
         return high - low
 
-    def occurrences(self, token: int) -> np.ndarray:
-        """All places of an id, in ascending order."""
+    def occurrences(self, token: int, first: int = 0, last: int | None = None) -> np.ndarray:
+        """The places of an id in ascending order, from its occurrence ``first`` to before ``last``."""
         low, high = self._range(token, 0, self.n)
-        at = np.arange(low, high)
+        at = np.arange(low, high)[first:last]
         for row in reversed(range(len(self.zeros))):
-            bit = np.unpackbits(self.bits[row], count=self.n).astype(bool)
             one = token >> (len(self.zeros) - 1 - row) & 1
-            at = np.flatnonzero(bit if one else ~bit)[at - (self.zeros[row] if one else 0)]
+            at = self._select(row, one, at - (self.zeros[row] if one else 0))
         return at
 
     def decode(self) -> np.ndarray:
@@ -101,12 +119,12 @@ class WaveletMatrix:
 
 
 def shard_bytes(doc_ids: pa.Array, offsets: np.ndarray, ids: np.ndarray) -> bytes:
-    """A shard file: magic, four sizes, document ids with a mark for nulls, their starts, then the matrix."""
+    """A shard file: magic, four sizes, document ids with a mark for nulls, their starts, then the matrix with its block counts."""
     matrix = WaveletMatrix.of(ids)
     head = np.array([matrix.n, len(doc_ids), *matrix.bits.shape], "<i8")
     known = doc_ids.is_valid().to_numpy(zero_copy_only=False).astype(np.uint8)
     parts = [head, doc_ids.fill_null(0).to_numpy().astype("<i8"), known, offsets.astype("<i8"), matrix.zeros.astype("<i8")]
-    return MAGIC + b"".join(p.tobytes() for p in [*parts, matrix.bits])
+    return MAGIC + b"".join(p.tobytes() for p in [*parts, matrix.bits, matrix.ones.astype("<i8")])
 
 
 def read_shard(raw: bytes) -> tuple[pa.Array, np.ndarray, WaveletMatrix]:
@@ -125,7 +143,8 @@ def read_shard(raw: bytes) -> tuple[pa.Array, np.ndarray, WaveletMatrix]:
     doc_ids, known = take("<i8", docs), take("u1", docs)
     offsets, zeros = take("<i8", docs + 1), take("<i8", planes)
     bits = take("u1", planes * width).reshape(planes, width)
-    return pa.array(doc_ids, mask=known == 0), offsets, WaveletMatrix(n, zeros, bits)
+    ones = take("<i8", planes * (width * 8 // BLOCK + 1)).reshape(planes, -1)
+    return pa.array(doc_ids, mask=known == 0), offsets, WaveletMatrix(n, zeros, bits, ones)
 
 
 def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end: int, fold_case: bool = False) -> None:

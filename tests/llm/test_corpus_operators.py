@@ -164,6 +164,20 @@ def test_wavelet_matrix_answers_like_the_plain_ids():
         assert matrix.count(token) == (ids == token).sum()
         assert matrix.count(token, 100, 2049) == (ids[100:2049] == token).sum()
         assert (matrix.occurrences(token) == np.flatnonzero(ids == token)).all()
+        assert (matrix.occurrences(token, 3, 5) == np.flatnonzero(ids == token)[3:5]).all()
+
+
+def test_a_wavelet_lookup_reads_the_stored_counts_and_one_block():
+    ids = RNG.integers(0, 50, 5000).astype(np.uint32)
+    _, _, matrix = wavelet.read_shard(wavelet.shard_bytes(pa.array([1]), np.array([0, 5000]), ids))
+    expected = (ids[:2600] == 7).sum(), ids[2600]
+    bits = matrix.bits.copy()
+    bits[0] ^= 255
+    bits[0, 2560 // 8 : 3072 // 8] ^= 255  # only the block that holds place 2600 is left as it was
+    matrix.bits = bits
+    assert matrix._before(0, np.array([2600]))[0] == (ids[:2600] >= 32).sum()
+    matrix.bits = np.ascontiguousarray(wavelet.WaveletMatrix.of(ids).bits)
+    assert (matrix.count(7, 0, 2600), matrix.access([2600])[0]) == expected
 
 
 def test_token_shards_are_read_back(spark, docs, no_docs, tmp_path, monkeypatch):
