@@ -14,26 +14,30 @@ SCHEMA = "determinants string, determined string, exceptions bigint"
 PART = 8
 
 
-def _spread(df: DataFrame, names: Sequence[str], sets: Sequence[Sequence[str]]) -> DataFrame:
-    """Each row once per set of columns: the set's number, and ``v0``, ``v1``... for the values of its columns.
+def _spread(df: DataFrame, names: Sequence[str], sets: Sequence[tuple[Sequence[str], Sequence[str]]]) -> DataFrame:
+    """Each row once per set of columns: the set's number, and ``x1, x2, a1, a2`` for the values of its two parts.
 
-    128 bits stand for each value, NULL being a value of its own.
+    128 bits stand for the values of each part, NULL being a value of its own.
     """
     def digest(name: str) -> Column:
         c = F.col(f"`{name}`")
         return F.struct(*[F.xxhash64(F.lit(seed), c, c.isNull()).alias(f"h{seed}") for seed in (1, 2)])
 
-    places = F.from_json(F.lit(json.dumps([[names.index(c) for c in s] for s in sets])), "array<array<int>>")
+    places = F.from_json(F.lit(json.dumps([[[names.index(c) for c in part] for part in s] for s in sets])), "array<array<array<int>>>")
     rows = df.select(F.array(*[digest(c) for c in names]).alias("values"))
     rows = rows.select("values", F.posexplode(places).alias("set", "at"))
-    return rows.select("set", *[F.get("values", F.col("at")[i]).alias(f"v{i}") for i in range(len(sets[0]))])
+    parts = [
+        F.xxhash64(*[F.get("values", F.col("at")[i][j])[f"h{seed}"] for j in range(len(part))]).alias(f"{name}{seed}")
+        for i, (name, part) in enumerate(zip("xa", sets[0])) if part for seed in (1, 2)
+    ]
+    return rows.select("set", *parts)
 
 
 def _different(df: DataFrame, names: Sequence[str], sets: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], int]:
     """How many different rows each set of columns has; the sets are of one size."""
     if not sets:
         return {}
-    counts = _spread(df, names, sets).distinct().groupBy("set").count().collect()  # one row per set
+    counts = _spread(df, names, [(s, ()) for s in sets]).distinct().groupBy("set").count().collect()  # one row per set
     return dict.fromkeys(sets, 0) | {sets[r["set"]]: r["count"] for r in counts}
 
 
@@ -46,11 +50,10 @@ def _faults(
     """
     if not rules:
         return {}
-    spread = _spread(df, names, [(*x, a) for x, a in rules])
-    *x, _ = values = spread.columns[1:]
+    spread = _spread(df, names, [(x, (a,)) for x, a in rules])
     if part > 1:
-        spread = spread.filter(F.pmod(F.xxhash64(*x), F.lit(part)) == 0)
-    groups = spread.groupBy("set", *values).count().groupBy("set", *x)
+        spread = spread.filter(F.pmod("x1", F.lit(part)) == 0)
+    groups = spread.groupBy("set", "x1", "x2", "a1", "a2").count().groupBy("set", "x1", "x2")
     faults = groups.agg((F.sum("count") - F.max("count")).alias("faults")).groupBy("set").agg(F.sum("faults").alias("faults"))
     return dict.fromkeys(rules, 0) | {rules[r["set"]]: r["faults"] for r in faults.collect()}  # one row per rule
 
