@@ -69,6 +69,21 @@ def report_tables(spark: SparkSession, root: str) -> tuple[KeyedTable, KeyedTabl
     )
 
 
+CLOSED_WEEKS = (
+    "location string, week_start date, weekly_new_cases double, weekly_new_deaths double, counted_rows bigint, "
+    "batch int, entry string"
+)
+
+
+def closed_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """The weeks that have closed, by the batch that wrote them.
+
+    ``entry`` is ``emitted`` once per week, and ``corrected`` where rows that
+    arrived in time reached the stream after the week had been emitted.
+    """
+    return spark.read.schema(CLOSED_WEEKS).parquet(f"{root}/closed")
+
+
 def weekly_cases(
     spark: SparkSession, feed_path: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -78,10 +93,11 @@ def weekly_cases(
     midnight UTC 21 days after the week's Monday; later rows go to the
     ``late`` table. Both tables hold each distinct row once, in whatever order
     and batch it and its copies come, so every row of the feed is in one of
-    them. A batch rewrites only the months it reaches. After each batch, the
-    weeks that have closed and are new or changed are written to the
-    ``emitted`` table; the last entry of a week holds. The returned table has
-    every week, closed or still open when the input ends.
+    them. A batch rewrites only the months it reaches. A week is emitted once,
+    as soon as a row has arrived after it closed. In a feed in order of arrival
+    it cannot change after that; in any other, changes are written as
+    corrections (see ``closed_weeks``). The returned table has every week,
+    closed or still open when the input ends.
     """
     counted, late = report_tables(spark, root)
     newest = VersionedTable(spark, f"{root}/newest", "newest timestamp")
@@ -101,16 +117,25 @@ def weekly_cases(
         latest = max(latest, previous) if previous is not None else latest
         newest.write(spark.createDataFrame([(latest,)], "newest timestamp"), batch_id + 1)
         closes = utc_midnight(F.date_add("week_start", WEEK_CLOSES_AFTER_DAYS))
-        touched = rows.filter(in_time).select("location", "week_start", F.lit(True).alias("touched")).distinct()
-        # Months of the weeks that can close now or changed; a day of margin covers time zones.
-        since = F.date_format(F.date_sub(F.to_date(F.lit(previous)), WEEK_CLOSES_AFTER_DAYS + 1), "yyyy-MM")
-        first = rows.filter(in_time).agg(F.min(_week_month())).first()[0]
-        months = F.col("bucket") >= F.least(since, F.lit(first)) if previous is not None else F.lit(True)
-        weeks = _sum_weeks(counted.read_buckets(months)).join(touched, ["location", "week_start"], "left")
-        new = F.col("touched").isNotNull() | (closes > F.lit(previous)) if previous is not None else F.lit(True)
-        weeks.filter((closes <= F.lit(latest)) & new).drop("touched").write.mode("overwrite").parquet(
-            f"{root}/emitted/batch={batch_id}"
-        )
+        weeks, known = counted.read(), F.lit(None)
+        if previous is not None:
+            # Months of the weeks that can close now or changed; a day of margin covers time zones.
+            since = F.date_format(F.date_sub(F.to_date(F.lit(previous)), WEEK_CLOSES_AFTER_DAYS + 1), "yyyy-MM")
+            first = F.least(since, F.lit(rows.filter(in_time).agg(F.min(_week_month())).first()[0]))
+            weeks, known = counted.read_buckets(F.col("bucket") >= first), F.col("known")
+        weeks = _sum_weeks(weeks).filter(closes <= F.lit(latest))
+        if previous is not None:
+            written = closed_weeks(spark, root).filter(
+                (F.col("batch") < batch_id) & (F.col("week_start") >= F.to_date(F.concat(first, F.lit("-01"))))
+            )
+            # Rows are only ever added to a week, so their number tells whether it changed.
+            written = written.groupBy("location", "week_start").agg(F.max("counted_rows").alias("known"))
+            weeks = weeks.join(written, ["location", "week_start"], "left")
+            weeks = weeks.filter(known.isNull() | (F.col("counted_rows") > known))
+        entry = F.when(known.isNull(), "emitted").otherwise("corrected").alias("entry")
+        weeks.select(*WEEKLY_COLUMNS, entry).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+            "entry"
+        ).parquet(f"{root}/closed/batch={batch_id}")
 
     run_to_end(stream_table(spark, feed_path, EPI_DEATHS, max_files_per_trigger), add_batch, f"{root}/checkpoint")
     return _sum_weeks(counted.read()).select(*WEEKLY_COLUMNS)

@@ -71,13 +71,33 @@ def test_weekly_cases_any_split(spark, request, which, files, tmp_path):
     counted, late = epi_stream.report_tables(spark, root)
     assert late.read().count() > 0
     assert counted.read().count() + late.read().count() == deaths.distinct().count()
-    # The last emission of a week is final.
-    emitted = spark.read.parquet(f"{root}/emitted")
-    last = {}
-    for row in emitted.orderBy("batch").select("batch", *got.columns).collect():
-        last[row["location"], row["week_start"]] = tuple(row)[1:]
+    # Each closed week is emitted once, and its last entry is final.
+    closed = epi_stream.closed_weeks(spark, root).orderBy("batch").collect()
+    weeks = [(r["location"], r["week_start"]) for r in closed if r["entry"] == "emitted"]
+    last = {(r["location"], r["week_start"]): tuple(r)[:5] for r in closed}
     final = {(r["location"], r["week_start"]): tuple(r) for r in got.collect()}
-    assert last and all(final[week] == row for week, row in last.items())
+    assert weeks and len(weeks) == len(set(weeks)) and set(weeks) == set(last)
+    assert all(final[week] == row for week, row in last.items())
+
+
+def test_weeks_are_emitted_once_and_corrected_apart(spark, tmp_path):
+    # Made up for the test, three rows a file: the third file has a row that comes out of order and one too late, the fourth only copies.
+    first, second = ("2021-01-04", 5.0, "2021-01-05"), ("2021-01-11", 2.0, "2021-01-12")
+    rows = [first] * 3 + [("2021-02-15", 1.0, "2021-02-16"), second, second]
+    rows += [("2021-01-05", 3.0, "2021-01-06"), ("2021-01-06", 9.0, "2021-02-16"), first, first, second]
+    df = spark.createDataFrame(rows, "day string, new_cases double, arrived string").coalesce(1).selectExpr(
+        "'X' iso_code", "'C' continent", "'A' location", "date(day) date", "1D population", "new_cases total_cases",
+        "new_cases", "string(null) total_deaths", "double(null) new_deaths", "timestamp(arrived) loaded_at",
+    )
+    feed, root = split_feed(spark, df, str(tmp_path / "feed"), 4), str(tmp_path / "job")
+    got = epi_stream.weekly_cases(spark, feed, root, max_files_per_trigger=1)
+    assert sorted((str(r["week_start"]), r["weekly_new_cases"], r["counted_rows"]) for r in got.collect()) == [
+        ("2021-01-04", 8.0, 2), ("2021-01-11", 2.0, 1), ("2021-02-15", 1.0, 1)
+    ]
+    closed = epi_stream.closed_weeks(spark, root).collect()
+    assert sorted((r["batch"], r["entry"], str(r["week_start"]), r["weekly_new_cases"]) for r in closed) == [
+        (1, "emitted", "2021-01-04", 5.0), (1, "emitted", "2021-01-11", 2.0), (2, "corrected", "2021-01-04", 8.0)
+    ]
 
 
 def test_weekly_cases_resumes(spark, tables, tmp_path):
