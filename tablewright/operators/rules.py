@@ -12,37 +12,40 @@ from pyspark.sql import functions as F
 SCHEMA = "determinants string, determined string, exceptions bigint"
 #: One in so many groups is looked at first.
 PART = 8
+#: Rows that a task makes of its share of the table, one per set of columns.
+TASK_ROWS = 1_000_000
 
 
-def _spread(df: DataFrame, names: Sequence[str], sets: Sequence[tuple[Sequence[str], Sequence[str]]]) -> DataFrame:
+def _spread(df: DataFrame, rows: int, names: Sequence[str], sets: Sequence[tuple[Sequence[str], Sequence[str]]]) -> DataFrame:
     """Each row once per set of columns: the set's number, and ``x1, x2, a1, a2`` for the values of its two parts.
 
     128 bits stand for the values of each part, NULL being a value of its own.
+    The table is dealt out first, as even a small file makes many rows.
     """
     def digest(name: str) -> Column:
         c = F.col(f"`{name}`")
         return F.struct(*[F.xxhash64(F.lit(seed), c, c.isNull()).alias(f"h{seed}") for seed in (1, 2)])
 
     places = F.from_json(F.lit(json.dumps([[[names.index(c) for c in part] for part in s] for s in sets])), "array<array<array<int>>>")
-    rows = df.select(F.array(*[digest(c) for c in names]).alias("values"))
-    rows = rows.select("values", F.posexplode(places).alias("set", "at"))
+    dealt = df.repartition(rows * len(sets) // TASK_ROWS + 1).select(F.array(*[digest(c) for c in names]).alias("values"))
+    spread = dealt.select("values", F.posexplode(places).alias("set", "at"))
     parts = [
         F.xxhash64(*[F.get("values", F.col("at")[i][j])[f"h{seed}"] for j in range(len(part))]).alias(f"{name}{seed}")
         for i, (name, part) in enumerate(zip("xa", sets[0])) if part for seed in (1, 2)
     ]
-    return rows.select("set", *parts)
+    return spread.select("set", *parts)
 
 
-def _different(df: DataFrame, names: Sequence[str], sets: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], int]:
+def _different(df: DataFrame, rows: int, names: Sequence[str], sets: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], int]:
     """How many different rows each set of columns has; the sets are of one size."""
     if not sets:
         return {}
-    counts = _spread(df, names, [(s, ()) for s in sets]).distinct().groupBy("set").count().collect()  # one row per set
+    counts = _spread(df, rows, names, [(s, ()) for s in sets]).distinct().groupBy("set").count().collect()  # one row per set
     return dict.fromkeys(sets, 0) | {sets[r["set"]]: r["count"] for r in counts}
 
 
 def _faults(
-    df: DataFrame, names: Sequence[str], rules: Sequence[tuple[tuple[str, ...], str]], part: int = 1
+    df: DataFrame, rows: int, names: Sequence[str], rules: Sequence[tuple[tuple[str, ...], str]], part: int = 1
 ) -> dict[tuple[tuple[str, ...], str], int]:
     """The fewest rows to remove so that rows equal in a rule's columns are equal in the column it determines.
 
@@ -50,7 +53,7 @@ def _faults(
     """
     if not rules:
         return {}
-    spread = _spread(df, names, [(x, (a,)) for x, a in rules])
+    spread = _spread(df, rows, names, [(x, (a,)) for x, a in rules])
     if part > 1:
         spread = spread.filter(F.pmod("x1", F.lit(part)) == 0)
     groups = spread.groupBy("set", "x1", "x2", "a1", "a2").count().groupBy("set", "x1", "x2")
@@ -72,7 +75,7 @@ def column_rules(df: DataFrame, tolerance: float = 0.01) -> DataFrame:
     set of columns. In an empty table, every column identifies.
     """
     rows, names = df.count(), sorted(df.columns)
-    different = _different(df, names, [(c,) for c in names])
+    different = _different(df, rows, names, [(c,) for c in names])
     found: dict[tuple[tuple[str, ...], str], int] = {}
 
     def holds(exceptions: int) -> bool:
@@ -81,7 +84,7 @@ def column_rules(df: DataFrame, tolerance: float = 0.01) -> DataFrame:
     identifying = {c for c in names if holds(rows - different[c,])}
     others = [c for c in names if c not in identifying]
     pairs = list(combinations(others, 2))
-    different |= _different(df, names, pairs)
+    different |= _different(df, rows, names, pairs)
     found |= {((c,), "*"): rows - different[c,] for c in identifying}
     found |= {(p, "*"): rows - different[p] for p in pairs if holds(rows - different[p])}
 
@@ -95,7 +98,7 @@ def column_rules(df: DataFrame, tolerance: float = 0.01) -> DataFrame:
             if a not in x and holds(least_faults(x, a)) and not any(((c,), a) in found for c in x)
         ]
         for part in (PART, 1):
-            faults = {rule: n for rule, n in _faults(df, names, rules, part).items() if holds(n)}
+            faults = {rule: n for rule, n in _faults(df, rows, names, rules, part).items() if holds(n)}
             rules = list(faults)
         found |= faults
     return df.sparkSession.createDataFrame([(",".join(x), a, n) for (x, a), n in found.items()], SCHEMA)
