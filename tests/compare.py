@@ -95,3 +95,10 @@ def assert_same(df: DataFrame, con, sql: str) -> None:
     d_rows.sort(key=repr)
     for a, b in zip(s_rows, d_rows):
         assert len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)), (a, b)
+
+
+def shuffle_files(spark):
+    """Names and sizes of the files that Spark holds on disk for its shuffles."""
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    files = [files.apply(i) for i in range(files.size())]
+    return {f.getName(): f.length() for f in files if f.getName().startswith("shuffle_")}

@@ -7,10 +7,11 @@ import pytest
 
 from tablewright.jobs import housing as jobs
 from tablewright.jobs import load_sql
+from tablewright.operators import rules
 from tablewright.operators.rules import column_rules
 from tablewright.plans import comparables
 from tablewright.sources import read_table
-from tests.compare import assert_same, duck
+from tests.compare import assert_same, duck, shuffle_files
 
 
 def _plain_rules(df):
@@ -48,6 +49,21 @@ def test_column_rules_of_small_tables(spark):
     assert {tuple(r) for r in column_rules(df.limit(0)).collect()} == {(c, "*", 0) for c in df.columns}
 
 
+def test_column_rules_with_frequent_values(spark, monkeypatch):
+    monkeypatch.setattr(rules, "TASK_ROWS", 20)
+    made = [(i, i // 2 if i % 3 else None, i % 3, "x" if i % 50 else "y", i // 60, i % 3 * (i > 0), None if i % 4 else i) for i in range(300)]
+    df = spark.createDataFrame(made, "a int, b int, c int, d string, e int, f int, g int")
+    got = [tuple(r) for r in column_rules(df).collect()]
+    assert len(got) == len(set(got)) and set(got) == _plain_rules(df)
+
+
+def test_column_rules_move_the_table_once_per_column(spark, mid_tables):
+    sales, before = read_table(spark, mid_tables, "housing"), shuffle_files(spark)
+    column_rules(sales)
+    moved = sum(size for name, size in shuffle_files(spark).items() if name not in before)
+    assert moved < sales.count() * len(sales.columns) * 8 * len(sales.columns)
+
+
 @pytest.mark.parametrize("which", ["tables", "odd_tables"])
 def test_comparable_sales_from_small_blocks(spark, request, which, monkeypatch):
     monkeypatch.setattr(comparables, "BLOCK_SALES", 100)
