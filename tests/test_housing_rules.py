@@ -9,7 +9,7 @@ from tablewright.jobs import housing as jobs
 from tablewright.jobs import load_sql
 from tablewright.operators import rules
 from tablewright.operators.rules import column_rules
-from tablewright.plans import comparables
+from tablewright.plans import comparables, housing
 from tablewright.sources import read_table
 from tests.compare import assert_same, duck, shuffle_files
 
@@ -79,3 +79,19 @@ def test_equally_near_sales_and_empty_tables(spark):
     got = {r.unique_id: (r.comparable_ids, r.estimated_price) for r in comparables.comparable_sales(df).collect()}
     assert got == {5: ([4, 3, 1, 2, 0], 20), 6: ([5, 4, 3, 1, 2], 30)}
     assert comparables.comparable_sales(spark.createDataFrame([], kind)).count() == 0
+
+
+def test_mistyped_parcels_move_few_rows_of_addresses_with_one_id(spark, tmp_path):
+    """Made-up parcels, each at an address of its own, but for one id that once lacks its last character."""
+    spark.range(20_000).selectExpr("id unique_id", "printf('%012d 0', id) parcel_id", "concat(id, ' MAIN ST') property_address").write.parquet(f"{tmp_path}/sales")
+    extra = spark.createDataFrame([(20_001, "000000002500 0", " 77  Oak st"), (20_002, "000000002500 0", "77 OAK ST"), (20_003, "000000002500 ", "77 OAK ST")], "unique_id long, parcel_id string, property_address string")
+    sales, before = spark.read.parquet(f"{tmp_path}/sales").union(extra), shuffle_files(spark)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to send to every task
+    try:
+        found = [tuple(r) for r in housing.mistyped_parcels(sales).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found == [(20_003, "000000002500 ", "000000002500 0", 2)]
+    moved = sum(size for name, size in shuffle_files(spark).items() if name not in before)
+    assert moved < 20_000 * 100
