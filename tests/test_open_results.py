@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.jobs import bookings as jobs
 from tablewright.plans import bookings as bk
+from tablewright.plans import cancellation
 from tablewright.sources import read_table
 
 
@@ -59,6 +60,14 @@ def test_cancellation_model_scores_held_out(spark):
     assert auc >= 0.70
 
 
+def test_cancellation_model_trains_on_small_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cancellation, "TASK_BOOKINGS", 1000)
+    spark.range(20_000).withColumnRenamed("id", "booking_id").coalesce(1).write.parquet(f"{tmp_path}/bookings")
+    stored = spark.read.parquet(f"{tmp_path}/bookings")
+    parts = cancellation.dealt_out(stored).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 20_000 and max(r["count"] for r in parts) < 1500
+
+
 def _all_jobs():
     out = []
     for d in ["epidemic", "bookings", "housing", "staff"]:
