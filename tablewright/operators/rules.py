Column rules: drop failing rules before any row moves

Symptom: housing_column_rules shuffled about 37 times the size of the table it reads.
Evidence: for 505,013 sales, one stage wrote 770 MB of 908 MB in all: each row once per column, with all its columns, for 2,142 candidate rules.
Fix: count rules within portions of the table first, and send rows only where a remaining rule needs them, with the columns it needs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1450 -> 1005 s, shuffle 7.34 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 8071 -> 5140 s, shuffle 43.88 -> 30.56 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 2.93 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 1497 -> 1089 s, shuffle 7.26 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import combinations_with_replacement
 from math import prod
+from operator import and_, or_
 
 import numpy as np
 import pyarrow as pa
@@ -15,30 +17,97 @@ from pyspark.sql import functions as F
 SCHEMA = "determinants string, determined string, exceptions bigint"
 #: Rows that a task looks at. A value is frequent if it is in more rows than that.
 TASK_ROWS = 250_000
-#: Values that a task counts, when the different values of each column are counted.
-TASK_VALUES = 1_000_000
 #: Stands for the row itself, as what a set of columns determines.
 ROW = -1
 COUNTS = "rule int, x1 bigint, x2 bigint, a bigint, n bigint, most bigint"
+FIRST_COUNTS = "what int, value bigint, n bigint"
+Rule = tuple[tuple[int, int], int]
 
 
-def _digests(df: DataFrame, names: Sequence[str], rows: int) -> DataFrame:
-    """63 bits for each value, NULL being a value of its own, in columns ``0, 1, ...``.
-
-    The table is dealt out, as even a small file makes much work.
-    """
+def _digests(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """63 bits for each value, NULL being a value of its own, in columns ``0, 1, ...``."""
     def digest(name: str) -> Column:
         c = F.col(f"`{name}`")
         return F.shiftrightunsigned(F.xxhash64(c, c.isNull()), 1)
 
-    return df.select(*[digest(c).alias(str(i)) for i, c in enumerate(names)]).repartition(rows * len(names) // TASK_VALUES + 1)
+    return df.select(*[digest(c).alias(str(i)) for i, c in enumerate(names)])
 
 
-def _count(batches: Iterator[pa.RecordBatch], rules: Mapping[tuple[int, int], Sequence[tuple[int, int]]]) -> Iterator[pa.RecordBatch]:
-    """Rows and most frequent values of the groups that a task's share of the rows holds.
+def _dealt_out(digests: DataFrame) -> DataFrame:
+    """The table in parts of ``TASK_ROWS`` rows, if it lies in a few large parts that would leave cores idle."""
+    parts = digests.groupBy(F.spark_partition_id()).count().agg(F.count("*"), F.sum("count"), F.max("count"))
+    number, rows, largest = parts.first()
+    few = number < digests.sparkSession.sparkContext.defaultParallelism
+    return digests.repartition(rows // TASK_ROWS + 1) if few and rows and largest > TASK_ROWS else digests
+
+
+def _by_columns(rules: Sequence[Rule]) -> dict[tuple[int, int], list[tuple[int, int]]]:
+    """The number and the determined column of each rule, by its determining columns."""
+    found = defaultdict(list)
+    for i, (x, a) in enumerate(rules):
+        found[x].append((i, a))
+    return found
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of about ``TASK_ROWS`` rows at a time."""
+    def columns() -> list[np.ndarray]:
+        found = [c.to_numpy() for c in pa.Table.from_batches(held).columns]
+        held.clear()
+        return found
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= TASK_ROWS:
+            yield columns()
+    if sum(map(len, held)):
+        yield columns()
+
+
+def _most_frequent(group: np.ndarray, codes: np.ndarray, different: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The groups that occur, their rows and the rows of the most frequent code in each."""
+    cells, n = np.unique(group * different + codes, return_counts=True)
+    of = cells // different
+    first = np.flatnonzero(np.diff(of, prepend=-1))
+    return of[first], np.add.reduceat(n, first), np.maximum.reduceat(n, first)
+
 
-    ``rules`` has the number and the determined column of each rule, by its determining columns.
+def _first_counts(batches: Iterator[pa.RecordBatch], rules: Mapping[tuple[int, int], Sequence[tuple[int, int]]], tolerance: float) -> Iterator[pa.RecordBatch]:
+    """How often each column has each value, and the faults of each rule within a portion of the rows.
+
+    ``what`` is the number of a column, or that of a rule after those of the columns.
+    Most rules fail at a glance: a rule is looked at in a few rows first, and no
+    further once its faults are more than the portion tolerates.
     """
+    for table in _portions(batches):
+        rows, codes, different, faults = len(table[0]), [], [], {}
+        for i in range(len(table)):
+            values, code, n = np.unique(table[i], return_inverse=True, return_counts=True)
+            table[i] = None  # its codes do from here on, in half the memory
+            codes.append(code.astype(np.int32))
+            different.append(len(values))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), i, np.int32)), pa.array(values), pa.array(n)], ["what", "value", "n"])
+        for (c, d), determined in rules.items():
+            for part in (rows // 16, rows // 4, rows):
+                determined = [(rule, a) for rule, a in determined if faults.get(rule, 0) <= tolerance * rows]
+                if not (part and determined):
+                    continue
+                _, group, sizes = np.unique(codes[c][:part] * np.int64(different[d]) + codes[d][:part], return_inverse=True, return_counts=True)
+                repeated = np.flatnonzero(sizes[group] > 1)  # a row on its own is no fault
+                group = group[repeated]
+                for rule, a in determined:
+                    if a == ROW:
+                        faults[rule] = part - len(sizes)
+                    elif len(repeated):
+                        faults[rule] = len(repeated) - _most_frequent(group, codes[a][repeated], different[a])[2].sum()
+        found = [(len(table) + rule, n) for rule, n in faults.items() if n]
+        what, n = zip(*found) if found else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(what, pa.int32()), pa.nulls(len(n), pa.int64()), pa.array(n, pa.int64())], ["what", "value", "n"])
+
+
+def _count(batches: Iterator[pa.RecordBatch], rules: Mapping[tuple[int, int], Sequence[tuple[int, int]]]) -> Iterator[pa.RecordBatch]:
+    """Rows and most frequent values of the groups that a task's share of the rows holds."""
     batches = list(batches)
     if not batches:
         return
@@ -67,43 +136,56 @@ def _count(batches: Iterator[pa.RecordBatch], rules: Mapping[tuple[int, int], Se
                 if a == ROW:
                     add(rule, *((None, None, None, sizes.sum() - len(sizes), 0) if here else (x1, x2, None, sizes, 1)))
                     continue
-                kept = values[a][chosen] < 0 if p == ROW else slice(None)
-                cells, n = np.unique(group[kept] * len(different[a]) + codes[a][chosen[kept]], return_counts=True)
-                if not len(cells):
-                    continue
-                of = cells // len(different[a])
                 if p == ROW:
+                    kept = values[a][chosen] < 0
+                    cells, n = np.unique(group[kept] * len(different[a]) + codes[a][chosen[kept]], return_counts=True)
+                    of = cells // len(different[a])
                     add(rule, x1[of], x2[of], different[a][cells % len(different[a])], n, None)
-                    continue
-                first = np.flatnonzero(np.diff(of, prepend=-1))
-                most = np.maximum.reduceat(n, first)
-                add(rule, *((None, None, None, n.sum() - most.sum(), 0) if here else (x1[of[first]], x2[of[first]], None, np.add.reduceat(n, first), most)))
+                elif len(chosen):
+                    of, n, most = _most_frequent(group, codes[a][chosen], len(different[a]))
+                    add(rule, *((None, None, None, n.sum() - most.sum(), 0) if here else (x1[of], x2[of], None, n, most)))
     types = [pa.int32(), *[pa.int64()] * 5]
     for some in found and [zip(*found)]:
         columns = [pa.chunked_array([pa.array(v, t) for v in c]).combine_chunks() for c, t in zip(some, types)]
         yield pa.RecordBatch.from_arrays(columns, ["rule", "x1", "x2", "a", "n", "most"])
 
 
-def _faults(digests: DataFrame, rows: int, frequent: Sequence[Sequence[int]], rules: Sequence[tuple[tuple[int, int], int]]) -> dict[tuple[tuple[int, int], int], int]:
+def _faults(digests: DataFrame, rows: int, frequent: Sequence[Sequence[int]], rules: Sequence[Rule]) -> dict[Rule, int]:
     """The fewest rows to remove so that rows equal in a rule's columns are equal in the column it determines.
 
-    For each column, rows equal in it go to one task, which counts all rules with
-    this column, so that the table moves once per column, not per rule. Frequent
-    values would overload a task: a group of rows is counted by its first column
-    whose value is not frequent, or by the determined column if there is none.
-    Rows whose values are all frequent are few different ones, and counted anywhere.
+    Rows equal in a column go to one task, which counts all rules with this column,
+    so that the table moves once per column, not per rule. Frequent values would
+    overload a task: a group of rows is counted by its first column whose value is
+    not frequent, or by the determined column if there is none. Rows whose values
+    are all frequent are few different ones, and counted anywhere. A row goes only
+    where a rule needs it, with the columns of the rules that are counted there.
     """
-    by_set = defaultdict(list)
-    for i, (x, a) in enumerate(rules):
-        by_set[x].append((i, a))
     names = digests.columns
+    #: For each place, the columns it needs, and which columns' values must be frequent for a row to be counted there.
+    needed, after = defaultdict(set), defaultdict(set)
+    for x, a in rules:
+        passed = []
+        for place in [*dict.fromkeys((*x, a)), ROW]:
+            needed[place].update({*x, a} - {ROW})
+            after[place].add(frozenset(passed))
+            if place == ROW or not frequent[place]:
+                break
+            passed.append(place)
+    needed[ROW] = set(range(len(names)))  # they spread the rows over the tasks
+
+    def goes_to(place: int) -> Column:
+        least = [s for s in after[place] if not any(other < s for other in after[place])]
+        here = F.lit(True) if place == ROW else F.col(names[place]) >= 0
+        return here & reduce(or_, [reduce(and_, [F.col(names[c]) < 0 for c in s], F.lit(True)) for s in least])
+
     marked = digests.select(*[F.when(F.col(c).isin(v), F.bitwise_not(c)).otherwise(F.col(c)).alias(c) if v else F.col(c) for c, v in zip(names, frequent)])
-    some_frequent = F.least(*[F.col(names[c]) for c in {c for x in by_set for c in x}], F.lit(0)) < 0
-    determining = {c for x in by_set for c in x}
-    places = [F.when((F.col(c) >= 0) & (F.lit(i in determining) | some_frequent), F.lit(i)) for i, c in enumerate(names)]
-    spread = marked.select(F.explode(F.array_compact(F.array(*places, F.when(some_frequent, F.lit(ROW))))).alias("place"), "*")
+    places = F.array_compact(F.array(*[F.when(goes_to(p), F.lit(p)) for p in after]))
+    spread = marked.select(F.explode(places).alias("place"), "*").select(
+        "place", *[F.when(F.col("place").isin([p for p in needed if i in needed[p]]), F.col(c)).otherwise(0).alias(c) for i, c in enumerate(names)]
+    )
     together = F.coalesce(F.get(F.array(*names), F.nullif("place", F.lit(ROW))), F.xxhash64(*names))
-    counts = spread.repartition(rows * len(names) // TASK_ROWS + 1, "place", together).mapInArrow(lambda batches: _count(batches, by_set), COUNTS)
+    by_set = _by_columns(rules)
+    counts = spread.repartition(rows * len(after) // TASK_ROWS + 1, "place", together).mapInArrow(lambda batches: _count(batches, by_set), COUNTS)
     cells = counts.groupBy("rule", "x1", "x2", "a").agg(F.sum("n").alias("n"), F.max("most").alias("most"))
     groups = cells.groupBy("rule", "x1", "x2").agg((F.sum("n") - F.max(F.coalesce("most", "n"))).alias("faults"))
     faults = groups.groupBy("rule").agg(F.sum("faults").alias("faults")).collect()  # one row per rule
@@ -117,34 +199,40 @@ def column_rules(df: DataFrame, tolerance: float = 0.01) -> DataFrame:
     counts the rows in the way. A rule of two columns is left out where one of
     them is enough, and so is what identifying columns determine.
 
-    The different values of each column are counted first. Each of a group's
-    different values but one costs a row, so columns with few values cannot
-    determine one with many. What comes to the driver is a number per rule and the
-    frequent values. In an empty table, every column identifies.
+    The table is looked at where it lies first. Faults within a portion of the rows
+    are faults of the whole table, so most rules are out before any row moves. So
+    are those by which columns with few values determine one with many: each of a
+    group's different values but one costs a row. What comes to the driver is a
+    number per rule and the frequent values. In an empty table, every column identifies.
     """
-    rows, names = df.count(), sorted(df.columns)
-    digests = _digests(df, names, rows)
-    values = digests.select(F.posexplode(F.array("*")).alias("column", "value")).groupBy("column", "value").count()
-    often = F.collect_list(F.when(F.col("count") > TASK_ROWS, F.col("value"))).alias("frequent")
-    columns = {r["column"]: r for r in values.groupBy("column").agg(F.count("*").alias("different"), often).collect()}
-    different = [columns[i]["different"] if rows else 0 for i in range(len(names))]
+    names = sorted(df.columns)
+    digests, columns = _digests(df, names), range(len(names))
+    rules = [(x, a) for x in combinations_with_replacement(columns, 2) for a in (ROW, *columns) if a not in x and (x[0] < x[1] or a != ROW)]
+    by_set = _by_columns(rules)
+    first = _dealt_out(digests).mapInArrow(lambda batches: _first_counts(batches, by_set, tolerance), FIRST_COUNTS)
+    often = F.collect_list(F.when(F.col("n") > TASK_ROWS, F.col("value"))).alias("frequent")
+    counts = first.groupBy("what", "value").agg(F.sum("n").alias("n")).groupBy("what").agg(F.count("value").alias("different"), F.sum("n").alias("n"), often)
+    found = {r["what"]: r for r in counts.collect()}
+    rows = found[0]["n"] if found else 0
+    different = [found[i]["different"] if rows else 0 for i in columns]
+    least = {rule: found[len(names) + i]["n"] for i, rule in enumerate(rules) if len(names) + i in found}
 
     def holds(exceptions: int) -> bool:
         return exceptions <= tolerance * rows
 
-    found = {((i,), ROW): rows - n for i, n in enumerate(different) if holds(rows - n)}
-    others = sorted((i for i in range(len(names)) if ((i,), ROW) not in found), key=lambda i: -different[i])
+    identifying = {((i,), ROW): rows - n for i, n in enumerate(different) if holds(rows - n)}
     rules = [
-        (x, a) for x in combinations_with_replacement(others, 2) for a in range(ROW, len(names))
-        if a not in x and holds((rows if a == ROW else different[a]) - prod(different[c] for c in set(x)))
+        (tuple(sorted(x, key=lambda i: -different[i])), a) for x, a in rules
+        if not any(((c,), ROW) in identifying for c in x) and holds(least.get((x, a), 0))
+        and holds((rows if a == ROW else different[a]) - prod(different[c] for c in set(x)))
+        and (a == ROW or different[a] < rows)  # it would identify rows, too
     ]
-    if rules:
-        faults = _faults(digests, rows, [columns[i]["frequent"] for i in range(len(names))], rules)
-        held = {(tuple(sorted(set(x))), a): n for (x, a), n in faults.items() if holds(n)}
-        found |= {
-            (x, a): n for (x, a), n in held.items()
-            if len(x) == 1 or not (any(((c,), a) in held for c in x) or (a != ROW and (x, ROW) in held))
-        }
+    faults = _faults(digests, rows, [found[i]["frequent"] for i in columns], rules) if rules else {}
+    held = {(tuple(sorted(set(x))), a): n for (x, a), n in faults.items() if holds(n)}
+    smallest = {
+        (x, a): n for (x, a), n in held.items()
+        if len(x) == 1 or not (any(((c,), a) in held for c in x) or (a != ROW and (x, ROW) in held))
+    }
     return df.sparkSession.createDataFrame(
-        [(",".join(names[c] for c in x), "*" if a == ROW else names[a], n) for (x, a), n in found.items()], SCHEMA
+        [(",".join(names[c] for c in x), "*" if a == ROW else names[a], n) for (x, a), n in (identifying | smallest).items()], SCHEMA
     )

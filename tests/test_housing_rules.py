@@ -64,6 +64,16 @@ def test_column_rules_move_the_table_once_per_column(spark, mid_tables):
     assert moved < sales.count() * len(sales.columns) * 8 * len(sales.columns)
 
 
+def test_column_rules_that_fail_at_a_glance_move_no_rows(spark, tmp_path):
+    """Made-up columns that have nothing to do with each other, some with NULLs, and one that follows from another but for a few rows."""
+    columns = [f"nullif(pmod(xxhash64(id, {i}), {40 + i}), 0) c{i}" for i in range(8)]
+    spark.range(40_000).selectExpr("pmod(xxhash64(id), 97) a", "*", *columns).selectExpr("if(id % 1000 = 0, -1, a % 7) b", "* except (id)").write.parquet(f"{tmp_path}/made")
+    made, before = spark.read.parquet(f"{tmp_path}/made"), shuffle_files(spark)
+    assert [tuple(r) for r in column_rules(made).collect()] == [("a", "b", 40)]
+    moved = sum(size for name, size in shuffle_files(spark).items() if name not in before)
+    assert moved < made.count() * len(made.columns) * 8
+
+
 @pytest.mark.parametrize("which", ["tables", "odd_tables"])
 def test_comparable_sales_from_small_blocks(spark, request, which, monkeypatch):
     monkeypatch.setattr(comparables, "BLOCK_SALES", 100)
