Booking history: move rows once, by ranges of booking ids

Symptom: booking_version_history shuffled about 17 times the size of the feed it reads.
Evidence: for 1,663,934 feed rows, three exchanges of 221, 223 and 232 MB carried every column, and a further stage copied the staged table.
Fix: one exchange by ranges of booking ids, sorted in the order that the write needs, and no staged copy for a first write.
Effect: at 1 GB of input CPU 1019 -> 612 s, shuffle 6.75 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.28 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 805 -> 252 MB; at 6 GB of input CPU 3984 -> 2527 s, shuffle 40.29 -> 12.53 GB, spill 16.53 -> 0.00 GB, read 8.49 -> 7.70 GB, longest task 60 -> 21 s, peak JVM execution memory of a task 1107 -> 285 MB; with hot keys, at 1 GB of input CPU 784 -> 595 s, shuffle 6.78 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.29 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 805 -> 252 MB.

@@ -12,6 +12,7 @@ from tablewright.plans import bookings as bk
 from tablewright.plans import demand, monthly_load as loading
 from tablewright.sources import KeyedTable, new_location, read_table
 from tablewright.sources.commits import commit, committed_folders, is_committed
+from tablewright.sources.keyed import BUCKET
 from tablewright.sources.schemas import BOOKINGS
 from tablewright.streaming import bookings as bk_stream
 
@@ -177,8 +178,12 @@ def version_history(spark: SparkSession, tables_dir: str, root: str | None = Non
     """
     schema = f"{BOOKINGS}, valid_to timestamp, is_current boolean"
     root = root or new_location(spark, "bookings_history")
-    table = KeyedTable(spark, root, schema, ["booking_id", "updated_at"], [], bk.booking_bucket, bk.version_spans)
-    return table.merge(bk.version_spans(_bookings(spark, tables_dir, declared=True)), tag=time.time_ns())
+    table = KeyedTable(
+        spark, root, schema, ["booking_id", "updated_at"], [], bk.booking_bucket,
+        combine=lambda rows: bk.version_spans(rows, BUCKET), gathered=True, repeatable=True,
+    )
+    feed = _bookings(spark, tables_dir, declared=True)
+    return table.merge(feed.selectExpr("*", "timestamp(null) valid_to", "boolean(null) is_current"), tag=time.time_ns())
 
 
 def on_books(spark: SparkSession, tables_dir: str) -> DataFrame:

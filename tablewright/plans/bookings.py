@@ -373,8 +373,15 @@ def nightly_occupancy(df: DataFrame) -> DataFrame:
     )
 
 
-def version_spans(versions: DataFrame) -> DataFrame:
-    """One row per booking version with ``valid_to``, when the next one replaced it, and ``is_current``."""
-    versions = latest_per_key(versions.drop("valid_to", "is_current"), ["booking_id", "updated_at"], [])
-    following = F.lead("updated_at").over(Window.partitionBy("booking_id").orderBy("updated_at"))
+def version_spans(versions: DataFrame, *buckets: str) -> DataFrame:
+    """One row per booking version with ``valid_to``, when the next one replaced it, and ``is_current``.
+
+    Rows move once, by ranges of booking ids: this brings copies and versions of a
+    booking together, and leaves ids that are stored together in few tasks. They are
+    sorted by ``buckets`` first, columns that follow from the id, so that a write
+    in these buckets needn't sort them again.
+    """
+    versions = versions.drop("valid_to", "is_current").repartitionByRange("booking_id")
+    versions = latest_per_key(versions, [*buckets, "booking_id", "updated_at"], [])
+    following = F.lead("updated_at").over(Window.partitionBy(*buckets, "booking_id").orderBy("updated_at"))
     return versions.withColumn("valid_to", following).withColumn("is_current", F.col("valid_to").isNull())

@@ -53,15 +53,22 @@ class KeyedTable:
         order: Sequence[str],
         bucket: Callable[[], Column],
         combine: Callable[[DataFrame], DataFrame] | None = None,
+        gathered: bool = False,
+        repeatable: bool = False,
     ):
-        """``combine`` reduces stored and new rows to one row per key (default: the latest by ``order``)."""
+        """``combine`` reduces stored and new rows to one row per key (default: the latest by ``order``).
+
+        ``gathered`` says that it gets and keeps the bucket column and leaves the rows of a bucket in few tasks, to be written as they lie.
+        ``repeatable`` says that merging a batch again changes nothing, as with the default.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys, self.order, self.bucket = list(keys), list(order), bucket
         self.combine = combine or (lambda rows: latest_per_key(rows, self.keys, self.order))
         # Latest-wins merges can be redone on their own output; additive ones cannot.
-        self.replaces = combine is None
+        self.replaces = combine is None or repeatable
+        self.gathered = gathered
         self.current_path = f"{self.root}/current"
         self._with_bucket_schema: StructType | None = None
         # Stage tags this object wrote in this run; older ones are removed
@@ -113,8 +120,11 @@ class KeyedTable:
         return batch.select(*[F.col(f.name) for f in self.schema.fields]).withColumn(BUCKET, self.bucket())
 
     def _combined(self, rows: DataFrame) -> DataFrame:
-        out = self.combine(rows.drop(BUCKET))
-        return out.select(*[f.name for f in self.schema.fields]).withColumn(BUCKET, self.bucket())
+        """One row per key, ready to be written."""
+        names = [f.name for f in self.schema.fields]
+        if self.gathered:
+            return self.combine(rows).select(*names, BUCKET)
+        return rebalanced(self.combine(rows.drop(BUCKET)).select(*names).withColumn(BUCKET, self.bucket()), BUCKET)
 
     def stored_for(self, rows: DataFrame) -> DataFrame | None:
         """Stored rows of the buckets that ``rows`` (with a bucket column) touch; None if empty."""
@@ -138,7 +148,7 @@ class KeyedTable:
             rows = before.unionByName(rows)
         merged = self._combined(rows)
         path = self._stage_path(tag)
-        self._write(rebalanced(merged, BUCKET), path)
+        self._write(merged, path)
         self._staged_here.append(tag)
         return path
 
@@ -178,7 +188,7 @@ class KeyedTable:
         """
         if self.replaces and self._stored() is None and not self.is_staged(tag):
             merged = self._combined(self.with_bucket(batch))
-            self._write(rebalanced(merged, BUCKET), self.current_path)
+            self._write(merged, self.current_path)
             return self.read()
         if not self.is_staged(tag):
             self.stage(batch, tag)

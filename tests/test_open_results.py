@@ -2,16 +2,21 @@
 
 import importlib
 import os
+from glob import glob
 from importlib import resources
+from itertools import pairwise
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.jobs import bookings as jobs
 from tablewright.plans import bookings as bk
 from tablewright.plans import cancellation
 from tablewright.sources import read_table
+from tablewright.sources.schemas import BOOKINGS
+from tests.compare import shuffle_files
 
 
 def test_date_preview_rows_are_consistent(spark, tables):
@@ -132,6 +137,27 @@ def test_version_history_continues(spark, odd_tables, tmp_path):
     assert found.count() == whole.count() and found.exceptAll(whole).count() == 0
 
 
+def test_version_history_moves_rows_once(spark, tmp_path):
+    """Made-up bookings: copies, versions that differ only in another column, many versions of one booking, and NULL ids, in three buckets of ids."""
+    made = spark.range(60_000).selectExpr("if(id % 5 = 0, 7, if(id % 5 = 1, null, id * 100)) booking_id", "sha2(string(id), 256) hotel", "timestamp_seconds(id % 1000) updated_at")
+    feed = made.union(made.where("hotel < '5'")).union(made.where("hotel < '2'").withColumn("hotel", F.lit("!")))
+    columns = [F.col(c.name) if c.name in made.columns else F.lit(None).cast(c.dataType).alias(c.name) for c in StructType.fromDDL(BOOKINGS)]
+    feed.select(columns).repartition(4).write.parquet(f"{tmp_path}/bookings.parquet")
+    before = shuffle_files(spark)
+    found = jobs.version_history(spark, str(tmp_path), f"{tmp_path}/history")
+    moved = sum(size for name, size in shuffle_files(spark).items() if name not in before)
+    assert moved < feed.count() * 80
+    versions = {}
+    for r in made.collect():
+        times = versions.setdefault(r.booking_id, {})
+        times[r.updated_at] = max(r.hotel, times.get(r.updated_at, ""))
+    expected = {(k, t, times[t], later) for k, times in versions.items() for t, later in pairwise([*sorted(times), None])}
+    rows = [tuple(r) for r in found.select("booking_id", "updated_at", "hotel", "valid_to").collect()]
+    assert len(rows) == len(expected) and set(rows) == expected
+    assert found.where("is_current").count() == len(versions)
+    assert len(glob(f"{tmp_path}/history/current/bucket=*")) == 4 and not glob(f"{tmp_path}/history/stage/*")
+
+
 @pytest.mark.parametrize("which", ["odd_tables", "mid_tables"])
 def test_active_agents_from_stored_summaries(spark, request, which, tmp_path):
     """Counts are within 5 % or 1 of the true ones, also when the bookings come in two loads, one of them twice."""
