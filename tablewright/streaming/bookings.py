Booking stream: find the newest versions of a batch once

Symptom: booking_stream_daily_cancellations read twice as many rows as its feed has and repeated the same aggregation.
Evidence: for 1,663,934 feed rows, three stages each grouped the kept batch by booking and wrote 30 MB, keeping it decoded all 32 columns, and the staged bookings were read again to be copied.
Fix: select the needed columns on the stream, keep the newest versions instead of the raw batch, and write a new table directly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1107 -> 634 s, shuffle 3.04 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 8.09 -> 1.95 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 671 -> 168 MB; at 6 GB of input CPU 4812 -> 1984 s, shuffle 18.72 -> 7.30 GB, spill 0.00 -> 0.00 GB, read 61.86 -> 12.70 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 806 -> 168 MB; with hot keys, at 1 GB of input CPU 889 -> 491 s, shuffle 2.21 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 7.06 -> 1.54 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import latest_per_key
@@ -16,14 +16,29 @@ CURRENT_SCHEMA = "booking_id bigint, updated_at timestamp, arrival_date date, is
 COUNTS_SCHEMA = "arrival_date date, total_bookings bigint, total_cancellations bigint"
 
 
-def _contribution(df: DataFrame, sign: int) -> DataFrame:
-    return df.select(
-        "arrival_date",
+def _contribution(version: str, sign: int) -> Column:
+    """What a booking's version adds to the counts of its arrival date, or withdraws from them."""
+    canceled = F.when(F.col(f"{version}.is_canceled") == 1, sign).otherwise(0)
+    return F.struct(
+        F.col(f"{version}.arrival_date").alias("arrival_date"),
         F.lit(sign).cast("bigint").alias("total_bookings"),
-        F.when(F.col("is_canceled") == 1, sign).otherwise(0).cast("bigint").alias("total_cancellations"),
+        canceled.cast("bigint").alias("total_cancellations"),
     )
 
 
+def _changes(newest: DataFrame, stored: DataFrame) -> DataFrame:
+    """Contributions to the counts where ``newest`` replaces or joins the stored version of a booking."""
+    def version(of: str) -> Column:
+        return F.struct(*[F.col(f"{of}.{c}").alias(c) for c in ("updated_at", "arrival_date", "is_canceled")])
+
+    pairs = newest.alias("n").join(stored.alias("o"), "booking_id", "left")
+    pairs = pairs.select(F.greatest(version("n"), version("o")).alias("winner"), version("o").alias("old"))
+    is_new = F.col("old.updated_at").isNull()
+    withdrawn = F.when(~is_new, _contribution("old", -1))
+    changed = pairs.filter(is_new | (F.col("winner.updated_at") != F.col("old.updated_at")))
+    return changed.select(F.inline(F.array_compact(F.array(_contribution("winner", 1), withdrawn))))
+
+
 def _sum_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("arrival_date").agg(
         F.sum("total_bookings").alias("total_bookings"), F.sum("total_cancellations").alias("total_cancellations")
@@ -48,10 +63,11 @@ def daily_cancellations(
     version that arrives late and is older than the stored one changes
     nothing.
 
-    Per batch the counts are staged first, then the current bookings, then
-    both are published. A retried batch republishes what is staged and
-    stages only what is missing; the counts' delta is computed only while
-    ``current`` is still as it was before the batch.
+    Of a batch, the newest version per booking is found once and kept. The counts
+    are staged first, then the current bookings are merged, then the counts are
+    published. A retried batch republishes what is staged and stages only what is
+    missing; the counts' delta is computed only while ``current`` is still as it
+    was before the batch.
     """
     current = KeyedTable(
         spark, f"{root}/current", CURRENT_SCHEMA, ["booking_id"], ["updated_at"],
@@ -62,34 +78,17 @@ def daily_cancellations(
         lambda: F.date_format(F.col("arrival_date"), "yyyy-MM"), combine=_sum_counts,
     )
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+    def add_batch(newest: DataFrame, batch_id: int) -> None:
+        if newest.isEmpty():
             return
-        slim = batch.select("booking_id", "updated_at", arrival_date().alias("arrival_date"), "is_canceled")
-        newest = latest_per_key(slim, ["booking_id"], ["updated_at"])
         if not counts.is_staged(batch_id):
             stored = current.stored_for(current.with_bucket(newest))
-            if stored is None:
-                old = spark.createDataFrame([], CURRENT_SCHEMA)
-            else:
-                old = stored.drop(BUCKET).join(newest.select("booking_id"), "booking_id", "left_semi")
-            winners = latest_per_key(old.unionByName(newest), ["booking_id"], ["updated_at"])
-            o = old.alias("o")
-            w = winners.alias("w")
-            changed = w.join(o, "booking_id", "left").filter(
-                F.col("o.updated_at").isNull() | (F.col("w.updated_at") != F.col("o.updated_at"))
-            )
-            added = changed.select("booking_id", "w.arrival_date", "w.is_canceled")
-            withdrawn = changed.filter(F.col("o.updated_at").isNotNull()).select(
-                "booking_id", "o.arrival_date", "o.is_canceled"
-            )
-            delta = _contribution(added, 1).unionByName(_contribution(withdrawn, -1))
-            counts.stage(_sum_counts(delta), batch_id)
-        if not current.is_staged(batch_id):
-            current.stage(newest, batch_id)
+            old = spark.createDataFrame([], CURRENT_SCHEMA) if stored is None else stored.drop(BUCKET)
+            counts.stage(_sum_counts(_changes(newest, old)), batch_id)
+        current.merge(newest, batch_id)
         counts.publish(batch_id)
-        current.publish(batch_id)
 
     feed = stream_table(spark, feed_path, BOOKINGS, max_files_per_trigger)
-    run_to_end(feed, add_batch, f"{root}/checkpoint")
+    slim = feed.select("booking_id", "updated_at", arrival_date().alias("arrival_date"), "is_canceled")
+    run_to_end(slim, add_batch, f"{root}/checkpoint", prepare=lambda batch: latest_per_key(batch, ["booking_id"], ["updated_at"]))
     return counts.read().filter(F.col("total_bookings") > 0)

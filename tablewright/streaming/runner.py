@@ -15,17 +15,19 @@ def run_to_end(
     handle_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
     name: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Process all available input in micro-batches with ``handle_batch``, then stop.
 
     The checkpoint records committed batches; running again with the same
     checkpoint processes only input that arrived since. Each micro-batch is
     persisted while ``handle_batch`` runs, since the handlers read it several
-    times; a lost executor recomputes its part from the feed.
+    times; a lost executor recomputes its part from the feed. ``prepare`` turns
+    the batch into what the handler works with, which is persisted instead.
     """
 
     def persisted(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        kept = (prepare(batch) if prepare else batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             handle_batch(kept, batch_id)
         finally:

@@ -196,3 +196,28 @@ def test_rolling_vaccinations_resumes(spark, tables, tmp_path):
     shutil.copy2(os.path.join(v_all, v_files[1]), v)
     got = epi_stream.rolling_vaccinations(spark, d, v, root, max_files_per_trigger=1)
     assert_same(got, duck(tables), load_sql("tablewright.jobs.epidemic", "rolling_vaccinations"))
+
+
+def test_daily_cancellations_follow_amendments_after_a_stop(spark, tmp_path):
+    """Made-up bookings: an amended date, a cancellation, a late version, a copy and a NULL id, with a stop in between."""
+    first = [(1, 1, 1, 0), (2, 3, 1, 0), (3, 1, 2, 1), (3, 1, 2, 1), (4, 1, None, 0)]
+    second = [(1, 2, 3, 0), (2, 2, 3, 0), (3, 1, 2, 1), (4, 2, None, 1), (None, 1, 2, 1), (None, 2, 2, 0), (5, 1, 1, None)]
+    for part in (first, second, []):
+        rows = spark.createDataFrame(part, "booking_id bigint, at int, day int, is_canceled int")
+        rows = rows.selectExpr("*", "'2021' arrival_date_year", "'July' arrival_date_month", "day arrival_date_day_of_month", "timestamp_seconds(at) updated_at")
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+        got = bk_stream.daily_cancellations(spark, str(tmp_path / "feed"), str(tmp_path / "job"))
+        found = {(r.arrival_date and r.arrival_date.day): (r.total_bookings, r.total_cancellations) for r in got.collect()}
+        assert found == ({1: (2, 0), 2: (1, 1), None: (1, 0)} if part == first else {1: (2, 0), 2: (2, 1), 3: (1, 0), None: (1, 1)})
+
+
+def test_daily_cancellations_read_what_they_need_and_write_it_once(spark, tmp_path):
+    """Made-up bookings, two versions each. The hotel is a number, not a text as declared, and can't be read."""
+    made = spark.range(2_000).selectExpr(
+        "id div 2 booking_id", "timestamp_seconds(id) updated_at", "id hotel", "int(id % 2) is_canceled",
+        "'2021' arrival_date_year", "'July' arrival_date_month", "int(id % 20 + 1) arrival_date_day_of_month",
+    )
+    made.coalesce(1).write.parquet(str(tmp_path / "feed"))
+    got = bk_stream.daily_cancellations(spark, str(tmp_path / "feed"), str(tmp_path / "job"))
+    assert {(r.arrival_date.day, r.total_bookings, r.total_cancellations) for r in got.collect()} == {(d, 100, 100) for d in range(2, 21, 2)}
+    assert (tmp_path / "job/current/current").exists() and not (tmp_path / "job/current/stage").exists()
