Column rules: deal large parts of a table out before rows are copied

Symptom: on large files, housing_column_rules held much memory in a task and spilled.
Evidence: with 5,050,130 sales on 8 cores, a task held up to 772 MB and 2078 MB were spilled.
Fix: tables with parts of more than 2 million values are dealt out in parts of 1 million.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1450 -> 1005 s, shuffle 7.34 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 8071 -> 5140 s, shuffle 43.88 -> 30.56 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 2.93 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 1497 -> 1089 s, shuffle 7.26 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 SCHEMA = "determinants string, determined string, exceptions bigint"
 #: Rows that a task looks at. A value is frequent if it is in more rows than that.
 TASK_ROWS = 250_000
+#: Values in a part of the table, if it has to be dealt out.
+TASK_VALUES = 1_000_000
 #: Stands for the row itself, as what a set of columns determines.
 ROW = -1
 COUNTS = "rule int, x1 bigint, x2 bigint, a bigint, n bigint, most bigint"
@@ -34,11 +36,10 @@ def _digests(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _dealt_out(digests: DataFrame) -> DataFrame:
-    """The table in parts of ``TASK_ROWS`` rows, if it lies in a few large parts that would leave cores idle."""
-    parts = digests.groupBy(F.spark_partition_id()).count().agg(F.count("*"), F.sum("count"), F.max("count"))
-    number, rows, largest = parts.first()
-    few = number < digests.sparkSession.sparkContext.defaultParallelism
-    return digests.repartition(rows // TASK_ROWS + 1) if few and rows and largest > TASK_ROWS else digests
+    """The table in parts of bounded size: each row is sent to several places, which a task holds in memory."""
+    rows, largest = digests.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    columns = len(digests.columns)
+    return digests.repartition(rows * columns // TASK_VALUES + 1) if rows and largest * columns > 2 * TASK_VALUES else digests
 
 
 def _by_columns(rules: Sequence[Rule]) -> dict[tuple[int, int], list[tuple[int, int]]]:
@@ -206,10 +207,10 @@ def column_rules(df: DataFrame, tolerance: float = 0.01) -> DataFrame:
     number per rule and the frequent values. In an empty table, every column identifies.
     """
     names = sorted(df.columns)
-    digests, columns = _digests(df, names), range(len(names))
+    digests, columns = _dealt_out(_digests(df, names)), range(len(names))
     rules = [(x, a) for x in combinations_with_replacement(columns, 2) for a in (ROW, *columns) if a not in x and (x[0] < x[1] or a != ROW)]
     by_set = _by_columns(rules)
-    first = _dealt_out(digests).mapInArrow(lambda batches: _first_counts(batches, by_set, tolerance), FIRST_COUNTS)
+    first = digests.mapInArrow(lambda batches: _first_counts(batches, by_set, tolerance), FIRST_COUNTS)
     often = F.collect_list(F.when(F.col("n") > TASK_ROWS, F.col("value"))).alias("frequent")
     counts = first.groupBy("what", "value").agg(F.sum("n").alias("n")).groupBy("what").agg(F.count("value").alias("different"), F.sum("n").alias("n"), often)
     found = {r["what"]: r for r in counts.collect()}
